@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from . import reports as R
+from ..session import shared_dir
 from .context import Sales
 
 # The nine dashboard reports, each in the order it is served.
@@ -33,7 +34,14 @@ def write_report_json(df: DataFrame, path: str) -> int:
 
 
 def serve_reports_json(s: Sales, target: str) -> DataFrame:
-    """Write every dashboard report to ``target/<report>``; one row per report."""
+    """Write every dashboard report to ``target/<report>``; one row per report.
+
+    The priced lines are checkpointed once (reliably, in the shared
+    checkpoint folder) and all reports are built from that copy instead of
+    re-deriving prices eight times.
+    """
+    shared_dir(s.spark)
+    s = Sales(s.data, s.tiers, priced=s.priced.checkpoint(eager=True))
     written = []
     for name, build in DASHBOARD_REPORTS.items():
         df = build(s)
