@@ -198,6 +198,14 @@ def price_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.price_change_effect(_sales(spark, data_dir))
 
 
+def store_card_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.store_card_share(_sales(spark, data_dir))
+
+
+def promo_lift_by_price_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.promo_lift_by_price_band(_sales(spark, data_dir))
+
+
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.late_arrival_profile(_sales(spark, data_dir))
 

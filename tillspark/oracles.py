@@ -56,6 +56,8 @@ ORACLE_SQL: dict[str, str] = {
     "store_revenue_7day_average": R.STORE_REVENUE_7DAY_AVERAGE_SQL,
     "price_change_effect": R.PRICE_CHANGE_EFFECT_SQL,
     "late_arrival_profile": R.LATE_ARRIVAL_PROFILE_SQL,
+    "store_card_share": R.STORE_CARD_SHARE_SQL,
+    "promo_lift_by_price_band": R.PROMO_LIFT_BY_PRICE_BAND_SQL,
     "customer_spend": C.CUSTOMER_SPEND_SQL,
     "rfm_scores": C.RFM_SCORES_SQL,
     "cohort_retention": C.COHORT_RETENTION_SQL,

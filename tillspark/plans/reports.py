@@ -388,6 +388,46 @@ def late_arrival_profile(s: Sales) -> DataFrame:
             .orderBy("channel", "days_late"))
 
 
+def store_card_share(s: Sales) -> DataFrame:
+    """Per store: revenue, revenue from receipts naming a card holder, and its share.
+
+    Store receipts may only name loyalty-card holders, so the share measures
+    loyalty uptake per store.  Lines count when their receipt and store exist.
+    """
+    lines = s.priced.filter((F.col("channel") == RETAIL) & F.col("header_found"))
+    lines = lines.join(s.data.stores.select("store_id"), "store_id", "left_semi")
+    rev = line_revenue(F.col("quantity"), F.col("unit_price"))
+    agg = lines.groupBy("store_id").agg(
+        F.coalesce(money_sum(rev), F.lit(0).cast("decimal(38,2)")).alias("revenue"),
+        F.coalesce(money_sum(F.when(F.col("customer_id").isNotNull(), rev)),
+                   F.lit(0).cast("decimal(38,2)")).alias("card_revenue"))
+    share = (ratio_tenths("card_revenue", "revenue", 1000).cast("decimal(20,0)") / F.lit(10)) \
+        .cast("decimal(5,1)")
+    return (agg.select("store_id", F.col("revenue").cast("decimal(38,2)").alias("revenue"),
+                       F.col("card_revenue").cast("decimal(38,2)").alias("card_revenue"),
+                       share.alias("card_share_pct"))
+            .orderBy(F.desc("card_share_pct"), "store_id"))
+
+
+def promo_lift_by_price_band(s: Sales) -> DataFrame:
+    """Lines, units and units per line with and without promo code per list-price band.
+
+    Bands follow the loyalty tiers: below 50, 50 to 100, 100 and more, and
+    'unknown' for lines without a list price.  Lines need a header with a
+    known promo flag.
+    """
+    bp = F.col("base_price")
+    band = (F.when(bp.isNull(), F.lit("unknown"))
+            .when(bp < F.lit(50), F.lit("below_50"))
+            .when(bp < F.lit(100), F.lit("50_to_100"))
+            .otherwise(F.lit("100_plus")))
+    lines = s.priced.filter(F.col("header_found") & F.col("promo").isNotNull())
+    agg = lines.groupBy("channel", band.alias("price_band"), "promo").agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"), _units())
+    return (agg.withColumn("units_per_line", F.col("units") / F.col("lines"))
+            .orderBy("channel", "price_band", "promo"))
+
+
 # --- DuckDB statements of what the reports compute (test oracles) ------------
 # Views are named as the raw tables; PRICED_LINES_CTE defines ``priced``.
 
@@ -633,3 +673,27 @@ SELECT r.channel, (r.loaded_at::DATE - h.sale_date)::INTEGER AS days_late,
        count(*)::BIGINT AS lines
 FROM raw_lines r JOIN hdr h ON h.channel = r.channel AND h.doc_id = r.doc_id
 WHERE h.sale_date IS NOT NULL GROUP BY ALL"""
+
+STORE_CARD_SHARE_SQL = f"""{_CTE},
+st AS (SELECT store_id,
+              coalesce(sum(quantity * unit_price), 0)::DECIMAL(38,2) AS revenue,
+              coalesce(sum(quantity * unit_price) FILTER (WHERE customer_id IS NOT NULL), 0)
+                ::DECIMAL(38,2) AS card_revenue
+       FROM priced WHERE channel = 'retail' AND header_found
+         AND store_id IN (SELECT store_id FROM stores)
+       GROUP BY store_id)
+SELECT store_id, revenue, card_revenue,
+       CASE WHEN revenue = 0 THEN NULL
+            ELSE (sign(card_revenue) * sign(revenue)
+                  * ((abs(card_revenue * 100)::HUGEINT * 2000 + abs(revenue * 100)::HUGEINT)
+                     // (2 * abs(revenue * 100)::HUGEINT)) / 10)::DECIMAL(5,1) END
+         AS card_share_pct
+FROM st"""
+
+PROMO_LIFT_BY_PRICE_BAND_SQL = f"""{_CTE}
+SELECT channel,
+       CASE WHEN base_price IS NULL THEN 'unknown' WHEN base_price < 50 THEN 'below_50'
+            WHEN base_price < 100 THEN '50_to_100' ELSE '100_plus' END AS price_band,
+       promo, count(*)::BIGINT AS lines, sum(quantity)::BIGINT AS units,
+       sum(quantity) / count(*) AS units_per_line
+FROM priced WHERE header_found AND promo IS NOT NULL GROUP BY ALL"""

@@ -45,12 +45,3 @@ class SalesData:
         if name in SCHEMAS:
             return self.table(name)
         raise AttributeError(name)
-
-
-def from_frames(spark: SparkSession, **frames: DataFrame) -> SalesData:
-    """A data set built from DataFrames only (no folder)."""
-    missing = set(SCHEMAS) - set(frames)
-    data = SalesData(spark, "/nonexistent", frames)
-    for name in missing:
-        data._frames[name] = spark.createDataFrame([], SCHEMAS[name])
-    return data
