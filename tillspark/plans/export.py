@@ -52,10 +52,9 @@ def serve_reports_json(s: Sales, target: str) -> DataFrame:
 
 
 def _count_sql(name: str) -> str:
-    from . import reports as R_
     if name == "loyalty_cards":
         return "SELECT 1"
-    return f"SELECT count(*) FROM ({getattr(R_, name.upper() + '_SQL')})"
+    return f"SELECT count(*) FROM ({getattr(R, name.upper() + '_SQL')})"
 
 
 # DuckDB statement of the export result: records written per report (test oracle).

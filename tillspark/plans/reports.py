@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..functions.pricing import line_revenue, money_sum
 from ..functions.shaping import (euro_text, month_index, ratio_tenths, share_pct,
                                  store_label)
-from ..operators.lines import RETAIL
+from ..operators.lines import RETAIL, distinct_raw_lines, sale_headers, tag_lines
 from .context import Sales
 from .pricing import PRICED_LINES_CTE
 
@@ -377,7 +377,6 @@ def price_change_effect(s: Sales, days: int = 14) -> DataFrame:
 
 def late_arrival_profile(s: Sales) -> DataFrame:
     """Distinct raw rows per channel and days between sale date and feed arrival."""
-    from ..operators.lines import distinct_raw_lines, sale_headers, tag_lines
     raw = distinct_raw_lines(tag_lines(s.data.store_lines, s.data.web_lines))
     headers = sale_headers(s.data.receipts, s.data.web_orders) \
         .filter(F.col("sale_date").isNotNull()).select("channel", "doc_id", "sale_date")

@@ -63,14 +63,20 @@ def _committed(spark: SparkSession, path: str) -> bool:
 
 
 class _PricingBatch:
-    """Price one micro-batch (plus pending rows) and merge it into the table."""
+    """Price one micro-batch (plus pending rows) and merge it into the table.
+
+    ``pending_days`` bounds the pending set: a row still without header that
+    many days (by ``loaded_at``) behind the newest row of the batch is no
+    longer retried; it stays in the table priced without a header.
+    """
 
     def __init__(self, spark: SparkSession, dims_dir: str, paths: StreamPaths,
-                 tiers: DiscountTiers):
+                 tiers: DiscountTiers, pending_days: int = 60):
         self.spark = spark
         self.dims_dir = dims_dir
         self.paths = paths
         self.tiers = tiers
+        self.pending_days = pending_days
         self.table = PricedLineTable(spark, paths.table)
 
     def pending_before(self, batch_id: int) -> DataFrame:
@@ -81,18 +87,44 @@ class _PricingBatch:
                 return self.spark.read.schema(RAW_SCHEMA).parquet(path)
         return self.spark.createDataFrame([], RAW_SCHEMA)
 
+    def stage_rows(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """The batch plus pending rows, written once so every later step reads
+        the same rows and Spark knows their size."""
+        raw = rows.select(*RAW_COLUMNS).unionByName(self.pending_before(batch_id))
+        path = self.paths.batch_dir("rows", batch_id)
+        raw.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(RAW_SCHEMA).parquet(path)
+
+    def dims_for(self, raw: DataFrame) -> SalesData:
+        """Dimension tables, with the header tables cut to the batch's headers
+        by a semi-join, so a small batch does not shuffle whole header tables."""
+        data = SalesData(self.spark, self.dims_dir)
+        keys = raw.select("channel", "doc_id").distinct()
+        receipt_ids = keys.filter(F.col("channel") == RETAIL) \
+            .select(F.col("doc_id").alias("receipt_id"))
+        order_ids = keys.filter(F.col("channel") == ONLINE) \
+            .select(F.col("doc_id").alias("order_id"))
+        return data.replace(
+            receipts=data.receipts.join(receipt_ids, "receipt_id", "left_semi"),
+            web_orders=data.web_orders.join(order_ids, "order_id", "left_semi"))
+
+    def keep_pending(self, waiting: DataFrame, raw: DataFrame, batch_id: int) -> None:
+        newest = raw.agg(F.max("loaded_at").alias("_newest"))
+        horizon = F.col("_newest") - F.expr(f"INTERVAL {self.pending_days} DAYS")
+        (waiting.select(*RAW_COLUMNS).crossJoin(F.broadcast(newest))
+         .filter(F.col("loaded_at") >= horizon).select(*RAW_COLUMNS)
+         .write.mode("overwrite").parquet(self.paths.batch_dir("pending", batch_id)))
+
     def price(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Priced detail rows of the batch; pending rows are written for the next one."""
-        data = SalesData(self.spark, self.dims_dir)
-        raw = rows.select(*RAW_COLUMNS).unionByName(self.pending_before(batch_id))
-        priced = price_rows(data, raw, self.tiers, detail=True)
+        raw = self.stage_rows(rows, batch_id)
+        priced = price_rows(self.dims_for(raw), raw, self.tiers, detail=True)
         staged = self.paths.batch_dir("priced", batch_id)
         priced.write.mode("overwrite").parquet(staged)
         priced = self.spark.read.parquet(staged)
         waiting = ~F.col("header_found") | ((F.col("channel") == ONLINE)
                                             & ~F.col("shopper_found"))
-        (priced.filter(waiting).select(*RAW_COLUMNS)
-         .write.mode("overwrite").parquet(self.paths.batch_dir("pending", batch_id)))
+        self.keep_pending(priced.filter(waiting), raw, batch_id)
         return priced
 
     def merge(self, priced: DataFrame, batch_id: int) -> None:
@@ -213,10 +245,10 @@ def stream_revenue_by_day(spark: SparkSession, dims_dir: str, retail_dir: str,
     table = job.table
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        data = SalesData(spark, dims_dir)
+        raw = job.stage_rows(batch, batch_id)
+        data = job.dims_for(raw)
         headers = sale_headers(data.receipts, data.web_orders) \
             .select("channel", "doc_id", "sale_date", F.lit(True).alias("_found"))
-        raw = batch.select(*RAW_COLUMNS).unionByName(job.pending_before(batch_id))
         deadline = F.date_add("sale_date", allowed_days + 1).cast("timestamp")
         late = F.col("sale_date").isNotNull() & (F.col("loaded_at") >= deadline)
         staged = paths.batch_dir("dated", batch_id)
@@ -225,13 +257,14 @@ def stream_revenue_by_day(spark: SparkSession, dims_dir: str, retail_dir: str,
          .write.mode("overwrite").parquet(staged))
         rows = spark.read.parquet(staged)
         # Rows whose header has not landed yet wait for a later batch.
-        (rows.filter(F.col("_found").isNull()).select(*RAW_COLUMNS)
-         .write.mode("overwrite").parquet(paths.batch_dir("pending", batch_id)))
+        job.keep_pending(rows.filter(F.col("_found").isNull()), raw, batch_id)
         rows = rows.filter(F.col("_found").isNotNull() & F.col("sale_date").isNotNull())
         rows.filter("_late").select(*RAW_COLUMNS).write.mode("overwrite") \
             .parquet(paths.batch_dir("late", batch_id))
         on_time = rows.filter(~F.col("_late")).select(*RAW_COLUMNS)
-        priced = price_rows(data, on_time, tiers)
+        priced_dir = paths.batch_dir("priced", batch_id)
+        price_rows(data, on_time, tiers).write.mode("overwrite").parquet(priced_dir)
+        priced = spark.read.parquet(priced_dir)
         delta_dir = paths.batch_dir("deltas", batch_id)
         if not _committed(spark, delta_dir):
             wins, replaced = _changed(table, priced, batch_id)
