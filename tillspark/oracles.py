@@ -38,6 +38,7 @@ ORACLE_SQL: dict[str, str] = {
     "revenue_by_day": R.REVENUE_BY_DAY_SQL,
     "revenue_by_year_month": R.REVENUE_BY_YEAR_MONTH_SQL,
     "revenue_by_month_calendar": R.REVENUE_BY_MONTH_CALENDAR_SQL,
+    "revenue_by_store_labelled": R.REVENUE_BY_STORE_LABELLED_SQL,
     "running_revenue_by_day": R.RUNNING_REVENUE_BY_DAY_SQL,
     "top_selling_category": R.TOP_SELLING_CATEGORY_SQL,
     "most_profitable_month": R.MOST_PROFITABLE_MONTH_SQL,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.pricing import DEFAULT_TIERS, DiscountTiers
 from ..operators.lines import RETAIL
 from ..sources.tables import SalesData
-from .pricing import priced_lines_detail
+from .pricing import priced_lines_detail, priced_store_lines
 
 
 class Sales:
@@ -37,6 +37,13 @@ class Sales:
             return self._priced
         return priced_lines_detail(self.data, self.tiers)
 
+    @cached_property
+    def store_priced(self) -> DataFrame:
+        """Priced store lines only (no web orders or shoppers read)."""
+        if self._priced is not None:
+            return self._priced.filter(F.col("channel") == RETAIL)
+        return priced_store_lines(self.data, self.tiers)
+
     @cached_property
     def with_category(self) -> DataFrame:
         """Lines whose product and the product's category exist, with the category."""
@@ -49,17 +56,10 @@ class Sales:
         x = x.join(cats, x["_cat"] == cats["_cat2"], "inner")
         return x.drop("_pid", "_cat2").withColumnRenamed("_cat", "category_id")
 
-    @cached_property
-    def located(self) -> DataFrame:
-        """Lines with the sale's province: the store's for retail, the shopper's online.
-
-        Adds loc_province_id, loc_province_name, loc_region_name (all NULL when
-        a link of the chain is missing) and store_province_id.
-        """
+    def _locate(self, lines: DataFrame) -> DataFrame:
         stores = self.data.stores.select(F.col("store_id").alias("_sid"),
                                          F.col("province_id").alias("store_province_id"),
                                          F.col("address").alias("store_address"))
-        lines = self.priced
         x = lines.join(stores, lines["store_id"] == stores["_sid"], "left").drop("_sid")
         prov_key = F.when(F.col("channel") == RETAIL, F.col("store_province_id")) \
             .otherwise(F.col("customer_province_id"))
@@ -69,11 +69,19 @@ class Sales:
                                           F.col("region_name").alias("loc_region_name"))
         return x.join(prov, x["_loc"] == prov["loc_province_id"], "left").drop("_loc")
 
+    @cached_property
+    def located(self) -> DataFrame:
+        """Lines with the sale's province: the store's for retail, the shopper's online.
+
+        Adds loc_province_id, loc_province_name, loc_region_name (all NULL when
+        a link of the chain is missing), store_province_id and store_address.
+        """
+        return self._locate(self.priced)
+
     @cached_property
     def retail_located(self) -> DataFrame:
-        """Retail lines whose receipt, store and store province all exist."""
-        return self.located.filter((F.col("channel") == RETAIL)
-                                   & F.col("loc_province_id").isNotNull())
+        """Store lines whose receipt, store and store province all exist."""
+        return self._locate(self.store_priced).filter(F.col("loc_province_id").isNotNull())
 
     @cached_property
     def product_ids(self) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..functions.pricing import DEFAULT_TIERS, DiscountTiers, discount_pct, unit_price
 from ..operators.asof import price_as_of, price_intervals
 from ..operators.lines import (HEADER_KEY, ONLINE, RETAIL, current_lines,
-                               headers_with_shopper, tag_lines)
+                               headers_with_shopper, sale_headers, tag_lines)
 from ..sources.tables import SalesData
 
 PRICED_COLUMNS = ["channel", "doc_id", "product_id", "quantity", "loaded_at",
@@ -62,6 +62,25 @@ def priced_lines_detail(data: SalesData, tiers: DiscountTiers = DEFAULT_TIERS,
     return price_lines(current_lines(raw), headers, intervals, tiers)
 
 
+def priced_store_lines(data: SalesData, tiers: DiscountTiers = DEFAULT_TIERS) -> DataFrame:
+    """Current store lines only, priced; same columns as ``priced_lines_detail``.
+
+    Store pricing needs only receipts (loyalty is "the receipt names a
+    customer"), so web orders and shoppers are neither read nor joined; the
+    shopper columns are NULL here.
+    """
+    raw = tag_lines(data.store_lines, data.web_lines).filter(F.col("channel") == RETAIL)
+    headers = sale_headers(data.receipts, data.web_orders).filter(F.col("channel") == RETAIL)
+    headers = headers.select(
+        *headers.columns, F.lit(False).alias("shopper_found"),
+        F.lit(None).cast("boolean").alias("has_card"),
+        F.lit(None).cast("bigint").alias("customer_province_id"),
+        *[F.lit(None).cast("string").alias(c) for c in ("first_name", "last_name", "mail",
+                                                        "phone")])
+    intervals = price_intervals(data.products, data.price_changes)
+    return price_lines(current_lines(raw), headers, intervals, tiers)
+
+
 def price_sale_lines(data: SalesData, tiers: DiscountTiers = DEFAULT_TIERS) -> DataFrame:
     """The priced-line table: one row per current line, contract columns only."""
     return priced_lines_detail(data, tiers).select(*PRICED_COLUMNS)

@@ -329,7 +329,7 @@ def store_revenue_7day_average(s: Sales) -> DataFrame:
     Lines are first summed per (store, day); the range window then runs per
     store over at most one row per calendar day.
     """
-    lines = s.priced.filter((F.col("channel") == RETAIL) & F.col("sale_date").isNotNull())
+    lines = s.store_priced.filter(F.col("sale_date").isNotNull())
     stores = s.data.stores.select("store_id")
     lines = lines.join(stores, "store_id", "left_semi")
     daily = lines.groupBy("store_id", "sale_date").agg(_revenue())
@@ -393,7 +393,7 @@ def store_card_share(s: Sales) -> DataFrame:
     Store receipts may only name loyalty-card holders, so the share measures
     loyalty uptake per store.  Lines count when their receipt and store exist.
     """
-    lines = s.priced.filter((F.col("channel") == RETAIL) & F.col("header_found"))
+    lines = s.store_priced.filter(F.col("header_found"))
     lines = lines.join(s.data.stores.select("store_id"), "store_id", "left_semi")
     rev = line_revenue(F.col("quantity"), F.col("unit_price"))
     agg = lines.groupBy("store_id").agg(
@@ -696,3 +696,10 @@ SELECT channel,
        promo, count(*)::BIGINT AS lines, sum(quantity)::BIGINT AS units,
        sum(quantity) / count(*) AS units_per_line
 FROM priced WHERE header_found AND promo IS NOT NULL GROUP BY ALL"""
+
+REVENUE_BY_STORE_LABELLED_SQL = f"""{_CTE}{_LOCATED},
+r AS ({REVENUE_BY_STORE_SQL.split(_LOCATED, 1)[1]})
+SELECT store_id, province_name || ' - ' || address AS label, revenue,
+       replace(format('{{:,}}', round(coalesce(revenue, 0), 0)::HUGEINT), ',', '.') || ' €'
+         AS revenue_text
+FROM r"""
