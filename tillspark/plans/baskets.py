@@ -27,12 +27,12 @@ BASKET = ["channel", "doc_id"]
 
 def basket_items(s: Sales) -> DataFrame:
     """(channel, doc_id, product_id): one row per current line."""
-    return s.priced.select(*BASKET, "product_id")
+    return s.current.select(*BASKET, "product_id")
 
 
 def basket_stats(s: Sales) -> DataFrame:
     """Per channel: baskets, lines, units, average lines and units, largest basket."""
-    per_basket = s.priced.groupBy(*BASKET).agg(
+    per_basket = s.current.groupBy(*BASKET).agg(
         F.count(F.lit(1)).alias("_lines"), F.sum("quantity").alias("_units"))
     return (per_basket.groupBy("channel").agg(
         F.count(F.lit(1)).cast("bigint").alias("baskets"),
@@ -139,7 +139,7 @@ def approx_top_products(s: Sales, keep_share: float = 0.01, top: int = 20) -> Da
     state is bounded by the catalog), which makes the estimate exact; products
     below ``keep_share`` of all units are left out.
     """
-    per_product = s.priced.groupBy("product_id").agg(F.sum("quantity").alias("_units"))
+    per_product = s.current.groupBy("product_id").agg(F.sum("quantity").alias("_units"))
     total = per_product.agg(F.sum("_units").alias("_total"))
     return (per_product.crossJoin(F.broadcast(total))
             .filter(F.col("_units") >= F.col("_total") * F.lit(keep_share))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.pricing import DEFAULT_TIERS, DiscountTiers
 from ..operators.lines import RETAIL
 from ..sources.tables import SalesData
-from .pricing import priced_lines_detail, priced_store_lines
+from .pricing import current_lines_detail, priced_lines_detail, priced_store_lines
 
 
 class Sales:
@@ -45,17 +45,32 @@ class Sales:
         return priced_store_lines(self.data, self.tiers)
 
     @cached_property
-    def with_category(self) -> DataFrame:
+    def current(self) -> DataFrame:
+        """Current lines with header attributes but no price (cheaper than ``priced``)."""
+        if self._priced is not None:
+            return self._priced
+        return current_lines_detail(self.data)
+
+    def _categorised(self, lines: DataFrame) -> DataFrame:
         """Lines whose product and the product's category exist, with the category."""
         products = self.data.products.select(F.col("product_id").alias("_pid"),
                                              F.col("category_id").alias("_cat"))
         cats = self.data.categories.select(F.col("category_id").alias("_cat2"),
                                            "category_name", "gender", "merchandise")
-        lines = self.priced
         x = lines.join(products, lines["product_id"] == products["_pid"], "inner")
         x = x.join(cats, x["_cat"] == cats["_cat2"], "inner")
         return x.drop("_pid", "_cat2").withColumnRenamed("_cat", "category_id")
 
+    @cached_property
+    def with_category(self) -> DataFrame:
+        """Priced lines whose product and category exist, with the category."""
+        return self._categorised(self.priced)
+
+    @cached_property
+    def current_with_category(self) -> DataFrame:
+        """Unpriced current lines whose product and category exist, with the category."""
+        return self._categorised(self.current)
+
     def _locate(self, lines: DataFrame) -> DataFrame:
         stores = self.data.stores.select(F.col("store_id").alias("_sid"),
                                          F.col("province_id").alias("store_province_id"),
@@ -78,6 +93,11 @@ class Sales:
         """
         return self._locate(self.priced)
 
+    @cached_property
+    def current_located(self) -> DataFrame:
+        """Unpriced current lines with the sale's province (see ``located``)."""
+        return self._locate(self.current)
+
     @cached_property
     def retail_located(self) -> DataFrame:
         """Store lines whose receipt, store and store province all exist."""

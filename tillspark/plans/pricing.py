@@ -27,6 +27,33 @@ PRICED_COLUMNS = ["channel", "doc_id", "product_id", "quantity", "loaded_at",
                   "base_price", "discount_pct", "unit_price"]
 
 
+def attach_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Left-join lines to ``headers_with_shopper`` rows on (channel, doc_id).
+
+    Adds header_found and shopper_found (never NULL) and the header columns:
+    sale_date, promo, customer_id, store_id, has_card, customer_province_id.
+    """
+    joined = lines.join(headers.withColumn("header_found", F.lit(True)), HEADER_KEY, "left")
+    return (joined
+            .withColumn("header_found", F.coalesce(F.col("header_found"), F.lit(False)))
+            .withColumn("shopper_found", F.coalesce(F.col("shopper_found"), F.lit(False))))
+
+
+def price_attached(lines: DataFrame, intervals: DataFrame,
+                   tiers: DiscountTiers = DEFAULT_TIERS) -> DataFrame:
+    """Add base_price, product_known, discount_pct and unit_price to lines
+    that already carry their header attributes."""
+    with_price = price_as_of(lines, intervals)
+    channel = F.col("channel")
+    loyal = (F.when(channel == RETAIL, F.col("customer_id").isNotNull())
+             .otherwise(F.col("has_card")))
+    eligible = (F.col("product_known") & F.col("header_found")
+                & ((channel == RETAIL) | F.col("shopper_found")))
+    pct = discount_pct(F.col("promo"), loyal, F.col("base_price"), eligible, tiers)
+    return (with_price.withColumn("discount_pct", pct)
+            .withColumn("unit_price", unit_price(F.col("base_price"), F.col("discount_pct"))))
+
+
 def price_lines(lines: DataFrame, headers: DataFrame, intervals: DataFrame,
                 tiers: DiscountTiers = DEFAULT_TIERS) -> DataFrame:
     """Price line rows (channel, doc_id, product_id, quantity, loaded_at).
@@ -36,20 +63,18 @@ def price_lines(lines: DataFrame, headers: DataFrame, intervals: DataFrame,
     promo, customer_id, store_id, shopper_found, has_card,
     customer_province_id, product_known.
     """
-    with_header = lines.join(headers.withColumn("header_found", F.lit(True)),
-                             HEADER_KEY, "left")
-    with_price = price_as_of(with_header, intervals)
-    channel = F.col("channel")
-    loyal = (F.when(channel == RETAIL, F.col("customer_id").isNotNull())
-             .otherwise(F.col("has_card")))
-    eligible = (F.col("product_known") & F.col("header_found").isNotNull()
-                & ((channel == RETAIL) | F.col("shopper_found")))
-    pct = discount_pct(F.col("promo"), loyal, F.col("base_price"), eligible, tiers)
-    return (with_price
-            .withColumn("header_found", F.coalesce(F.col("header_found"), F.lit(False)))
-            .withColumn("shopper_found", F.coalesce(F.col("shopper_found"), F.lit(False)))
-            .withColumn("discount_pct", pct)
-            .withColumn("unit_price", unit_price(F.col("base_price"), F.col("discount_pct"))))
+    return price_attached(attach_headers(lines, headers), intervals, tiers)
+
+
+def current_lines_detail(data: SalesData) -> DataFrame:
+    """Current lines with header attributes, without prices.
+
+    Reports that need units, headers or locations but no price read this and
+    skip the price lookup altogether.
+    """
+    raw = tag_lines(data.store_lines, data.web_lines)
+    headers = headers_with_shopper(data.receipts, data.web_orders, data.shoppers)
+    return attach_headers(current_lines(raw), headers)
 
 
 def priced_lines_detail(data: SalesData, tiers: DiscountTiers = DEFAULT_TIERS,

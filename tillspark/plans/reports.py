@@ -77,7 +77,7 @@ def units_by_province_retail(s: Sales) -> DataFrame:
 
 def units_by_province(s: Sales) -> DataFrame:
     """Units per province over both channels; unlocated lines in one NULL group."""
-    return (s.located.groupBy(F.col("loc_province_id").alias("province_id"),
+    return (s.current_located.groupBy(F.col("loc_province_id").alias("province_id"),
                               F.col("loc_province_name").alias("province_name"),
                               F.col("loc_region_name").alias("region_name"))
             .agg(_units())
@@ -86,7 +86,7 @@ def units_by_province(s: Sales) -> DataFrame:
 
 def category_units(s: Sales) -> DataFrame:
     """Units per merchandise category for the category chart."""
-    return (s.with_category.groupBy("merchandise").agg(_units())
+    return (s.current_with_category.groupBy("merchandise").agg(_units())
             .orderBy(F.desc("units"), "merchandise"))
 
 
@@ -187,7 +187,7 @@ def most_profitable_store(s: Sales) -> DataFrame:
 
 def category_share(s: Sales) -> DataFrame:
     """Each category's percent of all units, one decimal, exact halves up."""
-    units = s.with_category.groupBy("merchandise").agg(_units())
+    units = s.current_with_category.groupBy("merchandise").agg(_units())
     total = units.agg(F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("_total"))
     # The total is a single-row aggregate: broadcasting it is size-bounded.
     shared = units.crossJoin(F.broadcast(total))
@@ -268,7 +268,7 @@ def units_rollup_geo(s: Sales) -> DataFrame:
 
 def units_cube_channel_category(s: Sales) -> DataFrame:
     """Units by channel and category with every subtotal and a grand total."""
-    cubed = (s.with_category.cube("channel", "merchandise")
+    cubed = (s.current_with_category.cube("channel", "merchandise")
              .agg(_units(), F.grouping_id().alias("_gid")))
     parts = cubed.filter(F.col("_gid") < 3).select("channel", "merchandise", "units")
     total = (cubed.filter(F.col("_gid") == 1)
@@ -280,7 +280,7 @@ def units_cube_channel_category(s: Sales) -> DataFrame:
 
 def top_products_per_category(s: Sales, top: int = 10) -> DataFrame:
     """Best-selling products of each category by units; ties at the border kept."""
-    per_product = s.with_category.groupBy("merchandise", "product_id").agg(_units())
+    per_product = s.current_with_category.groupBy("merchandise", "product_id").agg(_units())
     by_units = Window.partitionBy("merchandise").orderBy(F.desc("units"))
     return (per_product.withColumn("rank", F.rank().over(by_units).cast("int"))
             .filter(F.col("rank") <= top)
@@ -308,7 +308,7 @@ def category_month_growth(s: Sales) -> DataFrame:
 
 def web_only_provinces(s: Sales) -> DataFrame:
     """Provinces buying online with no store: web units and distinct customers."""
-    lines = s.located.filter((F.col("channel") != RETAIL) & F.col("header_found")
+    lines = s.current_located.filter((F.col("channel") != RETAIL) & F.col("header_found")
                              & F.col("shopper_found") & F.col("loc_province_id").isNotNull())
     with_store = s.data.stores.select(F.col("province_id").alias("loc_province_id")).distinct()
     lines = lines.join(with_store, "loc_province_id", "left_anti")
