@@ -87,3 +87,44 @@ def test_ingest_quarantines_with_first_failing_rule(spark, scratch):
     table = S.PricedLineTable(spark, f"{scratch}/ingest/priced_lines").read()
     keys = {(r.channel, r.doc_id, r.product_id) for r in table.collect()}
     assert ("retail", 5999, 2001) not in keys and ("retail", 5001, 2004) in keys
+
+
+def test_typed_tables_round_trip(spark, sf0001, scratch):
+    from tillspark.sources.schemas import SCHEMAS
+    from tillspark.sources.tables import read_table
+    S.load_typed_tables(spark, sf0001, scratch)
+    for name, schema in SCHEMAS.items():
+        source = read_table(spark, f"{sf0001}/{name}.parquet", name)
+        typed = spark.read.parquet(f"{scratch}/{name}")
+        assert typed.schema.simpleString() == schema.simpleString()
+        assert source.exceptAll(typed).count() == 0 and typed.exceptAll(source).count() == 0
+
+
+def test_report_json_round_trip_keeps_order(spark, sf0001, scratch):
+    import glob
+    import json
+    from tillspark.plans.context import Sales
+    from tillspark.plans.export import DASHBOARD_REPORTS, serve_reports_json
+    from tillspark.sources.tables import SalesData
+    sales = Sales(SalesData(spark, sf0001))
+    counts = {r.report: r.rows for r in serve_reports_json(sales, scratch).collect()}
+    for name, build in DASHBOARD_REPORTS.items():
+        expected = [r.asDict() for r in build(sales).collect()]
+        records = []
+        for part in sorted(glob.glob(f"{scratch}/{name}/part-*")):
+            with open(part, encoding="utf-8") as fh:
+                records.extend(json.loads(line) for line in fh if line.strip())
+        assert counts[name] == len(records) == len(expected)
+        if name == "revenue_by_month":
+            continue  # served without an order
+        for got, want in zip(records, expected):
+            assert list(got) == list(want)
+            for key in want:
+                w = want[key]
+                if w is None or isinstance(w, (str, bool, int)):
+                    assert got[key] == w, (name, key)
+                else:
+                    assert str(got[key]) == str(w) or float(got[key]) == float(w), (name, key)
+    cards = [json.loads(line) for part in glob.glob(f"{scratch}/loyalty_cards/part-*")
+             for line in open(part, encoding="utf-8") if line.strip()]
+    assert len(cards) == 1 and isinstance(cards[0]["cards"], int)

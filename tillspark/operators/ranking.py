@@ -16,6 +16,10 @@ one task.  ``weight_before`` computes the same information for any size:
 The rows must be unique in the order columns (aggregate duplicates into a
 weight first).  The result adds ``before``: the total weight of all rows that
 sort strictly earlier.
+
+With ``small_limit``, the rows are counted first; when there are at most that
+many (e.g. the distinct values of a day count), one ordered window over the
+checked, small table replaces the range machinery.
 """
 
 from __future__ import annotations
@@ -27,13 +31,18 @@ from ..session import shared_dir
 
 
 def weight_before(df: DataFrame, order: list[Column | str], weight: str | None = None,
-                  ranges: int | None = None) -> DataFrame:
+                  ranges: int | None = None, small_limit: int | None = None) -> DataFrame:
     """Add ``before`` = sum of ``weight`` (1 per row if None) over earlier rows."""
     spark = df.sparkSession
+    w = F.col(weight) if weight else F.lit(1)
+    if small_limit is not None and df.count() <= small_limit:
+        # Size checked above: a single ordered window over at most small_limit rows.
+        earlier = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn("before", F.coalesce(F.sum(w.cast("bigint")).over(earlier),
+                                                  F.lit(0)).cast("bigint"))
     shared_dir(spark)
     if ranges is None:
         ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    w = F.col(weight) if weight else F.lit(1)
     tagged = (df.withColumn("_w", w.cast("bigint"))
               .repartitionByRange(ranges, *order)
               .withColumn("_range", F.spark_partition_id()))
