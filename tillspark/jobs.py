@@ -20,6 +20,7 @@ from .plans import reports as R
 from .plans import store as S
 from .plans.context import Sales
 from .plans.export import serve_reports_json as _serve
+from .plans.export import write_report_json
 from .plans.pricing import price_sale_lines as _price
 from .plans.pricing import write_priced_lines
 from .plans.wide import sales_wide as _wide
@@ -75,41 +76,59 @@ def serve_reports_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --- the nine dashboard reports -------------------------------------------------
+# Each is written as JSON records in its served order and returned as read back.
+
+def _served(spark: SparkSession, name: str, report: DataFrame) -> DataFrame:
+    path = new_work_dir(spark, f"report-{name}")
+    if name == "loyalty_cards":
+        report = report.coalesce(1)
+    write_report_json(report, path)
+    return spark.read.schema(report.schema).json(path)
+
 
 def units_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.units_by_category(_sales(spark, data_dir))
+    report = R.units_by_category(_sales(spark, data_dir))
+    return _served(spark, "units_by_category", report)
 
 
 def units_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.units_by_product(_sales(spark, data_dir))
+    report = R.units_by_product(_sales(spark, data_dir))
+    return _served(spark, "units_by_product", report)
 
 
 def units_by_region_retail(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.units_by_region_retail(_sales(spark, data_dir))
+    report = R.units_by_region_retail(_sales(spark, data_dir))
+    return _served(spark, "units_by_region_retail", report)
 
 
 def units_by_province_retail(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.units_by_province_retail(_sales(spark, data_dir))
+    report = R.units_by_province_retail(_sales(spark, data_dir))
+    return _served(spark, "units_by_province_retail", report)
 
 
 def units_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.units_by_province(_sales(spark, data_dir))
+    report = R.units_by_province(_sales(spark, data_dir))
+    return _served(spark, "units_by_province", report)
 
 
 def category_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.category_units(_sales(spark, data_dir))
+    report = R.category_units(_sales(spark, data_dir))
+    return _served(spark, "category_units", report)
 
 
 def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.revenue_by_month(_sales(spark, data_dir))
+    report = R.revenue_by_month(_sales(spark, data_dir))
+    return _served(spark, "revenue_by_month", report)
 
 
 def revenue_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.revenue_by_store(_sales(spark, data_dir))
+    report = R.revenue_by_store(_sales(spark, data_dir))
+    return _served(spark, "revenue_by_store", report)
 
 
 def loyalty_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.loyalty_cards(_sales(spark, data_dir))
+    report = R.loyalty_cards(_sales(spark, data_dir))
+    return _served(spark, "loyalty_cards", report)
 
 
 # --- further reports --------------------------------------------------------------
