@@ -324,8 +324,12 @@ def accept_receipt_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- models ----------------------------------------------------------------------
 
 def card_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores every shopper; the held-out AUC is logged and written as metrics."""
     result = M.card_propensity_model(_data(spark, data_dir))
     log.warning("card propensity held-out AUC: %.4f", result.holdout_auc)
+    metrics = spark.createDataFrame([("holdout_auc", result.holdout_auc)],
+                                    "metric string, value double")
+    metrics.coalesce(1).write.mode("overwrite").json(new_work_dir(spark, "propensity-metrics"))
     return result.scores
 
 

@@ -27,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
+from ..session import reliable_checkpoint
 
 
 def weight_before(df: DataFrame, order: list[Column | str], weight: str | None = None,
@@ -40,13 +40,12 @@ def weight_before(df: DataFrame, order: list[Column | str], weight: str | None =
         earlier = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
         return df.withColumn("before", F.coalesce(F.sum(w.cast("bigint")).over(earlier),
                                                   F.lit(0)).cast("bigint"))
-    shared_dir(spark)
     if ranges is None:
         ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
     tagged = (df.withColumn("_w", w.cast("bigint"))
               .repartitionByRange(ranges, *order)
               .withColumn("_range", F.spark_partition_id()))
-    fixed = tagged.checkpoint(eager=True)
+    fixed = reliable_checkpoint(tagged)
     totals = fixed.groupBy("_range").agg(F.sum("_w").alias("_range_w"))
     # One row per range: a window over it is tiny and safe in one partition.
     offsets = totals.select(

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.pricing import line_revenue, money_sum
+from ..session import reliable_checkpoint
 from .context import Sales
 from .pricing import PRICED_COLUMNS, PRICED_LINES_CTE
 
@@ -71,7 +72,7 @@ def product_pair_counts(s: Sales, min_baskets: int = 10) -> DataFrame:
 
 def frequent_itemsets(s: Sales, min_support: float = 0.005, max_size: int = 3) -> DataFrame:
     """Sets of 1..3 products contained together in >= min_support of all baskets."""
-    items = basket_items(s).checkpoint(eager=True)
+    items = reliable_checkpoint(basket_items(s))
     n_baskets = items.select(*BASKET).distinct().count()
     min_count = max(1, math.ceil(min_support * n_baskets - 1e-9))
     singles = _frequent_products(items, min_count)
@@ -79,9 +80,9 @@ def frequent_itemsets(s: Sales, min_support: float = 0.005, max_size: int = 3) -
                              F.lit(1).alias("size"), "baskets")]
     if max_size >= 2:
         pair_occ = _pair_occurrences(items, singles)
-        pairs = (pair_occ.groupBy("product_a", "product_b")
-                 .agg(F.count(F.lit(1)).alias("baskets"))
-                 .filter(F.col("baskets") >= min_count)).checkpoint(eager=True)
+        pairs = reliable_checkpoint(pair_occ.groupBy("product_a", "product_b")
+                                    .agg(F.count(F.lit(1)).alias("baskets"))
+                                    .filter(F.col("baskets") >= min_count))
         levels.append(pairs.select(F.array("product_a", "product_b").alias("items"),
                                    F.lit(2).alias("size"), "baskets"))
         if max_size >= 3:

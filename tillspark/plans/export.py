@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from . import reports as R
-from ..session import shared_dir
+from ..session import reliable_checkpoint
 from .context import Sales
 
 # The nine dashboard reports, each in the order it is served.
@@ -40,8 +40,7 @@ def serve_reports_json(s: Sales, target: str) -> DataFrame:
     checkpoint folder) and all reports are built from that copy instead of
     re-deriving prices eight times.
     """
-    shared_dir(s.spark)
-    s = Sales(s.data, s.tiers, priced=s.priced.checkpoint(eager=True))
+    s = Sales(s.data, s.tiers, priced=reliable_checkpoint(s.priced))
     written = []
     for name, build in DASHBOARD_REPORTS.items():
         df = build(s)

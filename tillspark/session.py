@@ -81,3 +81,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def reliable_checkpoint(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    A reliable checkpoint survives the loss of the executors that computed
+    it (unlike a local checkpoint), so long or reused plans are not
+    recomputed from the start after a failure.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
