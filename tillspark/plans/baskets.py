@@ -140,10 +140,10 @@ def approx_top_products(s: Sales, keep_share: float = 0.01, top: int = 20) -> Da
     state is bounded by the catalog), which makes the estimate exact; products
     below ``keep_share`` of all units are left out.
     """
-    per_product = s.current.groupBy("product_id").agg(F.sum("quantity").alias("_units"))
-    total = per_product.agg(F.sum("_units").alias("_total"))
-    return (per_product.crossJoin(F.broadcast(total))
-            .filter(F.col("_units") >= F.col("_total") * F.lit(keep_share))
+    per_product = reliable_checkpoint(
+        s.current.groupBy("product_id").agg(F.sum("quantity").alias("_units")))
+    total = per_product.agg(F.sum("_units")).first()[0] or 0
+    return (per_product.filter(F.col("_units") >= F.lit(total * keep_share))
             .orderBy(F.desc("_units"), "product_id").limit(top)
             .select("product_id", F.col("_units").cast("double").alias("units_est")))
 

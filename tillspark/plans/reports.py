@@ -22,6 +22,7 @@ from ..functions.pricing import line_revenue, money_sum
 from ..functions.shaping import (euro_text, month_index, ratio_tenths, share_pct,
                                  store_label)
 from ..operators.lines import RETAIL, distinct_raw_lines, sale_headers, tag_lines
+from ..session import reliable_checkpoint
 from .context import Sales
 from .pricing import PRICED_LINES_CTE
 
@@ -187,10 +188,10 @@ def most_profitable_store(s: Sales) -> DataFrame:
 
 def category_share(s: Sales) -> DataFrame:
     """Each category's percent of all units, one decimal, exact halves up."""
-    units = s.current_with_category.groupBy("merchandise").agg(_units())
-    total = units.agg(F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("_total"))
-    # The total is a single-row aggregate: broadcasting it is size-bounded.
-    shared = units.crossJoin(F.broadcast(total))
+    # One row per category: small, kept so the total and the shares read it once.
+    units = reliable_checkpoint(s.current_with_category.groupBy("merchandise").agg(_units()))
+    total = units.agg(F.sum("units")).first()[0] or 0
+    shared = units.withColumn("_total", F.lit(total).cast("bigint"))
     return (shared.select("merchandise", "units", share_pct("units", "_total").alias("share_pct"))
             .orderBy(F.desc("units"), "merchandise"))
 

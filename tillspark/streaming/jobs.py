@@ -109,11 +109,12 @@ class _PricingBatch:
             web_orders=data.web_orders.join(order_ids, "order_id", "left_semi"))
 
     def keep_pending(self, waiting: DataFrame, raw: DataFrame, batch_id: int) -> None:
-        newest = raw.agg(F.max("loaded_at").alias("_newest"))
-        horizon = F.col("_newest") - F.expr(f"INTERVAL {self.pending_days} DAYS")
-        (waiting.select(*RAW_COLUMNS).crossJoin(F.broadcast(newest))
-         .filter(F.col("loaded_at") >= horizon).select(*RAW_COLUMNS)
-         .write.mode("overwrite").parquet(self.paths.batch_dir("pending", batch_id)))
+        newest = raw.agg(F.max("loaded_at")).first()[0]
+        kept = waiting.select(*RAW_COLUMNS)
+        if newest is not None:
+            horizon = F.lit(newest) - F.expr(f"INTERVAL {self.pending_days} DAYS")
+            kept = kept.filter(F.col("loaded_at") >= horizon)
+        kept.write.mode("overwrite").parquet(self.paths.batch_dir("pending", batch_id))
 
     def price(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Priced detail rows of the batch; pending rows are written for the next one."""
