@@ -54,7 +54,8 @@ def reference_tables() -> dict[str, list[tuple]]:
                      (2002, "Tee", "B1", D("50.00"), 1001),
                      (2003, "Boot", "B2", D("99.99"), 1002),
                      (2004, "Coat", "B2", D("100.00"), 1002),
-                     (2005, "Cheap", "B3", D("19.99"), 1001), (2006, "Lost", "B3", D("70.00"), 1999)],
+                     (2005, "Cheap", "B3", D("19.99"), 1001),
+                     (2006, "Lost", "B3", D("70.00"), 1999)],
         "stores": [(3001, 1, "Main street 1"), (3002, 3, "Side road 2"), (3003, 9, "Nowhere 3")],
         "price_changes": [(2001, D("60.00"), ts(-1)), (2001, D("60.00"), ts(-1)),
                           (2003, D("120.00"), ts(5))],
