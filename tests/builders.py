@@ -37,7 +37,7 @@ def write_dataset(data: SalesData, folder: str) -> None:
         data.table(name).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
 
 
-def reference_tables() -> dict[str, list[tuple]]:
+def sample_tables() -> dict[str, list[tuple]]:
     """A tiny but complete sales model with the tricky cases of the rules.
 
     Covers: products on both sides of the 50 / 100 price bounds, a price change,

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from tillspark.functions.pricing import discount_pct, unit_price
 from tillspark.plans.pricing import price_sale_lines
 
-from .builders import dataset, reference_tables
+from .builders import dataset, sample_tables
 
 
 @pytest.fixture(scope="module")
 def priced(spark):
-    rows = price_sale_lines(dataset(spark, **reference_tables())).collect()
+    rows = price_sale_lines(dataset(spark, **sample_tables())).collect()
     return {(r.channel, r.doc_id, r.product_id): r for r in rows}
 
 

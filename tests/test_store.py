@@ -10,7 +10,7 @@ from tillspark.plans import quality as Q
 from tillspark.plans import store as S
 from tillspark.plans.pricing import price_sale_lines
 
-from .builders import dataset, reference_tables, write_dataset
+from .builders import dataset, sample_tables, write_dataset
 
 
 def rows(df):
@@ -26,7 +26,7 @@ def test_typed_tables_written_twice_are_not_doubled(spark, sf0001, scratch):
 
 
 def test_reprice_equals_full_pricing_and_is_idempotent(spark, scratch):
-    data = dataset(spark, **reference_tables())
+    data = dataset(spark, **sample_tables())
     cutoff = "2025-03-02 00:00:00"
     after = S.reprice_changed_lines(data, scratch, cutoff)
     assert rows(after) == rows(price_sale_lines(data))
@@ -38,7 +38,7 @@ def test_reprice_equals_full_pricing_and_is_idempotent(spark, scratch):
 
 
 def test_untouched_lines_keep_their_earlier_price(spark, scratch):
-    data = dataset(spark, **reference_tables())
+    data = dataset(spark, **sample_tables())
     table = S.PricedLineTable(spark, f"{scratch}/t")
     table.overwrite(price_sale_lines(data))
     before = {(r.channel, r.doc_id, r.product_id): r for r in table.read().collect()}
@@ -55,7 +55,7 @@ def test_untouched_lines_keep_their_earlier_price(spark, scratch):
 
 
 def test_batch_rejected_as_a_whole(spark, scratch):
-    tables = reference_tables()
+    tables = sample_tables()
     # Receipt naming shopper 4002, who holds no card.
     tables["receipts"] = tables["receipts"] + [
         (5005, dt.date(2025, 3, 4), False, 4002, 3001, dt.datetime(2025, 3, 4))]
@@ -64,7 +64,7 @@ def test_batch_rejected_as_a_whole(spark, scratch):
     assert (out.accepted, out.violations) == (False, 1)
     import os
     assert not os.path.exists(f"{scratch}/accepted")
-    good = dataset(spark, **reference_tables())
+    good = dataset(spark, **sample_tables())
     out = Q.accept_receipt_batch(good, target=f"{scratch}/accepted").first()
     assert (out.accepted, out.violations) == (True, 0)
     assert spark.read.parquet(f"{scratch}/accepted").count() == 4
@@ -72,7 +72,7 @@ def test_batch_rejected_as_a_whole(spark, scratch):
 
 def test_ingest_quarantines_with_first_failing_rule(spark, scratch):
     data_dir = f"{scratch}/data"
-    write_dataset(dataset(spark, **reference_tables()), data_dir)
+    write_dataset(dataset(spark, **sample_tables()), data_dir)
     from tillspark.sources.tables import SalesData
     data = SalesData(spark, data_dir)
     out = {(r.channel, r.doc_id, r.product_id, r.loaded_at): r

@@ -14,7 +14,7 @@ from tillspark.plans.pricing import price_sale_lines
 from tillspark.sources.tables import SalesData
 from tillspark.streaming import jobs as S
 
-from .builders import dataset, frame, reference_tables, write_dataset
+from .builders import dataset, frame, sample_tables, write_dataset
 
 SPLIT = dt.datetime(2025, 3, 2, 12, 0)
 
@@ -28,7 +28,7 @@ class Feed:
 
     def __init__(self, spark, root):
         self.spark = spark
-        self.tables = reference_tables()
+        self.tables = sample_tables()
         self.dims = f"{root}/dims"
         self.retail = f"{root}/landing/store_lines"
         self.online = f"{root}/landing/web_lines"

@@ -107,7 +107,7 @@ def priced_store_lines(data: SalesData, tiers: DiscountTiers = DEFAULT_TIERS) ->
 
 
 def price_sale_lines(data: SalesData, tiers: DiscountTiers = DEFAULT_TIERS) -> DataFrame:
-    """The priced-line table: one row per current line, contract columns only."""
+    """The priced-line table: one row per current line, priced-line columns only."""
     return priced_lines_detail(data, tiers).select(*PRICED_COLUMNS)
 
 
