@@ -225,6 +225,10 @@ def promo_lift_by_price_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.promo_lift_by_price_band(_sales(spark, data_dir))
 
 
+def discount_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.discount_by_rule(_sales(spark, data_dir))
+
+
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.late_arrival_profile(_sales(spark, data_dir))
 

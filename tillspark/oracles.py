@@ -59,6 +59,7 @@ ORACLE_SQL: dict[str, str] = {
     "late_arrival_profile": R.LATE_ARRIVAL_PROFILE_SQL,
     "store_card_share": R.STORE_CARD_SHARE_SQL,
     "promo_lift_by_price_band": R.PROMO_LIFT_BY_PRICE_BAND_SQL,
+    "discount_by_rule": R.DISCOUNT_BY_RULE_SQL,
     "customer_spend": C.CUSTOMER_SPEND_SQL,
     "rfm_scores": C.RFM_SCORES_SQL,
     "cohort_retention": C.COHORT_RETENTION_SQL,

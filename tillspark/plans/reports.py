@@ -428,6 +428,28 @@ def promo_lift_by_price_band(s: Sales) -> DataFrame:
             .orderBy("channel", "price_band", "promo"))
 
 
+def discount_by_rule(s: Sales) -> DataFrame:
+    """Units and revenue given away per discount rule and channel.
+
+    The rule is read off the discount percent: 30 comes only from a promo
+    code, 20 and 10 from the two loyalty tiers, NULL is no discount.  Lines
+    need a list price so that the gross amount is known.
+    """
+    pct = F.col("discount_pct")
+    rule = (F.when(pct == s.tiers.promo_pct, F.lit("promo"))
+            .when(pct == s.tiers.mid_pct, F.lit("loyalty_mid"))
+            .when(pct == s.tiers.high_pct, F.lit("loyalty_high"))
+            .otherwise(F.lit("none")))
+    lines = s.priced.filter(F.col("base_price").isNotNull())
+    gross = money_sum(line_revenue(F.col("quantity"), F.col("base_price")))
+    net = money_sum(line_revenue(F.col("quantity"), F.col("unit_price")))
+    agg = lines.groupBy("channel", rule.alias("rule")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"), _units(),
+        gross.alias("gross"), net.alias("net"))
+    return (agg.withColumn("given_away", (F.col("gross") - F.col("net")).cast("decimal(38,2)"))
+            .orderBy("channel", "rule"))
+
+
 # --- DuckDB statements of what the reports compute (test oracles) ------------
 # Views are named as the raw tables; PRICED_LINES_CTE defines ``priced``.
 
@@ -704,3 +726,13 @@ SELECT store_id, province_name || ' - ' || address AS label, revenue,
        replace(format('{{:,}}', round(coalesce(revenue, 0), 0)::HUGEINT), ',', '.') || ' €'
          AS revenue_text
 FROM r"""
+
+DISCOUNT_BY_RULE_SQL = f"""{_CTE}
+SELECT channel,
+       CASE discount_pct WHEN 30 THEN 'promo' WHEN 20 THEN 'loyalty_mid'
+                         WHEN 10 THEN 'loyalty_high' ELSE 'none' END AS rule,
+       count(*)::BIGINT AS lines, sum(quantity)::BIGINT AS units,
+       CAST(sum(quantity * base_price) AS DECIMAL(38,2)) AS gross, {_REV} AS net,
+       CAST(sum(quantity * base_price) - sum(quantity * unit_price) AS DECIMAL(38,2))
+         AS given_away
+FROM priced WHERE base_price IS NOT NULL GROUP BY ALL"""
