@@ -110,3 +110,35 @@ def test_stream_dedup_delivers_each_row_once(spark, feed):
     data = dataset(spark, **feed.tables)
     want = rows(tag_lines(data.store_lines, data.web_lines).distinct())
     assert got == want
+
+
+def _forget_last_commit(work: str) -> int:
+    """Drop the stream's last commit record, as a crash before the commit would."""
+    import os
+    commits = os.path.join(work, "checkpoint", "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        path = os.path.join(commits, name)
+        if os.path.exists(path):
+            os.remove(path)
+    return last
+
+
+def test_replayed_batch_is_not_counted_twice(spark, feed):
+    feed.arrive(first=True)
+    feed.arrive(first=False)
+    S.stream_units_by_category(spark, feed.dims, feed.retail, feed.online, feed.work)
+    _forget_last_commit(feed.work)
+    S.stream_units_by_category(spark, feed.dims, feed.retail, feed.online, feed.work)
+    want = rows(R.units_by_category(Sales(dataset(spark, **feed.tables))))
+    assert rows(S.latest_report(spark, feed.work).orderBy("merchandise")) == want
+
+
+def test_replayed_batch_prices_the_same(spark, feed):
+    expected = rows(price_sale_lines(dataset(spark, **feed.tables)))
+    feed.arrive(first=True)
+    feed.arrive(first=False)
+    S.stream_price_lines(spark, feed.dims, feed.retail, feed.online, feed.work)
+    _forget_last_commit(feed.work)
+    S.stream_price_lines(spark, feed.dims, feed.retail, feed.online, feed.work)
+    assert rows(S.priced_table(spark, feed.work)) == expected

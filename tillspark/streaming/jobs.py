@@ -87,13 +87,21 @@ class _PricingBatch:
                 return self.spark.read.schema(RAW_SCHEMA).parquet(path)
         return self.spark.createDataFrame([], RAW_SCHEMA)
 
+    def once(self, path: str, build, schema: str | None = None) -> DataFrame:
+        """Write ``build()`` to ``path`` unless an earlier attempt of this batch
+        did, then read it.  A replayed batch thus reuses what its first attempt
+        decided, even if dimension tables changed in between."""
+        if not _committed(self.spark, path):
+            build().write.mode("overwrite").parquet(path)
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(path)
+
     def stage_rows(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """The batch plus pending rows, written once so every later step reads
         the same rows and Spark knows their size."""
-        raw = rows.select(*RAW_COLUMNS).unionByName(self.pending_before(batch_id))
-        path = self.paths.batch_dir("rows", batch_id)
-        raw.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(RAW_SCHEMA).parquet(path)
+        return self.once(self.paths.batch_dir("rows", batch_id),
+                         lambda: rows.select(*RAW_COLUMNS)
+                         .unionByName(self.pending_before(batch_id)), RAW_SCHEMA)
 
     def dims_for(self, raw: DataFrame) -> SalesData:
         """Dimension tables, with the header tables cut to the batch's headers
@@ -109,20 +117,21 @@ class _PricingBatch:
             web_orders=data.web_orders.join(order_ids, "order_id", "left_semi"))
 
     def keep_pending(self, waiting: DataFrame, raw: DataFrame, batch_id: int) -> None:
-        newest = raw.agg(F.max("loaded_at")).first()[0]
-        kept = waiting.select(*RAW_COLUMNS)
-        if newest is not None:
+        def build() -> DataFrame:
+            newest = raw.agg(F.max("loaded_at")).first()[0]
+            kept = waiting.select(*RAW_COLUMNS)
+            if newest is None:
+                return kept
             horizon = F.lit(newest) - F.expr(f"INTERVAL {self.pending_days} DAYS")
-            kept = kept.filter(F.col("loaded_at") >= horizon)
-        kept.write.mode("overwrite").parquet(self.paths.batch_dir("pending", batch_id))
+            return kept.filter(F.col("loaded_at") >= horizon)
+
+        self.once(self.paths.batch_dir("pending", batch_id), build, RAW_SCHEMA)
 
     def price(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Priced detail rows of the batch; pending rows are written for the next one."""
         raw = self.stage_rows(rows, batch_id)
-        priced = price_rows(self.dims_for(raw), raw, self.tiers, detail=True)
-        staged = self.paths.batch_dir("priced", batch_id)
-        priced.write.mode("overwrite").parquet(staged)
-        priced = self.spark.read.parquet(staged)
+        priced = self.once(self.paths.batch_dir("priced", batch_id),
+                           lambda: price_rows(self.dims_for(raw), raw, self.tiers, detail=True))
         waiting = ~F.col("header_found") | ((F.col("channel") == ONLINE)
                                             & ~F.col("shopper_found"))
         self.keep_pending(priced.filter(waiting), raw, batch_id)
@@ -252,20 +261,17 @@ def stream_revenue_by_day(spark: SparkSession, dims_dir: str, retail_dir: str,
             .select("channel", "doc_id", "sale_date", F.lit(True).alias("_found"))
         deadline = F.date_add("sale_date", allowed_days + 1).cast("timestamp")
         late = F.col("sale_date").isNotNull() & (F.col("loaded_at") >= deadline)
-        staged = paths.batch_dir("dated", batch_id)
-        (raw.join(headers, ["channel", "doc_id"], "left")
-         .withColumn("_late", F.coalesce(late, F.lit(False)))
-         .write.mode("overwrite").parquet(staged))
-        rows = spark.read.parquet(staged)
+        rows = job.once(paths.batch_dir("dated", batch_id),
+                        lambda: raw.join(headers, ["channel", "doc_id"], "left")
+                        .withColumn("_late", F.coalesce(late, F.lit(False))))
         # Rows whose header has not landed yet wait for a later batch.
         job.keep_pending(rows.filter(F.col("_found").isNull()), raw, batch_id)
         rows = rows.filter(F.col("_found").isNotNull() & F.col("sale_date").isNotNull())
-        rows.filter("_late").select(*RAW_COLUMNS).write.mode("overwrite") \
-            .parquet(paths.batch_dir("late", batch_id))
+        job.once(paths.batch_dir("late", batch_id),
+                 lambda: rows.filter("_late").select(*RAW_COLUMNS), RAW_SCHEMA)
         on_time = rows.filter(~F.col("_late")).select(*RAW_COLUMNS)
-        priced_dir = paths.batch_dir("priced", batch_id)
-        price_rows(data, on_time, tiers).write.mode("overwrite").parquet(priced_dir)
-        priced = spark.read.parquet(priced_dir)
+        priced = job.once(paths.batch_dir("priced", batch_id),
+                          lambda: price_rows(data, on_time, tiers))
         delta_dir = paths.batch_dir("deltas", batch_id)
         if not _committed(spark, delta_dir):
             wins, replaced = _changed(table, priced, batch_id)
