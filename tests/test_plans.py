@@ -3,6 +3,9 @@ UDFs, filters and column pruning reach the parquet scans."""
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from tillspark import jobs
@@ -13,7 +16,10 @@ from tillspark.sources.tables import SalesData
 
 
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
 
 
 LINE_LEVEL = ["price_sale_lines", "units_by_category", "units_by_province", "revenue_by_store",
@@ -47,7 +53,7 @@ def test_unit_reports_skip_price_lookup(spark, sf0001):
 def test_scan_prunes_columns_and_pushes_filters(spark, sf0001):
     df = jobs.price_sale_lines(spark, sf0001)
     plan = price_sale_lines(SalesData(spark, sf0001))
-    text = plan._jdf.queryExecution().executedPlan().toString()
+    text = plan_text(plan)
     assert "GreaterThan(quantity,0)" in text
     assert "first_name" not in text
     assert df.count() > 0

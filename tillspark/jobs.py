@@ -225,6 +225,14 @@ def promo_lift_by_price_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.promo_lift_by_price_band(_sales(spark, data_dir))
 
 
+def sale_lines_with_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.sale_lines_with_header(_sales(spark, data_dir))
+
+
+def sale_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.sale_location(_sales(spark, data_dir))
+
+
 def discount_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.discount_by_rule(_sales(spark, data_dir))
 

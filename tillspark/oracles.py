@@ -60,6 +60,8 @@ ORACLE_SQL: dict[str, str] = {
     "store_card_share": R.STORE_CARD_SHARE_SQL,
     "promo_lift_by_price_band": R.PROMO_LIFT_BY_PRICE_BAND_SQL,
     "discount_by_rule": R.DISCOUNT_BY_RULE_SQL,
+    "sale_lines_with_header": R.SALE_LINES_WITH_HEADER_SQL,
+    "sale_location": R.SALE_LOCATION_SQL,
     "customer_spend": C.CUSTOMER_SPEND_SQL,
     "rfm_scores": C.RFM_SCORES_SQL,
     "cohort_retention": C.COHORT_RETENTION_SQL,

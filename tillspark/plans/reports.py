@@ -450,6 +450,26 @@ def discount_by_rule(s: Sales) -> DataFrame:
             .orderBy("channel", "rule"))
 
 
+def sale_lines_with_header(s: Sales) -> DataFrame:
+    """Current lines of both channels with their header's attributes (no price).
+
+    The header is found by (channel, doc_id); lines without header keep NULL
+    header columns and header_found false.
+    """
+    return s.current.select("channel", "doc_id", "product_id", "quantity", "loaded_at",
+                            "header_found", "sale_date", "promo", "customer_id", "store_id")
+
+
+def sale_location(s: Sales) -> DataFrame:
+    """Where each current line was sold: the store's province for store sales,
+    the shopper's province for web sales; NULL when a link is missing."""
+    return s.current_located.select(
+        "channel", "doc_id", "product_id", "quantity",
+        F.col("loc_province_id").alias("province_id"),
+        F.col("loc_province_name").alias("province_name"),
+        F.col("loc_region_name").alias("region_name"))
+
+
 # --- DuckDB statements of what the reports compute (test oracles) ------------
 # Views are named as the raw tables; PRICED_LINES_CTE defines ``priced``.
 
@@ -736,3 +756,13 @@ SELECT channel,
        CAST(sum(quantity * base_price) - sum(quantity * unit_price) AS DECIMAL(38,2))
          AS given_away
 FROM priced WHERE base_price IS NOT NULL GROUP BY ALL"""
+
+SALE_LINES_WITH_HEADER_SQL = f"""{_CTE}
+SELECT channel, doc_id, product_id, quantity, loaded_at, header_found, sale_date, promo,
+       customer_id, store_id
+FROM priced"""
+
+SALE_LOCATION_SQL = f"""{_CTE}{_LOCATED}
+SELECT channel, doc_id, product_id, quantity, loc_province_id AS province_id,
+       loc_province_name AS province_name, loc_region_name AS region_name
+FROM located"""
