@@ -32,7 +32,7 @@ from ..functions.pricing import DEFAULT_TIERS, DiscountTiers, line_revenue
 from ..operators.lines import LINE_KEY, ONLINE, RETAIL, sale_headers
 from ..plans.pricing import PRICED_COLUMNS
 from ..plans.store import PricedLineTable, price_rows
-from ..session import path_exists, shared_dir
+from ..session import list_names, path_exists, shared_dir
 from ..sources.tables import SalesData
 from .feeds import line_feed
 
@@ -62,6 +62,34 @@ def _committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
+def _last_committed_batch(spark: SparkSession, folder: str, before: int | None = None):
+    """Highest batch id with a committed ``folder/batch=<id>`` (below ``before``)."""
+    ids = sorted((int(n.split("=", 1)[1]) for n in list_names(spark, folder)
+                  if n.startswith("batch=") and n.split("=", 1)[1].isdigit()), reverse=True)
+    for batch_id in ids:
+        if (before is None or batch_id < before) and \
+                _committed(spark, f"{folder}/batch={batch_id}"):
+            return batch_id
+    return None
+
+
+def _add_to_report(spark: SparkSession, paths: "StreamPaths", batch_id: int,
+                   delta: DataFrame, keys: list[str], measures: list[str]) -> None:
+    """report(batch) = report(previous batch) + this batch's change.
+
+    Constant work per batch; a replay recomputes the same sum because the
+    previous report and this batch's change are both stored.
+    """
+    folder = f"{paths.work}/report"
+    previous = _last_committed_batch(spark, folder, before=batch_id)
+    parts = delta.select(*keys, *measures)
+    if previous is not None:
+        parts = parts.unionByName(
+            spark.read.parquet(f"{folder}/batch={previous}").select(*keys, *measures))
+    summed = parts.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
+    summed.write.mode("overwrite").parquet(paths.batch_dir("report", batch_id))
+
+
 class _PricingBatch:
     """Price one micro-batch (plus pending rows) and merge it into the table.
 
@@ -218,10 +246,8 @@ def stream_units_by_category(spark: SparkSession, dims_dir: str, retail_dir: str
                           F.sum("discounted_units").alias("discounted_units")))
             delta.write.mode("overwrite").parquet(delta_dir)
         job.merge(priced, batch_id)
-        report = (spark.read.parquet(f"{work}/deltas").groupBy("merchandise")
-                  .agg(F.sum("units").cast("bigint").alias("units"),
-                       F.sum("discounted_units").cast("bigint").alias("discounted_units")))
-        report.write.mode("overwrite").parquet(paths.batch_dir("report", batch_id))
+        _add_to_report(spark, paths, batch_id, spark.read.parquet(delta_dir),
+                       ["merchandise"], ["units", "discounted_units"])
 
     query = (line_feed(spark, retail_dir, online_dir, max_files_per_trigger)
              .writeStream.foreachBatch(handle)
@@ -231,10 +257,16 @@ def stream_units_by_category(spark: SparkSession, dims_dir: str, retail_dir: str
 
 
 def latest_report(spark: SparkSession, work: str) -> DataFrame:
-    """The report written by the most recent batch."""
-    reports = spark.read.parquet(f"{work}/report")
-    last = reports.agg(F.max("batch").alias("batch"))
-    return reports.join(last, "batch").drop("batch")
+    """The report written by the most recent batch, in its published columns."""
+    folder = f"{work}/report"
+    last = _last_committed_batch(spark, folder)
+    report = spark.read.parquet(f"{folder}/batch={last}")
+    if "priced" in report.columns:
+        # Daily revenue: NULL for a day none of whose lines has a unit price.
+        return report.select("sale_date", F.when(F.col("priced") > 0, F.col("revenue"))
+                             .cast("decimal(38,2)").alias("revenue"))
+    return report.select("merchandise", F.col("units").cast("bigint").alias("units"),
+                         F.col("discounted_units").cast("bigint").alias("discounted_units"))
 
 
 def stream_revenue_by_day(spark: SparkSession, dims_dir: str, retail_dir: str,
@@ -289,11 +321,8 @@ def stream_revenue_by_day(spark: SparkSession, dims_dir: str, retail_dir: str,
                                                F.sum("priced").alias("priced")))
             delta.write.mode("overwrite").parquet(delta_dir)
         table.merge(priced, paths.batch_dir("staging", batch_id), version=batch_id + 1)
-        report = (spark.read.parquet(f"{work}/deltas").groupBy("sale_date")
-                  .agg(F.sum("revenue").alias("_rev"), F.sum("priced").alias("_n"))
-                  .select("sale_date", F.when(F.col("_n") > 0, F.col("_rev"))
-                          .cast("decimal(38,2)").alias("revenue")))
-        report.write.mode("overwrite").parquet(paths.batch_dir("report", batch_id))
+        _add_to_report(spark, paths, batch_id, spark.read.parquet(delta_dir),
+                       ["sale_date"], ["revenue", "priced"])
 
     query = (line_feed(spark, retail_dir, online_dir, max_files_per_trigger)
              .writeStream.foreachBatch(handle)
