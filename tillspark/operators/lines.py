@@ -89,8 +89,17 @@ def headers_with_shopper(receipts: DataFrame, web_orders: DataFrame,
         F.col("province_id").alias("customer_province_id"),
         "first_name", "last_name", "mail", "phone")
     headers = sale_headers(receipts, web_orders)
-    joined = headers.join(shop, headers["customer_id"] == shop["_cid"], "left")
-    return joined.select(*headers.columns,
-                         F.col("_cid").isNotNull().alias("shopper_found"),
-                         "has_card", "customer_province_id",
-                         "first_name", "last_name", "mail", "phone")
+    # Anonymous headers (nearly half of all receipts) cannot match a shopper:
+    # they bypass the join instead of hashing into one NULL-key partition.
+    named = headers.filter(F.col("customer_id").isNotNull())
+    anonymous = headers.filter(F.col("customer_id").isNull())
+    joined = named.join(shop, named["customer_id"] == shop["_cid"], "left")
+    shopper_columns = [("has_card", "boolean"), ("customer_province_id", "bigint"),
+                       ("first_name", "string"), ("last_name", "string"),
+                       ("mail", "string"), ("phone", "string")]
+    matched = joined.select(*headers.columns,
+                            F.col("_cid").isNotNull().alias("shopper_found"),
+                            *[c for c, _ in shopper_columns])
+    unmatched = anonymous.select(*headers.columns, F.lit(False).alias("shopper_found"),
+                                 *[F.lit(None).cast(t).alias(c) for c, t in shopper_columns])
+    return matched.unionByName(unmatched)
