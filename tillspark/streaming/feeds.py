@@ -9,16 +9,19 @@ from ..sources.schemas import SCHEMAS
 
 
 def line_feed(spark: SparkSession, retail_dir: str, online_dir: str,
-              max_files_per_trigger: int | None = None) -> DataFrame:
+              max_files_per_trigger: int | None = None,
+              watermark: str | None = None) -> DataFrame:
     """Both line feeds as one stream: channel, doc_id, product_id, quantity, loaded_at.
 
     Files are taken oldest first; ``max_files_per_trigger`` bounds the size
-    of a micro-batch.
+    of a micro-batch.  A ``watermark`` on ``loaded_at`` is set on each feed
+    before the union, so the combined watermark follows the slower feed.
     """
     def read(path: str, name: str) -> DataFrame:
         reader = spark.readStream.schema(SCHEMAS[name])
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(path)
+        df = reader.parquet(path)
+        return df.withWatermark("loaded_at", watermark) if watermark else df
 
     return tag_lines(read(retail_dir, "store_lines"), read(online_dir, "web_lines"))

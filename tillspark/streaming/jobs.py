@@ -341,8 +341,7 @@ def stream_dedup_lines(spark: SparkSession, retail_dir: str, online_dir: str, wo
     deduplication state to rows newer than ``watermark`` behind the feed.
     """
     paths = StreamPaths(work)
-    distinct = (line_feed(spark, retail_dir, online_dir, max_files_per_trigger)
-                .withWatermark("loaded_at", watermark)
+    distinct = (line_feed(spark, retail_dir, online_dir, max_files_per_trigger, watermark)
                 .dropDuplicates(RAW_COLUMNS))
     query = (distinct.writeStream.format("parquet").outputMode("append")
              .option("path", f"{work}/distinct_lines")
