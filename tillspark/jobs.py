@@ -82,8 +82,7 @@ def _served(spark: SparkSession, name: str, report: DataFrame) -> DataFrame:
     path = new_work_dir(spark, f"report-{name}")
     if name == "loyalty_cards":
         report = report.coalesce(1)
-    write_report_json(report, path)
-    return spark.read.schema(report.schema).json(path)
+    return write_report_json(report, path)
 
 
 def units_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

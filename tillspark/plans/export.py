@@ -27,10 +27,11 @@ DASHBOARD_REPORTS = {
 }
 
 
-def write_report_json(df: DataFrame, path: str) -> int:
-    """Write report rows as JSON records (overwrite) and return how many were written."""
+def write_report_json(df: DataFrame, path: str) -> DataFrame:
+    """Write report rows as JSON records (overwrite, NULL fields kept) and
+    return the written records read back with the report's schema."""
     df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
-    return df.sparkSession.read.schema(df.schema).json(path).count()
+    return df.sparkSession.read.schema(df.schema).json(path)
 
 
 def serve_reports_json(s: Sales, target: str) -> DataFrame:
@@ -46,7 +47,7 @@ def serve_reports_json(s: Sales, target: str) -> DataFrame:
         df = build(s)
         if name == "loyalty_cards":
             df = df.coalesce(1)
-        written.append((name, write_report_json(df, f"{target.rstrip('/')}/{name}")))
+        written.append((name, write_report_json(df, f"{target.rstrip('/')}/{name}").count()))
     return s.spark.createDataFrame(written, "report string, rows bigint")
 
 
