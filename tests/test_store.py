@@ -21,8 +21,9 @@ def test_typed_tables_written_twice_are_not_doubled(spark, sf0001, scratch):
     first = {r.table_name: r.rows for r in S.load_typed_tables(spark, sf0001, scratch).collect()}
     second = {r.table_name: r.rows for r in S.load_typed_tables(spark, sf0001, scratch).collect()}
     assert first == second
-    assert spark.read.parquet(f"{scratch}/receipts").count() == first["receipts"]
-    assert dict(spark.read.parquet(f"{scratch}/products").dtypes)["base_price"] == "decimal(10,2)"
+    assert spark.read.parquet(f"{scratch}/receipts.parquet").count() == first["receipts"]
+    products = spark.read.parquet(f"{scratch}/products.parquet")
+    assert dict(products.dtypes)["base_price"] == "decimal(10,2)"
 
 
 def test_reprice_equals_full_pricing_and_is_idempotent(spark, scratch):
@@ -95,11 +96,19 @@ def test_typed_tables_round_trip(spark, sf0001, scratch):
     S.load_typed_tables(spark, sf0001, scratch)
     for name, schema in SCHEMAS.items():
         source = read_table(spark, f"{sf0001}/{name}.parquet", name)
-        typed = spark.read.parquet(f"{scratch}/{name}")
+        typed = spark.read.parquet(f"{scratch}/{name}.parquet")
         assert typed.schema.simpleString() == schema.simpleString()
         assert source.exceptAll(typed).count() == 0 and typed.exceptAll(source).count() == 0
 
 
+def test_typed_store_is_a_data_folder(spark, sf0001, scratch):
+    from tillspark.plans.pricing import price_sale_lines
+    from tillspark.sources.tables import SalesData
+    S.load_typed_tables(spark, sf0001, scratch)
+    assert rows(price_sale_lines(SalesData(spark, scratch))) == \
+        rows(price_sale_lines(SalesData(spark, sf0001)))
+
+
 def test_report_json_round_trip_keeps_order(spark, sf0001, scratch):
     import glob
     import json

@@ -170,7 +170,13 @@ class _PricingBatch:
                          self.paths.batch_dir("staging", batch_id), version=batch_id + 1)
 
 
-def _run(query: StreamingQuery) -> StreamingQuery:
+def _start(writer, available_now: bool) -> StreamingQuery:
+    """Start a stream.  ``available_now`` processes what has landed, in
+    batches of the configured size, and returns when done; otherwise the
+    query keeps running (default micro-batch trigger) and is returned."""
+    if not available_now:
+        return writer.start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception():
         raise query.exception()
@@ -192,9 +198,7 @@ def stream_price_lines(spark: SparkSession, dims_dir: str, retail_dir: str,
     writer = (line_feed(spark, retail_dir, online_dir, max_files_per_trigger)
               .writeStream.foreachBatch(handle)
               .option("checkpointLocation", paths.checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
-    return _run(query) if available_now else query
+    return _start(writer, available_now)
 
 
 def priced_table(spark: SparkSession, work: str) -> DataFrame:
@@ -227,7 +231,8 @@ def _changed(table: PricedLineTable, priced: DataFrame, batch_id: int):
 
 def stream_units_by_category(spark: SparkSession, dims_dir: str, retail_dir: str,
                              online_dir: str, work: str, max_files_per_trigger: int = 2,
-                             tiers: DiscountTiers = DEFAULT_TIERS) -> StreamingQuery:
+                             tiers: DiscountTiers = DEFAULT_TIERS,
+                             available_now: bool = True) -> StreamingQuery:
     """Keep units and discounted units per category current as lines stream in."""
     paths = StreamPaths(work)
     shared_dir(spark)
@@ -249,11 +254,10 @@ def stream_units_by_category(spark: SparkSession, dims_dir: str, retail_dir: str
         _add_to_report(spark, paths, batch_id, spark.read.parquet(delta_dir),
                        ["merchandise"], ["units", "discounted_units"])
 
-    query = (line_feed(spark, retail_dir, online_dir, max_files_per_trigger)
-             .writeStream.foreachBatch(handle)
-             .option("checkpointLocation", paths.checkpoint)
-             .trigger(availableNow=True).start())
-    return _run(query)
+    writer = (line_feed(spark, retail_dir, online_dir, max_files_per_trigger)
+              .writeStream.foreachBatch(handle)
+              .option("checkpointLocation", paths.checkpoint))
+    return _start(writer, available_now)
 
 
 def latest_report(spark: SparkSession, work: str) -> DataFrame:
@@ -272,7 +276,8 @@ def latest_report(spark: SparkSession, work: str) -> DataFrame:
 def stream_revenue_by_day(spark: SparkSession, dims_dir: str, retail_dir: str,
                           online_dir: str, work: str, allowed_days: int = 31,
                           max_files_per_trigger: int = 2,
-                          tiers: DiscountTiers = DEFAULT_TIERS) -> StreamingQuery:
+                          tiers: DiscountTiers = DEFAULT_TIERS,
+                          available_now: bool = True) -> StreamingQuery:
     """Daily revenue from the line feeds with a lateness allowance of ``allowed_days``.
 
     A row is too late when ``loaded_at >= sale_date + (allowed_days + 1)``
@@ -324,16 +329,15 @@ def stream_revenue_by_day(spark: SparkSession, dims_dir: str, retail_dir: str,
         _add_to_report(spark, paths, batch_id, spark.read.parquet(delta_dir),
                        ["sale_date"], ["revenue", "priced"])
 
-    query = (line_feed(spark, retail_dir, online_dir, max_files_per_trigger)
-             .writeStream.foreachBatch(handle)
-             .option("checkpointLocation", paths.checkpoint)
-             .trigger(availableNow=True).start())
-    return _run(query)
+    writer = (line_feed(spark, retail_dir, online_dir, max_files_per_trigger)
+              .writeStream.foreachBatch(handle)
+              .option("checkpointLocation", paths.checkpoint))
+    return _start(writer, available_now)
 
 
 def stream_dedup_lines(spark: SparkSession, retail_dir: str, online_dir: str, work: str,
-                       watermark: str = "7 days",
-                       max_files_per_trigger: int = 2) -> StreamingQuery:
+                       watermark: str = "7 days", max_files_per_trigger: int = 2,
+                       available_now: bool = True) -> StreamingQuery:
     """Each distinct raw line row exactly once, into a parquet file sink.
 
     Re-sent copies carry the same ``loaded_at`` as the original and arrive
@@ -343,11 +347,10 @@ def stream_dedup_lines(spark: SparkSession, retail_dir: str, online_dir: str, wo
     paths = StreamPaths(work)
     distinct = (line_feed(spark, retail_dir, online_dir, max_files_per_trigger, watermark)
                 .dropDuplicates(RAW_COLUMNS))
-    query = (distinct.writeStream.format("parquet").outputMode("append")
-             .option("path", f"{work}/distinct_lines")
-             .option("checkpointLocation", paths.checkpoint)
-             .trigger(availableNow=True).start())
-    return _run(query)
+    writer = (distinct.writeStream.format("parquet").outputMode("append")
+              .option("path", f"{work}/distinct_lines")
+              .option("checkpointLocation", paths.checkpoint))
+    return _start(writer, available_now)
 
 
 __all__ = ["stream_price_lines", "stream_units_by_category", "stream_revenue_by_day",
