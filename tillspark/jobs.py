@@ -51,27 +51,34 @@ def price_sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One wide row per current line: product, category, header, store, customer
+    and both province roles (the control table)."""
     return _wide(_sales(spark, data_dir))
 
 
 def load_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read every raw table with its declared schema and write it to a fresh typed store."""
     return S.load_typed_tables(spark, data_dir, new_work_dir(spark, "typed-store"))
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipts numbered from 5001 in load order (loaded_at, then receipt_id)."""
     return S.surrogate_keys(_data(spark, data_dir), seed=5001)
 
 
 def reprice_changed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the priced-line table from rows loaded up to the cut-off, then merge later rows."""
     return S.reprice_changed_lines(_data(spark, data_dir), new_work_dir(spark, "reprice"),
                                    REPRICE_CUTOFF)
 
 
 def ingest_sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate raw lines; merge accepted rows into the priced table, quarantine the rest."""
     return S.ingest_sale_lines(_data(spark, data_dir), new_work_dir(spark, "ingest"))
 
 
 def serve_reports_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the nine dashboard reports as JSON record folders; one row per report."""
     return _serve(_sales(spark, data_dir), new_work_dir(spark, "reports-json"))
 
 
@@ -86,46 +93,55 @@ def _served(spark: SparkSession, name: str, report: DataFrame) -> DataFrame:
 
 
 def units_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and discounted units per merchandise category, both channels."""
     report = R.units_by_category(_sales(spark, data_dir))
     return _served(spark, "units_by_category", report)
 
 
 def units_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and discounted units per product id (same-named products stay apart)."""
     report = R.units_by_product(_sales(spark, data_dir))
     return _served(spark, "units_by_product", report)
 
 
 def units_by_region_retail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store-sale units per region of the store's province (known products only)."""
     report = R.units_by_region_retail(_sales(spark, data_dir))
     return _served(spark, "units_by_region_retail", report)
 
 
 def units_by_province_retail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store-sale units per province id of the store (known products only)."""
     report = R.units_by_province_retail(_sales(spark, data_dir))
     return _served(spark, "units_by_province_retail", report)
 
 
 def units_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units per province over both channels; unlocated lines in one NULL group."""
     report = R.units_by_province(_sales(spark, data_dir))
     return _served(spark, "units_by_province", report)
 
 
 def category_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units per merchandise category for the category chart."""
     report = R.category_units(_sales(spark, data_dir))
     return _served(spark, "category_units", report)
 
 
 def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per English month name, years merged; undated lines in a NULL group."""
     report = R.revenue_by_month(_sales(spark, data_dir))
     return _served(spark, "revenue_by_month", report)
 
 
 def revenue_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store-sale revenue per store with its address, province and region."""
     report = R.revenue_by_store(_sales(spark, data_dir))
     return _served(spark, "revenue_by_store", report)
 
 
 def loyalty_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct registered customers holding a card; one row, 0 when none."""
     report = R.loyalty_cards(_sales(spark, data_dir))
     return _served(spark, "loyalty_cards", report)
 
@@ -133,174 +149,216 @@ def loyalty_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- further reports --------------------------------------------------------------
 
 def revenue_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per sale date, both channels; undated lines in a NULL row."""
     return R.revenue_by_day(_sales(spark, data_dir))
 
 
 def revenue_by_year_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per calendar year and month number (years kept apart)."""
     return R.revenue_by_year_month(_sales(spark, data_dir))
 
 
 def revenue_by_month_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month revenue in calendar order, NULL revenue shown as 0.00."""
     return R.revenue_by_month_calendar(_sales(spark, data_dir))
 
 
 def revenue_by_store_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store revenue with a 'province - address' label and a whole-euro text."""
     return R.revenue_by_store_labelled(_sales(spark, data_dir))
 
 
 def running_revenue_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue with the year-to-date running total (window per year)."""
     return R.running_revenue_by_day(_sales(spark, data_dir))
 
 
 def top_selling_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merchandise category (or tied categories) with the most units."""
     return R.top_selling_category(_sales(spark, data_dir))
 
 
 def most_profitable_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month name(s) with the highest revenue."""
     return R.most_profitable_month(_sales(spark, data_dir))
 
 
 def most_profitable_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store(s) with the highest store-sale revenue."""
     return R.most_profitable_store(_sales(spark, data_dir))
 
 
 def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's percent of all units, one decimal, exact halves up."""
     return R.category_share(_sales(spark, data_dir))
 
 
 def revenue_by_channel_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and revenue per channel and region of sale (NULL region = unlocated)."""
     return R.revenue_by_channel_region(_sales(spark, data_dir))
 
 
 def discount_cost_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross (list price), net (discounted) and given-away revenue per category."""
     return R.discount_cost_by_category(_sales(spark, data_dir))
 
 
 def loyalty_revenue_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and revenue by loyalty status, each channel by its own loyalty rule."""
     return R.loyalty_revenue_split(_sales(spark, data_dir))
 
 
 def discount_tier_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and units per channel and discount tier (NULL = no discount)."""
     return R.discount_tier_mix(_sales(spark, data_dir))
 
 
 def promo_mix_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, units and average quantity with and without promo code."""
     return R.promo_mix_by_category(_sales(spark, data_dir))
 
 
 def units_rollup_geo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store-sale units rolled up store -> province -> region -> grand total."""
     return R.units_rollup_geo(_sales(spark, data_dir))
 
 
 def units_cube_channel_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units by channel and category with every subtotal and a grand total."""
     return R.units_cube_channel_category(_sales(spark, data_dir))
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best-selling products of each category by units; ties at the border kept."""
     return R.top_products_per_category(_sales(spark, data_dir))
 
 
 def category_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month revenue change per category, percent to one decimal."""
     return R.category_month_growth(_sales(spark, data_dir))
 
 
 def web_only_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Provinces buying online with no store: web units and distinct customers."""
     return R.web_only_provinces(_sales(spark, data_dir))
 
 
 def store_revenue_7day_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store and day: revenue and the trailing seven-calendar-day average."""
     return R.store_revenue_7day_average(_sales(spark, data_dir))
 
 
 def price_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units of a product in the two weeks before and after each list price change."""
     return R.price_change_effect(_sales(spark, data_dir))
 
 
 def store_card_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store: revenue, revenue from receipts naming a card holder, and its share."""
     return R.store_card_share(_sales(spark, data_dir))
 
 
 def promo_lift_by_price_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, units and units per line with and without promo code per list-price band."""
     return R.promo_lift_by_price_band(_sales(spark, data_dir))
 
 
 def sale_lines_with_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current lines of both channels with their header's attributes (no price)."""
     return R.sale_lines_with_header(_sales(spark, data_dir))
 
 
 def sale_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each current line was sold: the store's province for store sales,"""
     return R.sale_location(_sales(spark, data_dir))
 
 
 def discount_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and revenue given away per discount rule and channel."""
     return R.discount_by_rule(_sales(spark, data_dir))
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct raw rows per channel and days between sale date and feed arrival."""
     return R.late_arrival_profile(_sales(spark, data_dir))
 
 
 # --- customers and baskets -------------------------------------------------------
 
 def customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: purchases, units, spend and first and last purchase date."""
     return C.customer_spend(_sales(spark, data_dir))
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and monetary scores 1-5 per customer."""
     return C.rfm_scores(_sales(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers of each first-purchase month buying again k months later."""
     return C.cohort_retention(_sales(spark, data_dir))
 
 
 def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel: buying customers, those with two or more purchases, and the rate."""
     return C.repeat_purchase_rate(_sales(spark, data_dir))
 
 
 def distinct_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct buying customers per month, both channels together."""
     return C.distinct_customers_by_month(_sales(spark, data_dir))
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog++ estimate of distinct buying customers per month."""
     return C.approx_distinct_customers_by_month(_sales(spark, data_dir))
 
 
 def basket_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel: baskets, lines, units, average lines and units, largest basket."""
     return B.basket_stats(_sales(spark, data_dir))
 
 
 def product_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products in the same basket held by at least 10 baskets."""
     return B.product_pair_counts(_sales(spark, data_dir), min_baskets=10)
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of 1..3 products contained together in >= min_support of all baskets."""
     return B.frequent_itemsets(_sales(spark, data_dir), min_support=0.005)
 
 
 def approx_basket_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate basket-value quantiles per channel (Greenwald-Khanna sketches)."""
     return B.approx_basket_value_quantiles(_sales(spark, data_dir))
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best-selling products by units, at most 20 rows, one pass over lines."""
     return B.approx_top_products(_sales(spark, data_dir))
 
 
 def sample_lines_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reproducible Bernoulli sample of priced lines, drawn per channel."""
     return B.sample_lines_by_channel(_sales(spark, data_dir), fraction=0.01, seed=42)
 
 
 # --- data quality ---------------------------------------------------------------
 
 def check_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violation count per domain rule; optionally writes offenders per source."""
     return Q.check_domain(_data(spark, data_dir), quarantine=new_work_dir(spark, "domain"))
 
 
 def check_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text values longer than the declared maximum (in characters)."""
     return Q.check_length(_data(spark, data_dir))
 
 
 def check_loyalty_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipts naming a customer without a loyalty card, written to a quarantine table."""
     offenders = Q.check_loyalty_receipts(_data(spark, data_dir))
     path = new_work_dir(spark, "card-quarantine")
     offenders.write.mode("overwrite").parquet(path)
@@ -308,26 +366,32 @@ def check_loyalty_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null count of every mandatory column, one aggregate pass per table."""
     return Q.check_not_null(_data(spark, data_dir))
 
 
 def check_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per foreign key, each missing parent id and the number of child rows citing it."""
     return Q.check_orphans(_data(spark, data_dir))
 
 
 def check_pk_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line keys (channel, doc_id, product_id) held by two or more feed rows."""
     return Q.check_pk_lines(_data(spark, data_dir))
 
 
 def check_unique_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(category_name, gender) pairs used by more than one category."""
     return Q.check_unique_pair(_data(spark, data_dir))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per rule with its number of violations."""
     return Q.quality_report(_data(spark, data_dir))
 
 
 def accept_receipt_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accept or reject a receipt batch as a whole by the loyalty-card rule."""
     target = new_work_dir(spark, "receipts-accepted") + "/receipts"
     return Q.accept_receipt_batch(_data(spark, data_dir), target=target)
 
@@ -345,12 +409,15 @@ def card_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """k-means segments of registered customers on recency, frequency and spend."""
     return M.customer_segments(_sales(spark, data_dir))
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top products per registered customer from implicit-feedback ALS."""
     return M.product_recommendations(_data(spark, data_dir))
 
 
 def weekly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units per merchandise category for the weeks after the data ends."""
     return M.weekly_demand_forecast(_sales(spark, data_dir))
