@@ -11,7 +11,6 @@ from tillspark.operators.lines import tag_lines
 from tillspark.plans import reports as R
 from tillspark.plans.context import Sales
 from tillspark.plans.pricing import price_sale_lines
-from tillspark.sources.tables import SalesData
 from tillspark.streaming import jobs as S
 
 from .builders import dataset, frame, sample_tables, write_dataset
