@@ -354,4 +354,4 @@ def stream_dedup_lines(spark: SparkSession, retail_dir: str, online_dir: str, wo
 
 
 __all__ = ["stream_price_lines", "stream_units_by_category", "stream_revenue_by_day",
-           "stream_dedup_lines", "priced_table", "latest_report", "RETAIL", "ONLINE"]
+           "stream_dedup_lines", "priced_table", "latest_report", "RAW_SCHEMA"]
