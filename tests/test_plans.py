@@ -25,7 +25,9 @@ def plan_text(df) -> str:
 LINE_LEVEL = ["price_sale_lines", "units_by_category", "units_by_province", "revenue_by_store",
               "sales_wide", "customer_spend", "product_pair_counts", "price_change_effect",
               "category_share", "approx_top_products", "rfm_scores", "units_rollup_geo",
-              "store_revenue_7day_average", "weekly_demand_forecast"]
+              "store_revenue_7day_average", "weekly_demand_forecast", "frequent_itemsets",
+              "quality_report", "check_orphans", "cohort_retention", "web_only_provinces",
+              "top_products_per_category", "category_month_growth"]
 
 
 @pytest.mark.parametrize("name", LINE_LEVEL)
