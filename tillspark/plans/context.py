@@ -102,7 +102,3 @@ class Sales:
     def retail_located(self) -> DataFrame:
         """Store lines whose receipt, store and store province all exist."""
         return self._locate(self.store_priced).filter(F.col("loc_province_id").isNotNull())
-
-    @cached_property
-    def product_ids(self) -> DataFrame:
-        return self.data.products.select("product_id")

@@ -26,8 +26,6 @@ from ..session import reliable_checkpoint
 from .context import Sales
 from .pricing import PRICED_LINES_CTE
 
-TRADING_END = "2025-09-30"
-
 
 def _units() -> F.Column:
     return F.sum("quantity").cast("bigint").alias("units")
