@@ -120,8 +120,8 @@ def write_store(docs: DataFrame, path: str, tokenizer: str | None = None, end_id
     spark = docs.sparkSession
     definition = tokenizing.tokenizer_json(tokenizer)
     docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    sample = (docs.where("length(text) > 0").orderBy(F.xxhash64("id"), "id").limit(DICTIONARY_DOCUMENTS)
-              .select(F.substring("text", 1, DICTIONARY_CHARS)))
+    sample = (docs.where("length(text) > 0").select(F.substring("text", 1, DICTIONARY_CHARS).alias("text"), "id")
+              .orderBy(F.xxhash64("id"), "id").limit(DICTIONARY_DOCUMENTS).select("text"))
     dictionary = train_dictionary([row[0] for row in sample.collect()], definition, end_id)
     digest = hashlib.sha256(dictionary).hexdigest()
     spark.createDataFrame([(digest, bytearray(dictionary))], "sha256 string, dictionary binary") \
