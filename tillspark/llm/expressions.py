@@ -41,3 +41,48 @@ def covered(spans: Column) -> Column:
             F.greatest(done["end"], s["end"]).alias("end"),
             (done["total"] + F.greatest(F.lit(0), s["end"] - F.greatest(done["end"], s["start"]))).alias("total")),
         lambda done: done["total"])
+
+
+def matches(text: Column, pattern: str, kind: str) -> Column:
+    """Non-overlapping matches from left to right as (kind, start, end, value), counted in code points."""
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    gaps = F.split(text, pattern, -1)
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>").alias("spans"))
+
+    def add(done: Column, value: Column, gap: Column) -> Column:
+        first = done["at"] + F.length(gap)
+        last = first + F.length(value)
+        span = F.struct(F.lit(kind).alias("kind"), first.alias("start"), last.alias("end"), value.alias("value"))
+        return F.struct(last.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+
+    def place(values: Column) -> Column:
+        pairs = F.arrays_zip(values.alias("value"), F.slice(gaps, 1, F.size(values)).alias("gap"))
+        return F.when(F.size(values) == 0, start["spans"]).otherwise(
+            F.aggregate(pairs, start, lambda done, p: add(done, p["value"], p["gap"]), lambda done: done["spans"]))
+
+    return let(found, place)
+
+
+def count_kind(spans: Column, kind: str) -> Column:
+    """How many of the spans are of one kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint")
+
+
+def joined(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, comma-joined in their order."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def replaced(text: Column, spans: Column) -> Column:
+    """``text`` with each span replaced by its kind in brackets; overlapping spans become one."""
+    ordered = F.sort_array(F.transform(spans, lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+
+    def add(done: Column, s: Column) -> Column:
+        label = F.when(s["start"] >= done["at"], F.concat(F.lit("["), s["kind"], F.lit("]"))).otherwise("")
+        before = F.substring(text, done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
+        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.concat(done["text"], before, label).alias("text"))
+
+    return F.aggregate(ordered, start, add, lambda done: F.concat(
+        done["text"], F.substring(text, done["at"] + 1, F.greatest(F.length(text) - done["at"], F.lit(0)))))

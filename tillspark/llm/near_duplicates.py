@@ -18,7 +18,8 @@ six rows in each of 30 bands, two texts at the threshold share no band with a
 probability below 1e-6.
 
 Null texts and texts without words have an empty set and are linked with
-nothing.  Repeated rows are classed together.  Other columns are ignored.
+nothing.  A row without an id belongs to no group and is kept.  Repeated rows
+are classed together.  Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -170,7 +171,7 @@ def near_duplicates(docs: DataFrame, percent: int = THRESHOLD_PERCENT,
     """Per document its shingle count, its group (the smallest id reachable) and whether it stays."""
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     sketches = staging.stored(docs.mapInArrow(_sketch, _SKETCH), "sketches")
-    classes = staging.stored(sketches.where("set_hash is not null").groupBy("set_hash")
+    classes = staging.stored(sketches.where("set_hash is not null and doc_id is not null").groupBy("set_hash")
                              .agg(F.min(F.struct("doc_id", "bands")).alias("r"))
                              .select("set_hash", F.col("r.doc_id").alias("rep"), F.col("r.bands").alias("bands")), "classes")
 
@@ -193,8 +194,9 @@ def near_duplicates(docs: DataFrame, percent: int = THRESHOLD_PERCENT,
     grouped = classes.join(groups, classes["rep"] == groups["node"], "left") \
         .select("set_hash", F.coalesce("component", "rep").alias("component_id"))
     return (sketches.join(grouped, "set_hash", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("doc_id") == F.col("component_id")))
+            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
+                    .alias("component_id"))
+            .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
