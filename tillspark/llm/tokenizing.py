@@ -14,8 +14,9 @@ import os
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Distinct words kept per Python worker before the memory starts afresh.
-REMEMBERED_WORDS = 1_000_000
+#: Distinct words after which a Python worker starts a new memory; words still
+#: in use move over from the one before.
+REMEMBERED_WORDS = 500_000
 WORDS_PER_CALL = 400
 
 
@@ -36,7 +37,9 @@ class Encoder:
         self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, number in vocabulary.items():
             self.n_bytes[number] = len(token)  # byte-level tokens have one character a byte
-        self.known: dict[str, bytes] = {}
+        self.space = {"": self._whole([" "])[0]}
+        self.before: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = dict(self.space)
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes()
@@ -45,25 +48,24 @@ class Encoder:
     def _learn(self, words: list[str]) -> None:
         """Encode words, each with the space before it, many to a call, and cut the ids apart."""
         groups = [words[i:i + WORDS_PER_CALL] for i in range(0, len(words), WORDS_PER_CALL)]
-        for group, ids in zip(groups, self._whole([" " + " ".join(g) for g in groups])):
-            ends = np.cumsum([len(w.encode("utf-8")) + 1 for w in group])
+        texts = [" " + " ".join(group) for group in groups]
+        for group, text, ids in zip(groups, texts, self._whole(texts)):
+            text = np.frombuffer(text.encode("utf-8"), np.uint8)
+            ends = np.append(np.flatnonzero(text == 32)[1:], len(text))
             token_ends = np.cumsum(self.n_bytes[np.frombuffer(ids, "<u4")])
             cuts = ((np.searchsorted(token_ends, ends) + 1) * 4).tolist()
-            start = 0
-            for word, end in zip(group, cuts):
-                self.known[word] = ids[start:end]
-                start = end
+            self.known.update(zip(group, map(ids.__getitem__, map(slice, [0, *cuts], cuts))))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; a null or empty text has none."""
         plain = [bool(t) and "  " not in t for t in texts]
         parts = [t.split(" ") if p else None for t, p in zip(texts, plain)]
         if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        if not self.known:
-            self.known[""] = self._whole([" "])[0]
+            self.before, self.known = self.known, dict(self.space)
         new = set().union(*(p[1:] for p in parts if p)).difference(self.known)
-        self._learn(list(new))
+        again = new.intersection(self.before)
+        self.known.update(zip(again, map(self.before.__getitem__, again)))
+        self._learn(list(new.difference(again)))
         firsts = iter(self._whole([p[0] for p in parts if p]))
         others = iter(self._whole([t for t, p in zip(texts, plain) if t and not p]))
         get = self.known.__getitem__
