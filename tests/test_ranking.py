@@ -37,11 +37,10 @@ def test_surrogate_keys_follow_compound_order(spark):
     assert [r.id for r in got] == [r[0] for r in want]
 
 
-def test_small_path_matches_range_path(spark):
+def test_number_of_ranges_does_not_matter(spark):
     rows = [(i % 37, 1 + i % 4) for i in range(400)]
     df = spark.createDataFrame(rows, "v bigint, w bigint").groupBy("v").agg(
         F.sum("w").alias("w"))
-    small = {r.v: r.before for r in weight_before(df, [F.col("v")], "w",
-                                                  small_limit=1000).collect()}
-    ranged = {r.v: r.before for r in weight_before(df, [F.col("v")], "w", ranges=5).collect()}
-    assert small == ranged
+    one = {r.v: r.before for r in weight_before(df, [F.col("v")], "w", ranges=1).collect()}
+    many = {r.v: r.before for r in weight_before(df, [F.col("v")], "w", ranges=5).collect()}
+    assert one == many

@@ -253,6 +253,11 @@ def price_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.price_change_effect(_sales(spark, data_dir))
 
 
+def price_in_force_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List price of every product on every day of the trading window."""
+    return R.price_in_force_daily(_sales(spark, data_dir))
+
+
 def store_card_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store: revenue, revenue from receipts naming a card holder, and its share."""
     return R.store_card_share(_sales(spark, data_dir))
@@ -380,6 +385,11 @@ def check_pk_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.check_pk_lines(_data(spark, data_dir))
 
 
+def check_pk_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids shared by several rows of a table that one column should identify."""
+    return Q.check_pk_tables(_data(spark, data_dir))
+
+
 def check_unique_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """(category_name, gender) pairs used by more than one category."""
     return Q.check_unique_pair(_data(spark, data_dir))

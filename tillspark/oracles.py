@@ -57,6 +57,7 @@ ORACLE_SQL: dict[str, str] = {
     "store_revenue_7day_average": R.STORE_REVENUE_7DAY_AVERAGE_SQL,
     "price_change_effect": R.PRICE_CHANGE_EFFECT_SQL,
     "late_arrival_profile": R.LATE_ARRIVAL_PROFILE_SQL,
+    "price_in_force_daily": R.PRICE_IN_FORCE_DAILY_SQL,
     "store_card_share": R.STORE_CARD_SHARE_SQL,
     "promo_lift_by_price_band": R.PROMO_LIFT_BY_PRICE_BAND_SQL,
     "discount_by_rule": R.DISCOUNT_BY_RULE_SQL,
@@ -74,6 +75,7 @@ ORACLE_SQL: dict[str, str] = {
     "accept_receipt_batch": Q.ACCEPT_RECEIPT_BATCH_SQL,
     "check_not_null": Q.CHECK_NOT_NULL_SQL,
     "check_pk_lines": Q.CHECK_PK_LINES_SQL,
+    "check_pk_tables": Q.CHECK_PK_TABLES_SQL,
     "check_unique_pair": Q.CHECK_UNIQUE_PAIR_SQL,
     "check_orphans": Q.CHECK_ORPHANS_SQL,
     "check_length": Q.CHECK_LENGTH_SQL,

@@ -28,12 +28,12 @@ BASKET = ["channel", "doc_id"]
 
 def basket_items(s: Sales) -> DataFrame:
     """(channel, doc_id, product_id): one row per current line."""
-    return s.current.select(*BASKET, "product_id")
+    return s.lines.select(*BASKET, "product_id")
 
 
 def basket_stats(s: Sales) -> DataFrame:
     """Per channel: baskets, lines, units, average lines and units, largest basket."""
-    per_basket = s.current.groupBy(*BASKET).agg(
+    per_basket = s.lines.groupBy(*BASKET).agg(
         F.count(F.lit(1)).alias("_lines"), F.sum("quantity").alias("_units"))
     return (per_basket.groupBy("channel").agg(
         F.count(F.lit(1)).cast("bigint").alias("baskets"),
@@ -141,7 +141,7 @@ def approx_top_products(s: Sales, keep_share: float = 0.01, top: int = 20) -> Da
     below ``keep_share`` of all units are left out.
     """
     per_product = reliable_checkpoint(
-        s.current.groupBy("product_id").agg(F.sum("quantity").alias("_units")))
+        s.lines.groupBy("product_id").agg(F.sum("quantity").alias("_units")))
     total = per_product.agg(F.sum("_units")).first()[0] or 0
     return (per_product.filter(F.col("_units") >= F.lit(total * keep_share))
             .orderBy(F.desc("_units"), "product_id").limit(top)

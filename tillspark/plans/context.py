@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.pricing import DEFAULT_TIERS, DiscountTiers
-from ..operators.lines import RETAIL
+from ..operators.lines import RETAIL, current_lines, tag_lines
 from ..sources.tables import SalesData
 from .pricing import current_lines_detail, priced_lines_detail, priced_store_lines
 
@@ -51,6 +51,13 @@ class Sales:
             return self._priced
         return current_lines_detail(self.data)
 
+    @cached_property
+    def lines(self) -> DataFrame:
+        """Current lines alone: no header, shopper or price is looked up."""
+        if self._priced is not None:
+            return self._priced
+        return current_lines(tag_lines(self.data.store_lines, self.data.web_lines))
+
     def _categorised(self, lines: DataFrame) -> DataFrame:
         """Lines whose product and the product's category exist, with the category."""
         products = self.data.products.select(F.col("product_id").alias("_pid"),
@@ -66,6 +73,11 @@ class Sales:
         """Priced lines whose product and category exist, with the category."""
         return self._categorised(self.priced)
 
+    @cached_property
+    def lines_with_category(self) -> DataFrame:
+        """Current lines whose product and category exist, with the category, no header."""
+        return self._categorised(self.lines)
+
     @cached_property
     def current_with_category(self) -> DataFrame:
         """Unpriced current lines whose product and category exist, with the category."""

@@ -19,6 +19,11 @@ from ..operators.lines import tag_lines, unique_shoppers
 from ..sources.schemas import MANDATORY, MAX_LENGTH, ROW_ID
 from ..sources.tables import SalesData
 
+# Tables whose rows one column identifies.
+SINGLE_KEYS = {"provinces": "province_id", "categories": "category_id", "products": "product_id",
+               "stores": "store_id", "shoppers": "customer_id", "receipts": "receipt_id",
+               "web_orders": "order_id"}
+
 GENDERS = ["uomo", "donna", "unisex"]
 WINDOW_START = "2025-01-01"
 WINDOW_END = "2025-09-30"
@@ -99,6 +104,18 @@ def check_pk_lines(data: SalesData) -> DataFrame:
             .orderBy("channel", "doc_id", "product_id"))
 
 
+def check_pk_tables(data: SalesData) -> DataFrame:
+    """Ids that two or more rows of a table with a single-column key share."""
+    frames = []
+    for name, key in SINGLE_KEYS.items():
+        table = getattr(data, name)
+        per_version = table.filter(F.col(key).isNotNull()).groupBy(*table.columns).agg(F.count(F.lit(1)).alias("_n"))
+        frames.append(per_version.groupBy(F.lit(name).alias("table_name"), F.col(key).alias("id"))
+                      .agg(F.sum("_n").cast("bigint").alias("rows"), F.count(F.lit(1)).cast("bigint").alias("versions"))
+                      .filter(F.col("rows") >= 2))
+    return _union_all(frames).orderBy("table_name", "id")
+
+
 def check_unique_pair(data: SalesData) -> DataFrame:
     """(category_name, gender) pairs used by more than one category."""
     return (data.categories.groupBy("category_name", "gender")
@@ -214,6 +231,11 @@ SELECT channel, doc_id, product_id, count(*)::BIGINT AS rows,
        count(DISTINCT (quantity, loaded_at))::BIGINT AS versions
 FROM raw_lines GROUP BY ALL HAVING count(*) >= 2"""
 
+CHECK_PK_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, {key} AS id, sum(n)::BIGINT AS rows, count(*)::BIGINT AS versions "
+    f"FROM (SELECT *, count(*) AS n FROM {name} GROUP BY ALL) WHERE {key} IS NOT NULL GROUP BY {key} HAVING sum(n) > 1"
+    for name, key in SINGLE_KEYS.items())
+
 CHECK_UNIQUE_PAIR_SQL = """
 SELECT category_name, gender, count(*)::BIGINT AS rows FROM categories
 GROUP BY ALL HAVING count(*) > 1"""

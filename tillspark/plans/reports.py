@@ -85,7 +85,7 @@ def units_by_province(s: Sales) -> DataFrame:
 
 def category_units(s: Sales) -> DataFrame:
     """Units per merchandise category for the category chart."""
-    return (s.current_with_category.groupBy("merchandise").agg(_units())
+    return (s.lines_with_category.groupBy("merchandise").agg(_units())
             .orderBy(F.desc("units"), "merchandise"))
 
 
@@ -187,7 +187,7 @@ def most_profitable_store(s: Sales) -> DataFrame:
 def category_share(s: Sales) -> DataFrame:
     """Each category's percent of all units, one decimal, exact halves up."""
     # One row per category: small, kept so the total and the shares read it once.
-    units = reliable_checkpoint(s.current_with_category.groupBy("merchandise").agg(_units()))
+    units = reliable_checkpoint(s.lines_with_category.groupBy("merchandise").agg(_units()))
     total = units.agg(F.sum("units")).first()[0] or 0
     shared = units.withColumn("_total", F.lit(total).cast("bigint"))
     return (shared.select("merchandise", "units", share_pct("units", "_total").alias("share_pct"))
@@ -234,7 +234,7 @@ def discount_tier_mix(s: Sales) -> DataFrame:
 
 def promo_mix_by_category(s: Sales) -> DataFrame:
     """Lines, units and average quantity with and without promo code."""
-    lines = s.with_category.filter(F.col("header_found") & F.col("promo").isNotNull())
+    lines = s.current_with_category.filter(F.col("header_found") & F.col("promo").isNotNull())
     agg = lines.groupBy("merchandise", "channel", "promo").agg(
         F.count(F.lit(1)).cast("bigint").alias("lines"), _units())
     return (agg.withColumn("avg_quantity", F.col("units") / F.col("lines"))
@@ -267,7 +267,7 @@ def units_rollup_geo(s: Sales) -> DataFrame:
 
 def units_cube_channel_category(s: Sales) -> DataFrame:
     """Units by channel and category with every subtotal and a grand total."""
-    cubed = (s.current_with_category.cube("channel", "merchandise")
+    cubed = (s.lines_with_category.cube("channel", "merchandise")
              .agg(_units(), F.grouping_id().alias("_gid")))
     parts = cubed.filter(F.col("_gid") < 3).select("channel", "merchandise", "units")
     total = (cubed.filter(F.col("_gid") == 1)
@@ -279,7 +279,7 @@ def units_cube_channel_category(s: Sales) -> DataFrame:
 
 def top_products_per_category(s: Sales, top: int = 10) -> DataFrame:
     """Best-selling products of each category by units; ties at the border kept."""
-    per_product = s.current_with_category.groupBy("merchandise", "product_id").agg(_units())
+    per_product = s.lines_with_category.groupBy("merchandise", "product_id").agg(_units())
     by_units = Window.partitionBy("merchandise").orderBy(F.desc("units"))
     return (per_product.withColumn("rank", F.rank().over(by_units).cast("int"))
             .filter(F.col("rank") <= top)
@@ -355,7 +355,7 @@ def price_change_effect(s: Sales, days: int = 14) -> DataFrame:
                        F.coalesce("_prev", "_catalog").alias("old_price"),
                        F.col("base_price").alias("new_price"),
                        F.to_date("valid_from").alias("_d")))
-    daily = (s.priced.filter(F.col("sale_date").isNotNull())
+    daily = (s.current.filter(F.col("sale_date").isNotNull())
              .groupBy("product_id", "sale_date").agg(F.sum("quantity").alias("_u")))
     window_days = changes.select(
         "product_id", "valid_from", "_d",
@@ -374,6 +374,27 @@ def price_change_effect(s: Sales, days: int = 14) -> DataFrame:
             .orderBy("product_id", "valid_from"))
 
 
+def price_in_force_daily(s: Sales, first_day: str = "2025-01-01", last_day: str = "2025-09-30") -> DataFrame:
+    """List price of every product at the end of every day of the trading window.
+
+    Each price is spread over the days it holds, so no product meets a change
+    that is not its own; a product without changes keeps its catalog price.
+    """
+    per_day = (s.data.price_changes.select("product_id", F.to_date("valid_from").alias("_from"),
+                                           F.struct("valid_from", "base_price").alias("_p"))
+               .filter(F.col("_from") <= F.lit(last_day).cast("date"))
+               .groupBy("product_id", "_from").agg(F.max_by("_p.base_price", "_p.valid_from").alias("base_price")))
+    catalog = s.data.products.select("product_id", F.lit("0001-01-01").cast("date").alias("_from"), "base_price")
+    known = s.data.products.select("product_id")
+    prices = catalog.union(per_day.join(known, "product_id", "left_semi").select("product_id", "_from", "base_price"))
+    following = F.lead("_from").over(Window.partitionBy("product_id").orderBy("_from"))
+    start = F.greatest("_from", F.lit(first_day).cast("date"))
+    end = F.coalesce(F.date_sub("_next", 1), F.lit(last_day).cast("date"))
+    return (prices.withColumn("_next", following).filter(start <= end)
+            .select("product_id", F.explode(F.sequence(start, end)).alias("day"), "base_price")
+            .orderBy("product_id", "day"))
+
+
 def late_arrival_profile(s: Sales) -> DataFrame:
     """Distinct raw rows per channel and days between sale date and feed arrival."""
     raw = distinct_raw_lines(tag_lines(s.data.store_lines, s.data.web_lines))
@@ -389,15 +410,17 @@ def late_arrival_profile(s: Sales) -> DataFrame:
 def store_card_share(s: Sales) -> DataFrame:
     """Per store: revenue, revenue from receipts naming a card holder, and its share.
 
-    Store receipts may only name loyalty-card holders, so the share measures
-    loyalty uptake per store.  Lines count when their receipt and store exist.
+    Some receipts name a customer without a card, so the customer is looked up.
+    Lines count when their receipt and store exist.
     """
     lines = s.store_priced.filter(F.col("header_found"))
     lines = lines.join(s.data.stores.select("store_id"), "store_id", "left_semi")
+    holders = s.data.shoppers.filter("has_card").select(F.col("customer_id").alias("_holder")).distinct()
+    lines = lines.join(holders, F.col("customer_id") == F.col("_holder"), "left")
     rev = line_revenue(F.col("quantity"), F.col("unit_price"))
     agg = lines.groupBy("store_id").agg(
         F.coalesce(money_sum(rev), F.lit(0).cast("decimal(38,2)")).alias("revenue"),
-        F.coalesce(money_sum(F.when(F.col("customer_id").isNotNull(), rev)),
+        F.coalesce(money_sum(F.when(F.col("_holder").isNotNull(), rev)),
                    F.lit(0).cast("decimal(38,2)")).alias("card_revenue"))
     share = (ratio_tenths("card_revenue", "revenue", 1000).cast("decimal(20,0)") / F.lit(10)) \
         .cast("decimal(5,1)")
@@ -714,10 +737,19 @@ SELECT r.channel, (r.loaded_at::DATE - h.sale_date)::INTEGER AS days_late,
 FROM raw_lines r JOIN hdr h ON h.channel = r.channel AND h.doc_id = r.doc_id
 WHERE h.sale_date IS NOT NULL GROUP BY ALL"""
 
+PRICE_IN_FORCE_DAILY_SQL = """
+SELECT p.product_id, d.day::DATE AS day,
+       CASE WHEN count(c.valid_from) = 0 THEN any_value(p.base_price)
+            ELSE arg_max(c.base_price, c.valid_from) END AS base_price
+FROM products p CROSS JOIN range(DATE '2025-01-01', DATE '2025-10-01', INTERVAL 1 DAY) d(day)
+LEFT JOIN price_changes c ON c.product_id = p.product_id AND c.valid_from < d.day + INTERVAL 1 DAY
+GROUP BY p.product_id, d.day"""
+
 STORE_CARD_SHARE_SQL = f"""{_CTE},
 st AS (SELECT store_id,
               coalesce(sum(quantity * unit_price), 0)::DECIMAL(38,2) AS revenue,
-              coalesce(sum(quantity * unit_price) FILTER (WHERE customer_id IS NOT NULL), 0)
+              coalesce(sum(quantity * unit_price) FILTER (
+                WHERE customer_id IN (SELECT customer_id FROM shoppers WHERE has_card)), 0)
                 ::DECIMAL(38,2) AS card_revenue
        FROM priced WHERE channel = 'retail' AND header_found
          AND store_id IN (SELECT store_id FROM stores)

@@ -9,13 +9,23 @@ table and Catalyst can prune columns and push filters into each scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from .schemas import SCHEMAS
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one raw table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    """Read one raw table with its declared schema.
+
+    The files hold wall-clock times without a zone.  They are read as such and
+    then cast, so dates and hours are the same in every session time zone.
+    """
+    declared = SCHEMAS[name]
+    stored = StructType([StructField(f.name, TimestampNTZType() if f.dataType == TimestampType() else f.dataType, True)
+                         for f in declared])
+    raw = spark.read.schema(stored).parquet(path)
+    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared])
 
 
 class SalesData:

@@ -93,18 +93,15 @@ def _add_to_report(spark: SparkSession, paths: "StreamPaths", batch_id: int,
 class _PricingBatch:
     """Price one micro-batch (plus pending rows) and merge it into the table.
 
-    ``pending_days`` bounds the pending set: a row still without header that
-    many days (by ``loaded_at``) behind the newest row of the batch is no
-    longer retried; it stays in the table priced without a header.
+    A row stays pending until its header lands, however long that takes.
     """
 
     def __init__(self, spark: SparkSession, dims_dir: str, paths: StreamPaths,
-                 tiers: DiscountTiers, pending_days: int = 60):
+                 tiers: DiscountTiers):
         self.spark = spark
         self.dims_dir = dims_dir
         self.paths = paths
         self.tiers = tiers
-        self.pending_days = pending_days
         self.table = PricedLineTable(spark, paths.table)
 
     def pending_before(self, batch_id: int) -> DataFrame:
@@ -144,16 +141,8 @@ class _PricingBatch:
             receipts=data.receipts.join(receipt_ids, "receipt_id", "left_semi"),
             web_orders=data.web_orders.join(order_ids, "order_id", "left_semi"))
 
-    def keep_pending(self, waiting: DataFrame, raw: DataFrame, batch_id: int) -> None:
-        def build() -> DataFrame:
-            newest = raw.agg(F.max("loaded_at")).first()[0]
-            kept = waiting.select(*RAW_COLUMNS)
-            if newest is None:
-                return kept
-            horizon = F.lit(newest) - F.expr(f"INTERVAL {self.pending_days} DAYS")
-            return kept.filter(F.col("loaded_at") >= horizon)
-
-        self.once(self.paths.batch_dir("pending", batch_id), build, RAW_SCHEMA)
+    def keep_pending(self, waiting: DataFrame, batch_id: int) -> None:
+        self.once(self.paths.batch_dir("pending", batch_id), lambda: waiting.select(*RAW_COLUMNS), RAW_SCHEMA)
 
     def price(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Priced detail rows of the batch; pending rows are written for the next one."""
@@ -162,7 +151,7 @@ class _PricingBatch:
                            lambda: price_rows(self.dims_for(raw), raw, self.tiers, detail=True))
         waiting = ~F.col("header_found") | ((F.col("channel") == ONLINE)
                                             & ~F.col("shopper_found"))
-        self.keep_pending(priced.filter(waiting), raw, batch_id)
+        self.keep_pending(priced.filter(waiting), batch_id)
         return priced
 
     def merge(self, priced: DataFrame, batch_id: int) -> None:
@@ -302,7 +291,7 @@ def stream_revenue_by_day(spark: SparkSession, dims_dir: str, retail_dir: str,
                         lambda: raw.join(headers, ["channel", "doc_id"], "left")
                         .withColumn("_late", F.coalesce(late, F.lit(False))))
         # Rows whose header has not landed yet wait for a later batch.
-        job.keep_pending(rows.filter(F.col("_found").isNull()), raw, batch_id)
+        job.keep_pending(rows.filter(F.col("_found").isNull()), batch_id)
         rows = rows.filter(F.col("_found").isNotNull() & F.col("sale_date").isNotNull())
         job.once(paths.batch_dir("late", batch_id),
                  lambda: rows.filter("_late").select(*RAW_COLUMNS), RAW_SCHEMA)
