@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import pathlib
 
 from pyspark.sql import functions as F
 
@@ -17,6 +18,11 @@ def rows(df):
     return sorted(map(tuple, df.collect()))
 
 
+def _contents(folder):
+    """Every file under a folder with its bytes."""
+    return {str(p): p.read_bytes() for p in pathlib.Path(folder).rglob("*") if p.is_file()}
+
+
 def test_typed_tables_written_twice_are_not_doubled(spark, sf0001, scratch):
     first = {r.table_name: r.rows for r in S.load_typed_tables(spark, sf0001, scratch).collect()}
     second = {r.table_name: r.rows for r in S.load_typed_tables(spark, sf0001, scratch).collect()}
@@ -34,7 +40,7 @@ def test_reprice_equals_full_pricing_and_is_idempotent(spark, scratch):
     table = S.PricedLineTable(spark, f"{scratch}/priced_lines")
     raw_after = S.tag_lines(data.store_lines, data.web_lines) \
         .filter(F.col("loaded_at") > F.lit(cutoff).cast("timestamp"))
-    table.merge(S.price_rows(data, raw_after), f"{scratch}/staging-again", version=1)
+    table.merge(S.price_rows(data, raw_after))
     assert rows(table.read()) == rows(price_sale_lines(data))
 
 
@@ -47,7 +53,11 @@ def test_untouched_lines_keep_their_earlier_price(spark, scratch):
     late = spark.createDataFrame(
         [("retail", 5001, 2002, 7, dt.datetime(2025, 3, 20))],
         "channel string, doc_id bigint, product_id bigint, quantity int, loaded_at timestamp")
-    table.merge(S.price_rows(data, late), f"{scratch}/staging", version=2)
+    files = _contents(f"{scratch}/t")
+    table.merge(S.price_rows(data, late))
+    added = {k: v for k, v in _contents(f"{scratch}/t").items() if k not in files}
+    assert files.items() <= _contents(f"{scratch}/t").items()
+    assert spark.read.parquet(*[k for k in added if k.endswith(".parquet")]).count() == 1
     after = {(r.channel, r.doc_id, r.product_id): r for r in table.read().collect()}
     assert after[("retail", 5001, 2002)].quantity == 7
     for key, row in before.items():
@@ -55,6 +65,58 @@ def test_untouched_lines_keep_their_earlier_price(spark, scratch):
             assert after[key] == row
 
 
+def _one_line(spark, quantity, day, doc_id=5001):
+    return spark.createDataFrame(
+        [("retail", doc_id, 2002, quantity, dt.datetime(2025, 3, day))],
+        "channel string, doc_id bigint, product_id bigint, quantity int, loaded_at timestamp")
+
+
+def test_merge_that_died_is_passed_over_and_repeated(spark, scratch):
+    data = dataset(spark, **sample_tables())
+    table = S.PricedLineTable(spark, f"{scratch}/t")
+    table.overwrite(price_sale_lines(data))
+    before = rows(table.read())
+    change = S.price_rows(data, _one_line(spark, 7, 20))
+    table.merge(change, version=5)
+    after = rows(table.read())
+    assert after != before
+    # A write that ended before its completion mark.
+    pathlib.Path(f"{scratch}/t/changes/version=5/_SUCCESS").unlink()
+    assert rows(table.read()) == before
+    table.merge(change, version=5)
+    assert rows(table.read()) == after
+
+
+def test_compacted_table_reads_the_same_and_takes_further_changes(spark, scratch):
+    data = dataset(spark, **sample_tables())
+    table = S.PricedLineTable(spark, f"{scratch}/t")
+    table.overwrite(price_sale_lines(data))
+    table.merge(S.price_rows(data, _one_line(spark, 7, 20)))
+    table.merge(S.price_rows(data, _one_line(spark, 8, 21)))
+    before = rows(table.read())
+    table.compact()
+    table.compact()
+    assert rows(table.read()) == before
+    assert len(list(pathlib.Path(f"{scratch}/t/base").iterdir())) == 2
+    table.merge(S.price_rows(data, _one_line(spark, 3, 19)))  # older than what is stored
+    assert rows(table.read()) == before
+    table.merge(S.price_rows(data, _one_line(spark, 9, 22)))
+    stored = table.previous_rows(S.price_rows(data, _one_line(spark, 1, 1))).collect()
+    assert [(r.doc_id, r.quantity) for r in stored] == [(5001, 9)]
+    table.overwrite(price_sale_lines(data))
+    assert rows(table.read()) == rows(price_sale_lines(data))
+
+
+def test_jobs_write_where_the_caller_says(spark, scratch):
+    from tillspark import jobs
+    source, out = f"{scratch}/data", f"{scratch}/store"
+    write_dataset(dataset(spark, **sample_tables()), source)
+    first = rows(jobs.load_typed_tables(spark, source, out))
+    assert rows(jobs.load_typed_tables(spark, source, out)) == first
+    assert {(p.name[:-len(".parquet")], spark.read.parquet(str(p)).count())
+            for p in pathlib.Path(out).iterdir()} == set(first)
+
+
 def test_batch_rejected_as_a_whole(spark, scratch):
     tables = sample_tables()
     # Receipt naming shopper 4002, who holds no card.

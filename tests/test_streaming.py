@@ -105,12 +105,47 @@ def test_stream_dedup_delivers_each_row_once(spark, feed):
     S.stream_dedup_lines(spark, feed.retail, feed.online, feed.work)
     feed.arrive(first=False)
     S.stream_dedup_lines(spark, feed.retail, feed.online, feed.work)
-    got = rows(spark.read.schema(S.RAW_SCHEMA).parquet(f"{feed.work}/distinct_lines"))
+    got = rows(S.delivered_lines(spark, feed.work))
     data = dataset(spark, **feed.tables)
     want = rows(tag_lines(data.store_lines, data.web_lines).distinct())
     assert got == want
 
 
+def test_stream_dedup_delivers_rows_far_behind_the_feed(spark, feed):
+    feed.arrive(first=True)
+    feed.arrive(first=False)
+    S.stream_dedup_lines(spark, feed.retail, feed.online, feed.work)
+    before = rows(S.delivered_lines(spark, feed.work))
+    # Made-up row that comes months late, twice, and a copy of a delivered one.
+    old = (5001, 2001, 4, dt.datetime(2024, 12, 1))
+    frame(spark, "store_lines", [old, old, feed.tables["store_lines"][0]]).coalesce(1) \
+        .write.mode("append").parquet(feed.retail)
+    S.stream_dedup_lines(spark, feed.retail, feed.online, feed.work)
+    got = rows(S.delivered_lines(spark, feed.work))
+    assert got == sorted(before + [("retail", *old)])
+
+
+def test_header_after_the_last_line_file_prices_its_lines(spark, feed):
+    feed.arrive(first=True)
+    feed.arrive(first=False)
+    # Made-up line whose receipt lands 90 days after it, when no more lines come.
+    receipt = (5090, dt.date(2025, 3, 5), True, None, 3001, dt.datetime(2025, 6, 5))
+    line = (5090, 2001, 2, dt.datetime(2025, 3, 5))
+    frame(spark, "store_lines", [line]).coalesce(1).write.mode("append").parquet(feed.retail)
+    S.stream_price_lines(spark, feed.dims, feed.retail, feed.online, feed.work)
+    price = S.priced_table(spark, feed.work).where("doc_id = 5090")
+    assert [r.discount_pct for r in price.collect()] == [None]
+    frame(spark, "receipts", [receipt]).write.mode("append").parquet(f"{feed.dims}/receipts.parquet")
+    S.stream_price_lines(spark, feed.dims, feed.retail, feed.online, feed.work)
+    price = S.priced_table(spark, feed.work).where("doc_id = 5090")
+    assert [r.discount_pct for r in price.collect()] == [30]
+
+
+def test_report_before_the_first_batch_says_so(spark, scratch):
+    with pytest.raises(LookupError, match="no batch"):
+        S.latest_report(spark, scratch)
+
+
 def _forget_last_commit(work: str) -> int:
     """Drop the stream's last commit record, as a crash before the commit would."""
     import os

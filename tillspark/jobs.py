@@ -40,12 +40,19 @@ def _data(spark: SparkSession, data_dir: str) -> SalesData:
     return SalesData(spark, data_dir)
 
 
+def _output(spark: SparkSession, out: str | None, name: str) -> str:
+    """The folder a job writes to: the caller's, or a fresh one, named in the log."""
+    path = out or new_work_dir(spark, name)
+    log.info("%s: writing to %s", name, path)
+    return path
+
+
 # --- pricing and the typed store ---------------------------------------------
 
-def price_sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_sale_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Priced current lines; also written as the priced-line table."""
     priced = _price(_data(spark, data_dir))
-    path = new_work_dir(spark, "priced-lines")
+    path = _output(spark, out, "priced-lines")
     write_priced_lines(priced, path)
     return spark.read.parquet(path).select(*priced.columns)
 
@@ -56,9 +63,9 @@ def sales_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return _wide(_sales(spark, data_dir))
 
 
-def load_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_typed_tables(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Read every raw table with its declared schema and write it to a fresh typed store."""
-    return S.load_typed_tables(spark, data_dir, new_work_dir(spark, "typed-store"))
+    return S.load_typed_tables(spark, data_dir, _output(spark, out, "typed-store"))
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,20 +73,20 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.surrogate_keys(_data(spark, data_dir), seed=5001)
 
 
-def reprice_changed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def reprice_changed_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Build the priced-line table from rows loaded up to the cut-off, then merge later rows."""
-    return S.reprice_changed_lines(_data(spark, data_dir), new_work_dir(spark, "reprice"),
+    return S.reprice_changed_lines(_data(spark, data_dir), _output(spark, out, "reprice"),
                                    REPRICE_CUTOFF)
 
 
-def ingest_sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_sale_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Validate raw lines; merge accepted rows into the priced table, quarantine the rest."""
-    return S.ingest_sale_lines(_data(spark, data_dir), new_work_dir(spark, "ingest"))
+    return S.ingest_sale_lines(_data(spark, data_dir), _output(spark, out, "ingest"))
 
 
-def serve_reports_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def serve_reports_json(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish the nine dashboard reports as JSON record folders; one row per report."""
-    return _serve(_sales(spark, data_dir), new_work_dir(spark, "reports-json"))
+    return _serve(_sales(spark, data_dir), _output(spark, out, "reports-json"))
 
 
 # --- the nine dashboard reports -------------------------------------------------
@@ -352,9 +359,9 @@ def sample_lines_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- data quality ---------------------------------------------------------------
 
-def check_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_domain(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Violation count per domain rule; optionally writes offenders per source."""
-    return Q.check_domain(_data(spark, data_dir), quarantine=new_work_dir(spark, "domain"))
+    return Q.check_domain(_data(spark, data_dir), quarantine=_output(spark, out, "domain"))
 
 
 def check_length(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,10 +369,10 @@ def check_length(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.check_length(_data(spark, data_dir))
 
 
-def check_loyalty_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_loyalty_receipts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Receipts naming a customer without a loyalty card, written to a quarantine table."""
     offenders = Q.check_loyalty_receipts(_data(spark, data_dir))
-    path = new_work_dir(spark, "card-quarantine")
+    path = _output(spark, out, "card-quarantine")
     offenders.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).orderBy("receipt_id")
 
@@ -400,21 +407,21 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.quality_report(_data(spark, data_dir))
 
 
-def accept_receipt_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def accept_receipt_batch(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Accept or reject a receipt batch as a whole by the loyalty-card rule."""
-    target = new_work_dir(spark, "receipts-accepted") + "/receipts"
+    target = _output(spark, out, "receipts-accepted") + "/receipts"
     return Q.accept_receipt_batch(_data(spark, data_dir), target=target)
 
 
 # --- models ----------------------------------------------------------------------
 
-def card_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_propensity_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Scores every shopper; the held-out AUC is logged and written as metrics."""
     result = M.card_propensity_model(_data(spark, data_dir))
     log.warning("card propensity held-out AUC: %.4f", result.holdout_auc)
     metrics = spark.createDataFrame([("holdout_auc", result.holdout_auc)],
                                     "metric string, value double")
-    metrics.coalesce(1).write.mode("overwrite").json(new_work_dir(spark, "propensity-metrics"))
+    metrics.coalesce(1).write.mode("overwrite").json(_output(spark, out, "propensity-metrics"))
     return result.scores
 
 

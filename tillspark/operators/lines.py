@@ -103,3 +103,12 @@ def headers_with_shopper(receipts: DataFrame, web_orders: DataFrame,
     unmatched = anonymous.select(*headers.columns, F.lit(False).alias("shopper_found"),
                                  *[F.lit(None).cast(t).alias(c) for c, t in shopper_columns])
     return matched.unionByName(unmatched)
+
+
+def id_bounds(rows: DataFrame) -> dict[str, tuple[int, int]]:
+    """Lowest and highest header id of each channel among ``rows``.
+
+    As a filter on a stored table they let parquet statistics skip files.
+    """
+    found = rows.groupBy("channel").agg(F.min("doc_id"), F.max("doc_id")).collect()
+    return {channel: (low, high) for channel, low, high in found if low is not None}

@@ -9,7 +9,6 @@ a fresh temporary folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -71,10 +70,7 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder under the shared checkpoint folder for one run."""
     base = shared_dir(spark)
-    path = f"{base}/tillspark-work/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{base}/tillspark-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -104,3 +100,15 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to this folder finished."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def complete_numbers(spark: SparkSession, folder: str, key: str) -> list[int]:
+    """Ascending numbers of the finished subfolders named ``<key>=<number>``."""
+    numbers = [int(name.split("=", 1)[1]) for name in list_names(spark, folder)
+               if name.startswith(f"{key}=") and name.split("=", 1)[1].isdigit()]
+    return [n for n in sorted(numbers) if is_complete(spark, f"{folder}/{key}={n}")]

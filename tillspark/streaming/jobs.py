@@ -10,9 +10,8 @@
 * ``stream_revenue_by_day``: rows arriving 32 or more days after their sale
   date (a 31-day lateness allowance in event time) go to a side table and
   never change a result; the others update daily revenue the same way.
-* ``stream_dedup_lines``: Spark's streaming ``dropDuplicates`` with an event
-  time watermark on ``loaded_at`` (state is purged behind it) into a file
-  sink, which commits each batch exactly once.
+* ``stream_dedup_lines``: every batch appends the rows that the table of
+  delivered rows lacks.
 
 ``foreachBatch`` sinks are at-least-once; every batch writes to folders named
 by its batch id and the merge is idempotent, and each batch's report change
@@ -29,15 +28,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.pricing import DEFAULT_TIERS, DiscountTiers, line_revenue
-from ..operators.lines import LINE_KEY, ONLINE, RETAIL, sale_headers
+from ..operators.lines import LINE_KEY, ONLINE, RETAIL, id_bounds, sale_headers
 from ..plans.pricing import PRICED_COLUMNS
 from ..plans.store import PricedLineTable, price_rows
-from ..session import list_names, path_exists, shared_dir
+from ..session import complete_numbers, is_complete, shared_dir
 from ..sources.tables import SalesData
-from .feeds import line_feed
+from .feeds import line_feed, with_header_arrivals
 
 RAW_COLUMNS = ["channel", "doc_id", "product_id", "quantity", "loaded_at"]
 RAW_SCHEMA = "channel string, doc_id bigint, product_id bigint, quantity int, loaded_at timestamp"
+NO_IDS = (1, 0)  # an empty range
 
 
 @dataclass
@@ -58,21 +58,6 @@ class StreamPaths:
         return f"{self.work}/{kind}/batch={batch_id}"
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, f"{path}/_SUCCESS")
-
-
-def _last_committed_batch(spark: SparkSession, folder: str, before: int | None = None):
-    """Highest batch id with a committed ``folder/batch=<id>`` (below ``before``)."""
-    ids = sorted((int(n.split("=", 1)[1]) for n in list_names(spark, folder)
-                  if n.startswith("batch=") and n.split("=", 1)[1].isdigit()), reverse=True)
-    for batch_id in ids:
-        if (before is None or batch_id < before) and \
-                _committed(spark, f"{folder}/batch={batch_id}"):
-            return batch_id
-    return None
-
-
 def _add_to_report(spark: SparkSession, paths: "StreamPaths", batch_id: int,
                    delta: DataFrame, keys: list[str], measures: list[str]) -> None:
     """report(batch) = report(previous batch) + this batch's change.
@@ -81,11 +66,11 @@ def _add_to_report(spark: SparkSession, paths: "StreamPaths", batch_id: int,
     previous report and this batch's change are both stored.
     """
     folder = f"{paths.work}/report"
-    previous = _last_committed_batch(spark, folder, before=batch_id)
     parts = delta.select(*keys, *measures)
-    if previous is not None:
+    earlier = [n for n in complete_numbers(spark, folder, "batch") if n < batch_id]
+    if earlier:
         parts = parts.unionByName(
-            spark.read.parquet(f"{folder}/batch={previous}").select(*keys, *measures))
+            spark.read.parquet(f"{folder}/batch={earlier[-1]}").select(*keys, *measures))
     summed = parts.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
     summed.write.mode("overwrite").parquet(paths.batch_dir("report", batch_id))
 
@@ -106,17 +91,16 @@ class _PricingBatch:
 
     def pending_before(self, batch_id: int) -> DataFrame:
         """Raw rows still waiting for a header after the previous batch."""
-        for previous in range(batch_id - 1, -1, -1):
-            path = self.paths.batch_dir("pending", previous)
-            if _committed(self.spark, path):
-                return self.spark.read.schema(RAW_SCHEMA).parquet(path)
+        earlier = [n for n in complete_numbers(self.spark, f"{self.paths.work}/pending", "batch") if n < batch_id]
+        if earlier:
+            return self.spark.read.schema(RAW_SCHEMA).parquet(self.paths.batch_dir("pending", earlier[-1]))
         return self.spark.createDataFrame([], RAW_SCHEMA)
 
     def once(self, path: str, build, schema: str | None = None) -> DataFrame:
         """Write ``build()`` to ``path`` unless an earlier attempt of this batch
         did, then read it.  A replayed batch thus reuses what its first attempt
         decided, even if dimension tables changed in between."""
-        if not _committed(self.spark, path):
+        if not is_complete(self.spark, path):
             build().write.mode("overwrite").parquet(path)
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(path)
@@ -129,17 +113,21 @@ class _PricingBatch:
                          .unionByName(self.pending_before(batch_id)), RAW_SCHEMA)
 
     def dims_for(self, raw: DataFrame) -> SalesData:
-        """Dimension tables, with the header tables cut to the batch's headers
-        by a semi-join, so a small batch does not shuffle whole header tables."""
+        """Dimension tables, with the header tables cut to the batch's headers:
+        by their range of ids, which skips files, then by a semi-join, so a small
+        batch neither reads nor shuffles whole header tables."""
         data = SalesData(self.spark, self.dims_dir)
+        bounds = id_bounds(raw)
+        receipts = data.receipts.where(F.col("receipt_id").between(*bounds.get(RETAIL, NO_IDS)))
+        web_orders = data.web_orders.where(F.col("order_id").between(*bounds.get(ONLINE, NO_IDS)))
         keys = raw.select("channel", "doc_id").distinct()
         receipt_ids = keys.filter(F.col("channel") == RETAIL) \
             .select(F.col("doc_id").alias("receipt_id"))
         order_ids = keys.filter(F.col("channel") == ONLINE) \
             .select(F.col("doc_id").alias("order_id"))
         return data.replace(
-            receipts=data.receipts.join(receipt_ids, "receipt_id", "left_semi"),
-            web_orders=data.web_orders.join(order_ids, "order_id", "left_semi"))
+            receipts=receipts.join(receipt_ids, "receipt_id", "left_semi"),
+            web_orders=web_orders.join(order_ids, "order_id", "left_semi"))
 
     def keep_pending(self, waiting: DataFrame, batch_id: int) -> None:
         self.once(self.paths.batch_dir("pending", batch_id), lambda: waiting.select(*RAW_COLUMNS), RAW_SCHEMA)
@@ -155,8 +143,7 @@ class _PricingBatch:
         return priced
 
     def merge(self, priced: DataFrame, batch_id: int) -> None:
-        self.table.merge(priced.select(*PRICED_COLUMNS),
-                         self.paths.batch_dir("staging", batch_id), version=batch_id + 1)
+        self.table.merge(priced, version=batch_id + 1)
 
 
 def _start(writer, available_now: bool) -> StreamingQuery:
@@ -184,7 +171,8 @@ def stream_price_lines(spark: SparkSession, dims_dir: str, retail_dir: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         job.merge(job.price(batch, batch_id), batch_id)
 
-    writer = (line_feed(spark, retail_dir, online_dir, max_files_per_trigger)
+    feed = line_feed(spark, retail_dir, online_dir, max_files_per_trigger)
+    writer = (with_header_arrivals(feed, dims_dir)
               .writeStream.foreachBatch(handle)
               .option("checkpointLocation", paths.checkpoint))
     return _start(writer, available_now)
@@ -230,7 +218,7 @@ def stream_units_by_category(spark: SparkSession, dims_dir: str, retail_dir: str
     def handle(batch: DataFrame, batch_id: int) -> None:
         delta_dir = paths.batch_dir("deltas", batch_id)
         priced = job.price(batch, batch_id)
-        if not _committed(spark, delta_dir):
+        if not is_complete(spark, delta_dir):
             data = SalesData(spark, dims_dir)
             wins, replaced = _changed(job.table, priced, batch_id)
             delta = (_category_contrib(data, wins, 1)
@@ -243,7 +231,8 @@ def stream_units_by_category(spark: SparkSession, dims_dir: str, retail_dir: str
         _add_to_report(spark, paths, batch_id, spark.read.parquet(delta_dir),
                        ["merchandise"], ["units", "discounted_units"])
 
-    writer = (line_feed(spark, retail_dir, online_dir, max_files_per_trigger)
+    feed = line_feed(spark, retail_dir, online_dir, max_files_per_trigger)
+    writer = (with_header_arrivals(feed, dims_dir)
               .writeStream.foreachBatch(handle)
               .option("checkpointLocation", paths.checkpoint))
     return _start(writer, available_now)
@@ -252,8 +241,10 @@ def stream_units_by_category(spark: SparkSession, dims_dir: str, retail_dir: str
 def latest_report(spark: SparkSession, work: str) -> DataFrame:
     """The report written by the most recent batch, in its published columns."""
     folder = f"{work}/report"
-    last = _last_committed_batch(spark, folder)
-    report = spark.read.parquet(f"{folder}/batch={last}")
+    batches = complete_numbers(spark, folder, "batch")
+    if not batches:
+        raise LookupError(f"no batch has written a report to {folder} yet")
+    report = spark.read.parquet(f"{folder}/batch={batches[-1]}")
     if "priced" in report.columns:
         # Daily revenue: NULL for a day none of whose lines has a unit price.
         return report.select("sale_date", F.when(F.col("priced") > 0, F.col("revenue"))
@@ -299,7 +290,7 @@ def stream_revenue_by_day(spark: SparkSession, dims_dir: str, retail_dir: str,
         priced = job.once(paths.batch_dir("priced", batch_id),
                           lambda: price_rows(data, on_time, tiers))
         delta_dir = paths.batch_dir("deltas", batch_id)
-        if not _committed(spark, delta_dir):
+        if not is_complete(spark, delta_dir):
             wins, replaced = _changed(table, priced, batch_id)
             dates = headers.select("channel", "doc_id", "sale_date")
 
@@ -314,33 +305,52 @@ def stream_revenue_by_day(spark: SparkSession, dims_dir: str, retail_dir: str,
                      .groupBy("sale_date").agg(F.sum("revenue").alias("revenue"),
                                                F.sum("priced").alias("priced")))
             delta.write.mode("overwrite").parquet(delta_dir)
-        table.merge(priced, paths.batch_dir("staging", batch_id), version=batch_id + 1)
+        table.merge(priced, version=batch_id + 1)
         _add_to_report(spark, paths, batch_id, spark.read.parquet(delta_dir),
                        ["sale_date"], ["revenue", "priced"])
 
-    writer = (line_feed(spark, retail_dir, online_dir, max_files_per_trigger)
+    feed = line_feed(spark, retail_dir, online_dir, max_files_per_trigger)
+    writer = (with_header_arrivals(feed, dims_dir)
               .writeStream.foreachBatch(handle)
               .option("checkpointLocation", paths.checkpoint))
     return _start(writer, available_now)
 
 
 def stream_dedup_lines(spark: SparkSession, retail_dir: str, online_dir: str, work: str,
-                       watermark: str = "7 days", max_files_per_trigger: int = 2,
+                       max_files_per_trigger: int = 2,
                        available_now: bool = True) -> StreamingQuery:
-    """Each distinct raw line row exactly once, into a parquet file sink.
+    """Each distinct raw line row exactly once, appended to the table of delivered rows.
 
-    Re-sent copies carry the same ``loaded_at`` as the original and arrive
-    next to it in a feed ordered by ``loaded_at``; the watermark bounds the
-    deduplication state to rows newer than ``watermark`` behind the feed.
+    A batch delivers the rows that no earlier batch did, however old they
+    are.  It looks only at delivered rows of its own span of ``loaded_at``.
     """
-    paths = StreamPaths(work)
-    distinct = (line_feed(spark, retail_dir, online_dir, max_files_per_trigger, watermark)
-                .dropDuplicates(RAW_COLUMNS))
-    writer = (distinct.writeStream.format("parquet").outputMode("append")
-              .option("path", f"{work}/distinct_lines")
-              .option("checkpointLocation", paths.checkpoint))
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        target = f"{work}/distinct_lines/batch={batch_id}"
+        if is_complete(spark, target):
+            return
+        rows = batch.select(*RAW_COLUMNS).distinct()
+        first, last = batch.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+        delivered = delivered_lines(spark, work)
+        if first is not None:
+            delivered = delivered.where(F.col("loaded_at").isNull() | F.col("loaded_at").between(first, last))
+        delivered = delivered.select(*[F.col(c).alias(f"_{c}") for c in RAW_COLUMNS])
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in RAW_COLUMNS]
+        rows.join(delivered, same, "left_anti").write.mode("overwrite").parquet(target)
+
+    writer = (line_feed(spark, retail_dir, online_dir, max_files_per_trigger)
+              .writeStream.foreachBatch(handle)
+              .option("checkpointLocation", StreamPaths(work).checkpoint))
     return _start(writer, available_now)
 
 
+def delivered_lines(spark: SparkSession, work: str) -> DataFrame:
+    """The rows that ``stream_dedup_lines`` has delivered."""
+    folder = f"{work}/distinct_lines"
+    batches = [f"{folder}/batch={n}" for n in complete_numbers(spark, folder, "batch")]
+    if not batches:
+        return spark.createDataFrame([], RAW_SCHEMA)
+    return spark.read.schema(RAW_SCHEMA).parquet(*batches)
+
+
 __all__ = ["stream_price_lines", "stream_units_by_category", "stream_revenue_by_day",
-           "stream_dedup_lines", "priced_table", "latest_report", "RAW_SCHEMA"]
+           "stream_dedup_lines", "priced_table", "delivered_lines", "latest_report", "RAW_SCHEMA"]
