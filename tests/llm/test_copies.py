@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from tillspark.llm import near_duplicates, repeated_passages
 from tillspark.llm.components import components
 
@@ -42,12 +44,24 @@ def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates.near_duplicates(documents(spark, corpus()).limit(0)).count() == 0
 
 
-def test_blocks_of_a_large_group_meet(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK", 3)
+@pytest.mark.parametrize("block", [2, 5])
+def test_blocks_of_a_large_group_meet(spark, monkeypatch, block):
     rows = corpus()
-    small = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(documents(spark, rows)).collect()}
-    monkeypatch.undo()
-    assert small == {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(documents(spark, rows)).collect()}
+    whole = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(documents(spark, rows)).collect()}
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    assert whole == {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(documents(spark, rows)).collect()}
+
+
+def test_members_of_different_groups_meet_once(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 3)
+    known = {**dict.fromkeys(range(10), 0), **dict.fromkeys(range(10, 14), 10), 20: 20, 21: 20, 22: 22, 23: 23, 24: 24}
+    members = spark.createDataFrame([(0, n, k) for n, k in known.items()], "component long, node long, known long")
+    met = {}
+    for r in near_duplicates._meetings(members).collect():
+        met.setdefault((r.low, r.high), []).append((r.node, r.side))
+    pairs = [tuple(sorted((a, b))) for (low, high), rows in met.items() for a, s in rows for b, t in rows
+             if a < b and known[a] != known[b] and (low == high or s != t)]
+    assert sorted(pairs) == [(a, b) for a in known for b in known if a < b and known[a] != known[b]]
 
 
 def test_components_of_a_chain_and_a_loop(spark):

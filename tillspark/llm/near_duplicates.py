@@ -6,12 +6,16 @@ A text is the set of its distinct five-word shingles.  Steps:
    Texts with equal sets form a class; only its smallest id goes on.
 2. Representatives that share a band are linked to the band's smallest member;
    connected components of these links hold all candidates together.
-3. A component's members meet in blocks of bounded size, every pair of blocks
-   in one task.  Signatures are compared batch by batch; after each batch the
-   pairs whose posterior probability of reaching the threshold falls below
-   ``miss_probability`` are dropped (Satuluri and Parthasarathy 2012, with a
-   uniform prior).  Survivors not yet connected are verified on the full sets.
-4. Components of the verified links are the groups of near duplicates.
+3. A component's members are compared in blocks of bounded size, its smallest
+   member in each of them.  Signatures are compared batch by batch; after each
+   batch the pairs whose posterior probability of reaching the threshold falls
+   below ``miss_probability`` are dropped (Satuluri and Parthasarathy 2012, with
+   a uniform prior).  Survivors not yet connected are verified on the full sets.
+   This connects a large group of copies with work in proportion to its size.
+4. What a component of several blocks still holds apart is compared across
+   blocks: only members that share a band with another group, and never two
+   blocks of one group.
+5. Components of the verified links are the groups of near duplicates.
 
 A task returns at most one link per member, never all pairs of a group.  With
 six rows in each of 30 bands, two texts at the threshold share no band with a
@@ -29,7 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from . import rolling, staging
@@ -113,18 +117,20 @@ def least_matches(threshold: float, miss_probability: float) -> list[int]:
 
 
 class _Union:
-    def __init__(self, n: int) -> None:
-        self.up = np.arange(n)
+    def __init__(self, known: np.ndarray) -> None:
+        self.up = np.unique(known, return_inverse=True)[1]
 
     def join(self, a: int, members: np.ndarray) -> None:
         self.up[np.isin(self.up, self.up[members])] = self.up[a]
 
 
-def verified_links(ids: np.ndarray, sides: np.ndarray, texts: list[str], percent: int) -> list[tuple[int, int]]:
+def verified_links(ids: np.ndarray, known: np.ndarray, sides: np.ndarray, texts: list[str],
+                   percent: int) -> list[tuple[int, int]]:
     """Links that connect whatever truly similar pairs connect among these texts.
 
-    ``sides`` tells two blocks apart: pairs within one block are left to the
-    task that holds the block alone, where all sides are equal.
+    Texts with an equal number in ``known`` are connected already.  ``sides``
+    tells two blocks apart: pairs within one block are left to the task that
+    holds the block alone, where all sides are equal.
     """
     sets = list(shingle_sets(texts))
     sizes = np.array([len(s) for s in sets])
@@ -133,7 +139,7 @@ def verified_links(ids: np.ndarray, sides: np.ndarray, texts: list[str], percent
     _, columns = np.unique(flat, return_inverse=True)
     starts = np.concatenate(([0], np.cumsum(sizes)))
     bounds = least_matches(percent / 100, MISS_PROBABILITY)
-    alone, groups, links = len(np.unique(sides)) == 1, _Union(len(ids)), []
+    alone, groups, links = len(np.unique(sides)) == 1, _Union(known), []
     marked = np.zeros(columns.max() + 1, bool)
     for i in range(len(ids) - 1):
         rest = np.arange(i + 1, len(ids))
@@ -161,11 +167,67 @@ def verified_links(ids: np.ndarray, sides: np.ndarray, texts: list[str], percent
 
 def _verify(percent: int):
     def run(table: pa.Table) -> pa.Table:
-        links = verified_links(table["doc_id"].to_numpy(), table["side"].to_numpy(), table["text"].to_pylist(), percent)
+        links = verified_links(*(table[c].to_numpy() for c in ("doc_id", "known", "side")), table["text"].to_pylist(), percent)
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
     return run
 
 
+def _groups(docs: DataFrame, candidates: DataFrame, banded: DataFrame, percent: int) -> DataFrame:
+    """(node, component) of verified near duplicates among the candidates."""
+    groups = components(_compare(docs, _blocks(candidates.withColumn("known", F.col("node")), 0), percent))
+    wide = staging.stored(candidates.join(
+        candidates.groupBy("component").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK), "component")
+        .join(banded, F.col("node") == F.col("rep")).select("component", "node", "band"), "wide")
+    # New blocks join groups that the first ones kept apart by chance; what is left is compared across blocks.
+    for place in (lambda members: _blocks(members, 1), _meetings):
+        bands = wide.join(groups.select("node", F.col("component").alias("known")), "node", "left") \
+            .withColumn("known", F.coalesce("known", "node"))
+        mixed = bands.groupBy("band").agg(F.min("known").alias("a"), F.max("known").alias("b")).where("a < b").select("band")
+        apart = staging.stored(bands.join(mixed, "band").select("component", "node", "known").distinct(), "apart")
+        if apart.isEmpty():
+            break
+        groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+                            .union(_compare(docs, place(apart), percent)))
+    return groups
+
+
+def _compare(docs: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
+    """Links among the members that meet in (component, low, high)."""
+    return placed.join(docs, F.col("node") == F.col("doc_id")) \
+        .select("component", "low", "high", "side", "known", "doc_id", "text") \
+        .groupBy("component", "low", "high").applyInArrow(_verify(percent), _LINK)
+
+
+def _blocks(members: DataFrame, seed: int) -> DataFrame:
+    """Each member in one block of its component, and the component's smallest member in all of them."""
+    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    one = F.array(F.pmod(F.xxhash64("node", F.lit(seed)), F.col("blocks")).cast("int"))
+    block = F.explode(F.when(F.col("node") == F.col("component"), F.expr("sequence(0, blocks - 1)")).otherwise(one))
+    return members.join(sizes, "component").select("component", "node", "known", block.alias("low")) \
+        .withColumns({"high": F.col("low"), "side": F.lit(0)})
+
+
+def _meetings(members: DataFrame) -> DataFrame:
+    """Each member once for every block of its component that may hold a near duplicate of another group.
+
+    A group that fills a block has blocks of its own, which need not meet each
+    other; smaller groups share blocks, which also meet among themselves.
+    """
+    groups = members.groupBy("component", "known").agg(F.count("*").alias("n")).withColumn("large", F.col("n") >= BLOCK) \
+        .withColumn("lot", F.when(F.col("large"), F.col("known")).otherwise(F.col("component")))
+    lot = ["component", "large", "lot"]
+    whole = Window.partitionBy("component")  # at most one row for each full block
+    lots = groups.groupBy(lot).agg(F.ceil(F.sum("n") / BLOCK).alias("blocks")).select(
+        *lot, "blocks", F.sum("blocks").over(whole).alias("total"),
+        (F.sum("blocks").over(whole.orderBy("large", "lot")) - F.col("blocks")).alias("first"))
+    block = F.col("first") + F.pmod(F.xxhash64("node"), F.col("blocks"))
+    return (members.join(groups.join(lots, lot).drop("n"), ["component", "known"])
+            .select("*", block.alias("side"), F.explode(F.expr("sequence(0, total - 1)")).alias("other"))
+            .where("not large or other < first or other >= first + blocks")
+            .select("component", "node", "known", "side", F.least("side", "other").alias("low"),
+                    F.greatest("side", "other").alias("high")))
+
+
 def near_duplicates(docs: DataFrame, percent: int = THRESHOLD_PERCENT,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document its shingle count, its group (the smallest id reachable) and whether it stays."""
@@ -181,15 +243,7 @@ def near_duplicates(docs: DataFrame, percent: int = THRESHOLD_PERCENT,
                             .select(F.col("rep").alias("a"), F.col("head").alias("b")))
 
     candidates = staging.stored(candidates, "candidates")
-    sizes = candidates.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = (candidates.join(sizes, "component")
-               .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-               .join(docs, F.col("node") == F.col("doc_id")))
-    meeting = (members.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-               .select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                       F.col("block").alias("side"), "doc_id", "text"))
-    links = meeting.groupBy("component", "low", "high").applyInArrow(_verify(percent), _LINK)
-    groups = components(links)
+    groups = _groups(docs, candidates, banded, percent)
 
     grouped = classes.join(groups, classes["rep"] == groups["node"], "left") \
         .select("set_hash", F.coalesce("component", "rep").alias("component_id"))
