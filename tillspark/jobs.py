@@ -13,7 +13,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import baskets as B
+from .plans import closings
 from .plans import customers as C
+from .plans import geography as G
 from .plans import models as M
 from .plans import quality as Q
 from .plans import reports as R
@@ -30,6 +32,7 @@ from .sources.tables import SalesData
 log = logging.getLogger(__name__)
 
 REPRICE_CUTOFF = "2025-07-01 00:00:00"
+SCORING_DAY = "2025-08-31"
 
 
 def _sales(spark: SparkSession, data_dir: str) -> Sales:
@@ -84,6 +87,11 @@ def ingest_sale_lines(spark: SparkSession, data_dir: str, out: str | None = None
     return S.ingest_sale_lines(_data(spark, data_dir), _output(spark, out, "ingest"))
 
 
+def monthly_closings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Load the feeds month by month into a lasting store; revenue per month of sale as known after each."""
+    return closings.monthly_closings(_data(spark, data_dir), _output(spark, out, "closings"))
+
+
 def serve_reports_json(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish the nine dashboard reports as JSON record folders; one row per report."""
     return _serve(_sales(spark, data_dir), _output(spark, out, "reports-json"))
@@ -302,6 +310,21 @@ def customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.customer_spend(_sales(spark, data_dir))
 
 
+def customer_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who buy in stores, online or in both: number, purchases, units and spend."""
+    return C.customer_channel_mix(_sales(spark, data_dir))
+
+
+def card_use_across_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loyalty cards used on one day in stores of different provinces."""
+    return G.card_use_across_provinces(_data(spark, data_dir))
+
+
+def store_catchment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Home provinces from which the stores of each province draw customers and revenue."""
+    return G.store_catchment(_sales(spark, data_dir))
+
+
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency and monetary scores 1-5 per customer."""
     return C.rfm_scores(_sales(spark, data_dir))
@@ -425,6 +448,15 @@ def card_propensity_model(spark: SparkSession, data_dir: str, out: str | None =
     return result.scores
 
 
+def repurchase_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Who buys again within 30 days; the area under the ROC curve is logged and written as metrics."""
+    result = M.repurchase_model(_data(spark, data_dir), SCORING_DAY)
+    log.warning("repurchase AUC: %.4f", result.auc)
+    metrics = spark.createDataFrame([("auc", result.auc)], "metric string, value double")
+    metrics.coalesce(1).write.mode("overwrite").json(_output(spark, out, "repurchase-metrics"))
+    return result.scores
+
+
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """k-means segments of registered customers on recency, frequency and spend."""
     return M.customer_segments(_sales(spark, data_dir))

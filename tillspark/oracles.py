@@ -12,6 +12,7 @@ from __future__ import annotations
 from .plans import baskets as B
 from .plans import customers as C
 from .plans import export as E
+from .plans import geography as G
 from .plans import pricing as P
 from .plans import quality as Q
 from .plans import reports as R
@@ -64,6 +65,9 @@ ORACLE_SQL: dict[str, str] = {
     "sale_lines_with_header": R.SALE_LINES_WITH_HEADER_SQL,
     "sale_location": R.SALE_LOCATION_SQL,
     "customer_spend": C.CUSTOMER_SPEND_SQL,
+    "customer_channel_mix": C.CUSTOMER_CHANNEL_MIX_SQL,
+    "card_use_across_provinces": G.CARD_USE_ACROSS_PROVINCES_SQL,
+    "store_catchment": G.STORE_CATCHMENT_SQL,
     "rfm_scores": C.RFM_SCORES_SQL,
     "cohort_retention": C.COHORT_RETENTION_SQL,
     "repeat_purchase_rate": C.REPEAT_PURCHASE_RATE_SQL,
