@@ -16,6 +16,9 @@ from tillspark.llm import decontamination, language, near_duplicates, packing, s
 #: A text whose best language has a lower mean probability is in none of them.
 LEAST_LANGUAGE_SCORE = 0.3
 
+#: Texts that share this part of their shingles are copies to a model, which needs only one.
+COPY_PERCENT = 80
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts without a recognisable language; fill in the languages that are missing."""
@@ -28,7 +31,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates, and one row of each document."""
-    copies = near_duplicates.near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
+    copies = near_duplicates.near_duplicates(docs, percent=COPY_PERCENT).where(~F.col("kept")).select("doc_id").distinct()
     named = docs.where("doc_id is not null").join(copies, "doc_id", "left_anti") \
         .withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"])
     return named.select(docs.columns).union(docs.where("doc_id is null"))

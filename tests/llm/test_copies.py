@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from tillspark.llm import near_duplicates, repeated_passages
 from tillspark.llm.components import components
 
@@ -40,6 +41,26 @@ def test_groups_equal_all_pairs(spark):
     assert len({g for i, g in group.items() if 12 <= i < 24}) < 12
 
 
+def test_preparation_drops_copies_that_share_four_fifths(spark):
+    words = [f"w{i}" for i in range(104)]  # 100 shingles; each changed word changes five
+    near, far = list(words), list(words)
+    for i in (20, 60):
+        near[i] = "changed"
+    for i in (20, 40, 60):
+        far[i] = "other"
+    docs = documents(spark, [(1, " ".join(words)), (2, " ".join(near)), (3, " ".join(far))])
+    assert [len(_shingles(" ".join(words)) & _shingles(" ".join(x))) for x in (near, far)] == [90, 85]
+    assert 80 * 110 <= 100 * 90 < 85 * 110 and 100 * 85 < 80 * 115
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(r.doc_id for r in kept) == [1, 3]
+
+
+@pytest.mark.parametrize("percent", [50, 80, 85, 99, 100])
+def test_bands_miss_hardly_any_pair_at_the_threshold(percent):
+    bands, rows = near_duplicates.banding(percent)
+    assert bands * rows <= near_duplicates.VALUES and (1 - (percent / 100)**rows)**bands <= 1e-6
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates.near_duplicates(documents(spark, corpus()).limit(0)).count() == 0
 

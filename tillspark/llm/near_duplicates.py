@@ -17,9 +17,9 @@ A text is the set of its distinct five-word shingles.  Steps:
    blocks of one group.
 5. Components of the verified links are the groups of near duplicates.
 
-A task returns at most one link per member, never all pairs of a group.  With
-six rows in each of 30 bands, two texts at the threshold share no band with a
-probability below 1e-6.
+A task returns at most one link per member, never all pairs of a group.  Bands
+and rows follow from the threshold, so that two texts at the threshold share no
+band with a probability of at most ``MISS_PROBABILITY``.
 
 Null texts and texts without words have an empty set and are linked with
 nothing.  A row without an id belongs to no group and is kept.  Repeated rows
@@ -41,13 +41,12 @@ from .components import components
 
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 85
-BANDS = 30
-ROWS = 6
+VALUES = 180
 BATCH = 30
 MISS_PROBABILITY = 1e-6
 BLOCK = 256
 
-_FACTORS = np.random.Generator(np.random.PCG64(11)).integers(0, 2**31, BANDS * ROWS).astype(np.uint32) * np.uint32(2) + np.uint32(1)
+_FACTORS = np.random.Generator(np.random.PCG64(11)).integers(0, 2**31, VALUES).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 _SKETCH = "doc_id bigint, n_shingles bigint, set_hash binary, bands array<bigint>"
 _LINK = "a bigint, b bigint"
 
@@ -65,7 +64,7 @@ def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """MinHash values under ``BANDS * ROWS`` multiplicative permutations of 32-bit hashes."""
+    """MinHash values under ``VALUES`` multiplicative permutations of 32-bit hashes."""
     low = (shingles >> np.uint64(32)).astype(np.uint32)
     least = np.full(len(_FACTORS), 2**32 - 1, np.uint32)
     for at in range(0, len(low), 128):
@@ -73,15 +72,24 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
-def _band_hashes(values: np.ndarray) -> np.ndarray:
-    bands = values.reshape(BANDS, ROWS).astype(np.uint64)
-    h = np.arange(BANDS, dtype=np.uint64) + np.uint64(1)
-    for row in range(ROWS):
-        h = rolling.mix(h * np.uint64(31) + bands[:, row])
+def banding(percent: int) -> tuple[int, int]:
+    """(bands, rows): the longest bands that still miss hardly any pair at the threshold."""
+    for rows in range(VALUES, 0, -1):
+        bands = VALUES // rows
+        if (1 - (percent / 100)**rows)**bands <= MISS_PROBABILITY:
+            return bands, rows
+    raise ValueError(f"{VALUES} MinHash values cannot find pairs that share only {percent} %")
+
+
+def _band_hashes(values: np.ndarray, bands: int, rows: int) -> np.ndarray:
+    parts = values[:bands * rows].reshape(bands, rows).astype(np.uint64)
+    h = np.arange(bands, dtype=np.uint64) + np.uint64(1)
+    for row in range(rows):
+        h = rolling.mix(h * np.uint64(31) + parts[:, row])
     return h.view(np.int64)
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch(batches: Iterator[pa.RecordBatch], n_bands: int, n_rows: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 1000):
             part = batch.slice(at, 1000)
@@ -91,7 +99,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if len(shingles):
                     two = np.array([shingles.sum(), rolling.mix(shingles ^ np.uint64(0x5BD1E995)).sum()], np.uint64)
                     hashes.append(two.tobytes())
-                    bands.append(_band_hashes(signature(shingles)))
+                    bands.append(_band_hashes(signature(shingles), n_bands, n_rows))
                 else:
                     hashes.append(None)
                     bands.append(None)
@@ -107,7 +115,7 @@ def least_matches(threshold: float, miss_probability: float) -> list[int]:
     integer shape equals a binomial sum.
     """
     bounds = []
-    for n in range(BATCH, BANDS * ROWS + 1, BATCH):
+    for n in range(BATCH, VALUES + 1, BATCH):
         tail, m = 0.0, -1
         while tail < miss_probability:  # P(s >= t | m of n) = P(Binomial(n + 1, t) <= m)
             m += 1
@@ -232,7 +240,8 @@ def near_duplicates(docs: DataFrame, percent: int = THRESHOLD_PERCENT,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document its shingle count, its group (the smallest id reachable) and whether it stays."""
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    sketches = staging.stored(docs.mapInArrow(_sketch, _SKETCH), "sketches")
+    bands, rows = banding(percent)
+    sketches = staging.stored(docs.mapInArrow(lambda batches: _sketch(batches, bands, rows), _SKETCH), "sketches")
     classes = staging.stored(sketches.where("set_hash is not null and doc_id is not null").groupBy("set_hash")
                              .agg(F.min(F.struct("doc_id", "bands")).alias("r"))
                              .select("set_hash", F.col("r.doc_id").alias("rep"), F.col("r.bands").alias("bands")), "classes")
