@@ -56,3 +56,17 @@ def test_content_repeated_over_a_site_is_cut(spark):
     pages = [_page(i, f"<div class=strap>Buy now</div><div class=story>Story number {i}</div>") for i in range(20)]
     found = main_text.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
     assert {r.text for r in found} == {f"Story number {i}" for i in range(20)}
+
+
+def test_much_copied_article_is_no_template(spark):
+    story = lambda i: f"<article><h1>Title {i}</h1><p>Story number {i}</p></article>"
+    pages = [_page(i, story(max(i, 380))) for i in range(400)]
+    found = main_text.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Title {max(i, 380)} Story number {max(i, 380)}" for i in range(400)}
+
+
+def test_importance_does_not_depend_on_the_size_of_the_host(spark):
+    pages = spark.range(40000).selectExpr(
+        "concat('host', id % 2) AS host", "id DIV 2 AS i").where("host = 'host0' or i < 100").selectExpr(
+        "host", "concat('<div class=strap>Buy</div><h1>Part ', i % 4, '</h1><p>Story ', i, '</p>') AS html")
+    assert {r.host: r.cut for r in main_text.unimportant_nodes(pages).collect()} == {"host0": ["/div.strap"], "host1": ["/div.strap"]}

@@ -3,15 +3,17 @@
 Pages of one host share their templates.  Every text block is placed in the
 tree of its ancestors' presentation (tag and class), and the trees of a host
 are merged by counting, per node, how many pages show the same content there.
-A node whose blocks repeat from page to page has a high entropy over pages and
-so a low importance (Yi, Liu and Li 2003):
+A node whose blocks repeat from page to page has a low importance (after Yi, Liu
+and Li 2003), the probability that two different pages differ there:
 
-    importance = 1 - sum(n * ln n) / (sum(n) * ln pages)
+    importance = 1 - sum(n * (n - 1)) / (pages * (pages - 1))
 
-with ``n`` pages per distinct content.  Branches below ``IMPORTANCE`` are cut,
+with ``n`` pages per distinct content.  Pages with the same content count once,
+so a much-copied article is no template, and the value depends on the shares of
+the contents, not on the size of the host.  Branches below ``IMPORTANCE`` are cut,
 as are branches whose presentation says that they are not content: navigation,
 footers, asides, forms, adverts, notices, comments.  A host needs
-``ENOUGH_PAGES`` pages at a node before its content is judged.
+``ENOUGH_PAGES`` different pages at a node before its content is judged.
 
 A null or empty page gives an empty text; a null address is a host of its own.
 Broken markup is read as far as it goes.
@@ -102,27 +104,29 @@ class Blocks(HTMLParser):
 
 
 def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per page and node: a hash of everything the page shows there."""
+    """One row per page and node: hashes of the whole page's content and of everything it shows there."""
     reader = Blocks()
     for batch in batches:
         rows = []
         for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             nodes: dict[str, xxhash.xxh3_64] = {}
+            page = xxhash.xxh3_64()
             for path, text in reader.read(html or ""):
                 nodes.setdefault(path, xxhash.xxh3_64()).update(text + "\n")
-            rows += [(host, path, h.intdigest() - 2**63) for path, h in nodes.items()]
-        hosts, paths, contents = zip(*rows) if rows else ((), (), ())
-        yield pa.record_batch([pa.array(hosts, pa.string()), pa.array(paths, pa.string()), pa.array(contents, pa.int64())],
-                              names=["host", "path", "content"])
+                page.update(f"{path}\n{text}\n")
+            rows += [(host, page.intdigest() - 2**63, path, h.intdigest() - 2**63) for path, h in nodes.items()]
+        hosts, pages, paths, contents = zip(*rows) if rows else ((), (), (), ())
+        yield pa.record_batch([pa.array(hosts, pa.string()), pa.array(pages, pa.int64()), pa.array(paths, pa.string()),
+                               pa.array(contents, pa.int64())], names=["host", "page", "path", "content"])
 
 
 def unimportant_nodes(pages: DataFrame) -> DataFrame:
-    """(host, cut): per host the paths whose content repeats across its pages; ``pages`` is (host, html)."""
-    same = pages.mapInArrow(_contents, "host string, path string, content bigint") \
-        .groupBy("host", "path", "content").agg(F.count("*").alias("n"))
-    nodes = same.groupBy("host", "path").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.ln("n")).alias("repeated")) \
+    """(host, cut): per host the paths whose content repeats across its different pages; ``pages`` is (host, html)."""
+    same = pages.mapInArrow(_contents, "host string, page bigint, path string, content bigint") \
+        .distinct().groupBy("host", "path", "content").agg(F.count("*").alias("n"))
+    nodes = same.groupBy("host", "path").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * (F.col("n") - 1.0)).alias("alike")) \
         .where(F.col("pages") >= ENOUGH_PAGES) \
-        .where(1 - F.col("repeated") / (F.col("pages") * F.ln("pages")) < IMPORTANCE)
+        .where(1 - F.col("alike") / (F.col("pages") * (F.col("pages") - 1.0)) < IMPORTANCE)
     return nodes.groupBy("host").agg(F.collect_list("path").alias("cut"))
 
 
