@@ -2,12 +2,16 @@
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers.
 A name next to an address can reveal it just as well, so the corpus decides
-which names do: for every capitalised term ``t`` near an entity ``e``, the
-share of texts with ``t`` that also have ``e`` nearby estimates P(e | t).  A term
-seen with the entity in at least ``SUPPORT`` different texts whose share is
-``DISCLOSURE`` or more is marked wherever it occurs (after Chakaravarthy et
-al. 2008 and Sanchez and Batet 2016).  ``sanitise`` replaces every span by its
-kind.
+which names do.  For every capitalised term ``t`` near an entity ``e``, the
+information about ``e`` that ``t`` leaves open is
+
+    -log2 P(e | t),  P(e | t) = (texts with t near e + 1) / (texts with t + 2)
+
+A term that leaves at most ``OPEN_BITS`` is marked wherever it occurs (after
+Chakaravarthy et al. 2008 and Sanchez and Batet 2016).  The smoothed share also
+judges an entity or a name seen in a single text.  Texts with ``t`` in lower case
+count too, so an ordinary word that starts a sentence gives nothing away.
+``sanitise`` replaces every span by its kind.
 
 A null text counts as empty.  Exact copies of a text count once as evidence,
 so one much-copied page proves nothing.  Only Spark functions are used.
@@ -21,10 +25,10 @@ from pyspark.sql import functions as F
 from . import expressions as E
 from . import staging
 
-SUPPORT = 3
-DISCLOSURE = 0.5
+OPEN_BITS = 1.0
 NEARBY = 60
 TERM = r"\p{Lu}\p{Ll}{2,}"
+WORD = r"\p{L}\p{Ll}{2,}"
 
 # The anchors at the start and the possessive loops change no match; they keep
 # long runs of digits or letters from being scanned again from every position.
@@ -64,19 +68,20 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)))
 
 
-def disclosing_terms(docs: DataFrame, support: int = SUPPORT, disclosure: float = DISCLOSURE) -> DataFrame:
+def disclosing_terms(docs: DataFrame, open_bits: float = OPEN_BITS) -> DataFrame:
     """Terms (one column ``term``) whose presence gives a nearby entity away."""
     around = docs.select(F.xxhash64("text").alias("text_key"), "text", F.explode(entity_spans(F.col("text"))).alias("s")) \
         .select("text_key", F.xxhash64("s.kind", "s.value").alias("entity"), F.explode(_terms(F.concat_ws(
             " ", F.expr(f"substring(text, greatest(s.start - {NEARBY}, 0) + 1, least(s.start, {NEARBY}))"),
             F.expr(f"substring(text, s.end + 1, {NEARBY})")))).alias("term"))
     together = around.distinct().groupBy("entity", "term").agg(F.count("*").alias("n_both")) \
-        .where(F.col("n_both") >= support).groupBy("term").agg(F.max("n_both").alias("n_both"))
+        .groupBy("term").agg(F.max("n_both").alias("n_both")).withColumn("word", F.lower("term"))
     together = staging.stored(together, "terms")
-    everywhere = docs.select(F.xxhash64("text").alias("text_key"), F.explode(_terms(F.col("text"))).alias("term")) \
-        .join(together.select("term"), "term").distinct().groupBy("term").agg(F.count("*").alias("n_term"))
-    return staging.stored(together.join(everywhere, "term").where(F.col("n_both") >= disclosure * F.col("n_term"))
-                          .select("term"), "disclosing")
+    words = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lower))
+    everywhere = docs.select(F.xxhash64("text").alias("text_key"), F.explode(words).alias("word")) \
+        .join(together.select("word"), "word").distinct().groupBy("word").agg(F.count("*").alias("n_term"))
+    left_open = F.log2((F.col("n_term") + 2) / (F.col("n_both") + 1))
+    return staging.stored(together.join(everywhere, "word").where(left_open <= open_bits).select("term"), "disclosing")
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
