@@ -25,6 +25,14 @@ def line_feed(spark: SparkSession, retail_dir: str, online_dir: str,
     return tag_lines(read(retail_dir, "store_lines"), read(online_dir, "web_lines"))
 
 
+def receipt_feed(spark: SparkSession, receipts_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Receipts as a stream, files taken oldest first."""
+    reader = spark.readStream.schema(SCHEMAS["receipts"])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(receipts_dir)
+
+
 def with_header_arrivals(lines: DataFrame, dims_dir: str) -> DataFrame:
     """The line feed, which header files wake as well.
 

@@ -146,7 +146,7 @@ class _PricingBatch:
         self.table.merge(priced, version=batch_id + 1)
 
 
-def _start(writer, available_now: bool) -> StreamingQuery:
+def start_stream(writer, available_now: bool) -> StreamingQuery:
     """Start a stream.  ``available_now`` processes what has landed, in
     batches of the configured size, and returns when done; otherwise the
     query keeps running (default micro-batch trigger) and is returned."""
@@ -175,7 +175,7 @@ def stream_price_lines(spark: SparkSession, dims_dir: str, retail_dir: str,
     writer = (with_header_arrivals(feed, dims_dir)
               .writeStream.foreachBatch(handle)
               .option("checkpointLocation", paths.checkpoint))
-    return _start(writer, available_now)
+    return start_stream(writer, available_now)
 
 
 def priced_table(spark: SparkSession, work: str) -> DataFrame:
@@ -235,7 +235,7 @@ def stream_units_by_category(spark: SparkSession, dims_dir: str, retail_dir: str
     writer = (with_header_arrivals(feed, dims_dir)
               .writeStream.foreachBatch(handle)
               .option("checkpointLocation", paths.checkpoint))
-    return _start(writer, available_now)
+    return start_stream(writer, available_now)
 
 
 def latest_report(spark: SparkSession, work: str) -> DataFrame:
@@ -313,7 +313,7 @@ def stream_revenue_by_day(spark: SparkSession, dims_dir: str, retail_dir: str,
     writer = (with_header_arrivals(feed, dims_dir)
               .writeStream.foreachBatch(handle)
               .option("checkpointLocation", paths.checkpoint))
-    return _start(writer, available_now)
+    return start_stream(writer, available_now)
 
 
 def stream_dedup_lines(spark: SparkSession, retail_dir: str, online_dir: str, work: str,
@@ -340,7 +340,7 @@ def stream_dedup_lines(spark: SparkSession, retail_dir: str, online_dir: str, wo
     writer = (line_feed(spark, retail_dir, online_dir, max_files_per_trigger)
               .writeStream.foreachBatch(handle)
               .option("checkpointLocation", StreamPaths(work).checkpoint))
-    return _start(writer, available_now)
+    return start_stream(writer, available_now)
 
 
 def delivered_lines(spark: SparkSession, work: str) -> DataFrame:
