@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from .plans import baskets as B
 from .plans import closings
 from .plans import customers as C
+from .plans import effects
 from .plans import geography as G
 from .plans import models as M
 from .plans import quality as Q
 from .plans import reports as R
+from .plans import repurchase
 from .plans import store as S
+from .plans import turnover
 from .plans.context import Sales
 from .plans.export import serve_reports_json as _serve
 from .plans.export import write_report_json
@@ -335,6 +338,38 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.cohort_retention(_sales(spark, data_dir))
 
 
+def customer_turnover(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Customers kept, gained and lost between any two months, estimated from a lasting summary per month."""
+    store = _output(spark, out, "customer-summaries")
+    turnover.summarise_months(_sales(spark, data_dir), store)
+    return turnover.customer_turnover(spark, store)
+
+
+def time_to_next_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of customers not yet back after so many days, with and without loyalty card."""
+    return repurchase.time_to_next_purchase(_sales(spark, data_dir))
+
+
+def purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that at least one in a hundred customers buys one after another on later days."""
+    return repurchase.purchase_sequences(_sales(spark, data_dir))
+
+
+def promo_effect_matched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units of promo baskets against those of like baskets without a code, per channel."""
+    return effects.promo_effect_matched(_sales(spark, data_dir))
+
+
+def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change in units, in percent, per percent of list price, per merchandise category."""
+    return effects.price_elasticity(_sales(spark, data_dir))
+
+
+def store_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks in which each store's revenue moved to a lasting new level."""
+    return effects.store_level_changes(_sales(spark, data_dir))
+
+
 def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel: buying customers, those with two or more purchases, and the rate."""
     return C.repeat_purchase_rate(_sales(spark, data_dir))

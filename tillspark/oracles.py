@@ -11,11 +11,13 @@ from __future__ import annotations
 
 from .plans import baskets as B
 from .plans import customers as C
+from .plans import effects
 from .plans import export as E
 from .plans import geography as G
 from .plans import pricing as P
 from .plans import quality as Q
 from .plans import reports as R
+from .plans import repurchase
 from .plans import store as S
 from .plans import wide as W
 
@@ -72,6 +74,8 @@ ORACLE_SQL: dict[str, str] = {
     "cohort_retention": C.COHORT_RETENTION_SQL,
     "repeat_purchase_rate": C.REPEAT_PURCHASE_RATE_SQL,
     "distinct_customers_by_month": C.DISTINCT_CUSTOMERS_BY_MONTH_SQL,
+    "time_to_next_purchase": repurchase.TIME_TO_NEXT_PURCHASE_SQL,
+    "promo_effect_matched": effects.PROMO_EFFECT_MATCHED_SQL,
     "basket_stats": B.BASKET_STATS_SQL,
     "product_pair_counts": B.PRODUCT_PAIR_COUNTS_SQL,
     "frequent_itemsets": B.FREQUENT_ITEMSETS_SQL,

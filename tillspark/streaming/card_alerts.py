@@ -43,8 +43,8 @@ def _watch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> It
     closes_at = 0
     for rows in batches:
         closes_at = int(rows["closes_at"].iloc[0])
-        for moment, province, n in rows.groupby(["moment", "province_id"]).size().reset_index().itertuples(index=False):
-            new.setdefault(int(moment), []).extend([int(province)] * int(n))
+        for moment, province in zip(rows["moment"].tolist(), rows["province_id"].tolist()):
+            new.setdefault(moment, []).append(province)
     changed = False
     for moment in sorted(new):
         if alerted_at is not None and moment != alerted_at:
