@@ -12,6 +12,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .plans import assortment
 from .plans import baskets as B
 from .plans import closings
 from .plans import customers as C
@@ -400,6 +401,16 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.frequent_itemsets(_sales(spark, data_dir), min_support=0.005)
 
 
+def core_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order in which products can be delisted while 80% of the baskets are still served."""
+    return assortment.core_range(_sales(spark, data_dir))
+
+
+def product_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that customers tend to put in the same basket."""
+    return assortment.product_communities(_sales(spark, data_dir))
+
+
 def approx_basket_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate basket-value quantiles per channel (Greenwald-Khanna sketches)."""
     return B.approx_basket_value_quantiles(_sales(spark, data_dir))
