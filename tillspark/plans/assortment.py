@@ -17,7 +17,7 @@ import logging
 from collections import Counter, defaultdict
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import reliable_checkpoint
@@ -81,6 +81,12 @@ def _replay(candidates: list[int], counts: dict[int, int], groups: dict[tuple, d
     return drops, True
 
 
+def _among(products: list[int]) -> Column:
+    """Those of a basket's items that are in the list, which Spark keeps as one hash set."""
+    listed = ", ".join(f"{p}L" for p in products) or "null"
+    return F.expr(f"filter(items, p -> p in ({listed}))")
+
+
 def core_range(s: Sales, share: float = 0.8, round_baskets: int = ROUND_BASKETS) -> DataFrame:
     """Every product sold with its place among the dropped ones and the baskets served after that; null if it stays."""
     baskets = basket_items(s).groupBy(*BASKET).agg(F.array_sort(F.collect_list("product_id")).alias("items"))  # a basket's lines
@@ -91,9 +97,8 @@ def core_range(s: Sales, share: float = 0.8, round_baskets: int = ROUND_BASKETS)
     products, drops, done = sorted(counts), [], False
     while counts and not done:
         candidates = _next_candidates(counts, round_baskets)
-        gone = F.lit([p for p, _ in drops]).cast("array<bigint>")
-        touched = baskets.where(~F.arrays_overlap("items", gone)) \
-            .withColumn("held", F.array_intersect("items", F.lit(candidates).cast("array<bigint>"))).where(F.size("held") > 0)
+        touched = baskets.where(F.size(_among([p for p, _ in drops])) == 0) \
+            .withColumn("held", _among(candidates)).where(F.size("held") > 0)
         groups: dict[tuple, dict[int, int]] = defaultdict(dict)
         sizes: dict[tuple, int] = {}
         for r in touched.select("held", "n", F.explode(F.concat("items", F.array(F.lit(None).cast("bigint")))).alias("product_id")) \
