@@ -13,6 +13,8 @@ from tillspark.plans import customers as C
 from tillspark.plans.context import Sales
 from tillspark.sources.tables import SalesData
 
+from .builders import dataset, ts
+
 
 @pytest.fixture(scope="module", params=["sf001", "odd_dir"])
 def sales(request, spark):
@@ -50,7 +52,6 @@ def test_approx_top_products_bounds(sales):
              .agg(F.sum("quantity").alias("u")).collect()}
     total = sum(exact.values())
     rows = B.approx_top_products(sales).collect()
-    assert len(rows) <= 20
     got = {r.product_id: r.units_est for r in rows}
     for pid, u in exact.items():
         if u >= 0.02 * total:
@@ -60,6 +61,13 @@ def test_approx_top_products_bounds(sales):
         assert abs(est - exact[pid]) <= 0.01 * exact[pid]
 
 
+def test_no_best_seller_is_left_out(spark):
+    """Thirty products with 2 % of the units each, and forty with 1 % or less."""
+    lines = [(1, p, 20, ts(0)) for p in range(30)] + [(2, 100 + p, 10 if p % 2 else 9, ts(0)) for p in range(40)]
+    found = B.approx_top_products(Sales(dataset(spark, store_lines=lines)))
+    assert [r.product_id for r in found.collect()] == [*range(30), *range(101, 140, 2)]
+
+
 def test_sample_is_reproducible_and_sized(sales):
     a = B.sample_lines_by_channel(sales, 0.01, seed=42)
     b = B.sample_lines_by_channel(sales, 0.01, seed=42)

@@ -14,7 +14,8 @@ from decimal import Decimal as D
 
 import pytest
 
-from tillspark.plans import closings, customers, geography, reports
+from tillspark.plans import closings, customers, geography, quality, reports
+from tillspark.plans import wide as wide_table
 from tillspark.plans.context import Sales
 
 from .builders import dataset, sample_tables, ts
@@ -67,3 +68,59 @@ def test_late_header_moves_its_line_to_the_month_of_sale(spark, scratch):
         (APRIL, None, 1, D("50.00"))], key=str)
     assert rows(closings.monthly_closings(data, scratch)) == expected
     assert rows(closings.monthly_closings(data, scratch)) == expected  # loading again changes nothing
+
+
+def test_wide_table_of_sample(spark):
+    """Lines of unknown products or categories drop out; a missing header, store or customer leaves nulls."""
+    wide = wide_table.sales_wide(Sales(dataset(spark, **sample_tables())))
+    columns = ["doc_id", "product_id", "merchandise", "quantity", "unit_price", "discount_pct", "first_name", "store_province",
+               "customer_region"]
+    assert rows(wide.select(*columns)) == sorted([
+        (5001, 2001, "tops", 2, D("48.00"), 20, "Name1", "Alfa", "North"),
+        (5001, 2002, "tops", 1, D("40.00"), 20, "Name1", "Alfa", "North"),
+        (5001, 2003, "footwear", 1, D("79.99"), 20, "Name1", "Alfa", "North"),
+        (5001, 2004, "footwear", 3, D("90.00"), 10, "Name1", "Alfa", "North"),
+        (5002, 2005, "tops", 4, D("13.99"), 30, None, "Alfa", None),
+        (5003, 2003, "footwear", 5, D("120.00"), None, None, "Alfa", None),
+        (5004, 2002, "tops", 2, D("50.00"), None, "Name1", None, "North"),
+        (5999, 2001, "tops", 1, D("60.00"), None, None, None, None),
+        (6001, 2002, "tops", 1, D("40.00"), 20, "Name1", None, "North"),
+        (6001, 2004, "footwear", 1, D("90.00"), 10, "Name1", None, "North"),
+        (6002, 2004, "footwear", 2, D("100.00"), None, "Name2", None, "South"),
+        (6003, 2001, "tops", 1, D("42.00"), 30, "Name3", None, "North"),
+        (6004, 2002, "tops", 1, D("50.00"), None, None, None, None)], key=str)
+    boots = wide.where("doc_id = 5001 and product_id = 2003").first()
+    assert tuple(boots) == (
+        "retail", 5001, 2003, "Boot", "B2", D("99.99"), 1002, "Shoes", "donna", "footwear", 1, D("79.99"), 20, MARCH, False,
+        4001, "Name1", "Last1", "c1@example.com", "000 1", True, 2, "Beta", "North", 3001, "Main street 1", 1, "Alfa", "North")
+
+
+def flawed_tables() -> dict[str, list[tuple]]:
+    """The sample with one more flaw of every kind that the checks look for."""
+    tables = sample_tables()
+    tables["categories"] += [(1004, "Shirts", "uomo", "tops"), (1005, "Bags", "bimbo", "bags"), (1006, None, "donna", "bags")]
+    tables["products"] += [(2007, "N" * 101, "B1", D("0.00"), 1001), (2008, None, "B1", D("-1.00"), 1001)]
+    tables["receipts"] += [(5005, dt.date(2024, 12, 31), True, 4002, 3001, ts(0)), (5006, dt.date(2025, 9, 30), True, 4999, 3999, ts(0))]
+    return tables
+
+
+def test_quality_checks_of_flawed_sample(spark):
+    data = dataset(spark, **flawed_tables())
+    nulls = {(r.table_name, r.column_name): r.null_count for r in quality.check_not_null(data).collect() if r.null_count}
+    assert nulls == {("categories", "category_name"): 1, ("products", "product_name"): 1, ("receipts", "promo"): 1,
+                     ("shoppers", "last_name"): 1, ("shoppers", "mail"): 1, ("shoppers", "phone"): 2, ("shoppers", "has_card"): 1,
+                     ("store_lines", "quantity"): 1, ("web_orders", "sale_date"): 1}
+    assert rows(quality.check_pk_lines(data)) == [("retail", 5001, 2004, 2, 1), ("retail", 5003, 2003, 2, 2)]
+    assert rows(quality.check_pk_tables(data)) == [("shoppers", 4002, 2, 1)]
+    assert rows(quality.check_unique_pair(data)) == [("Shirts", "uomo", 2)]
+    assert rows(quality.check_orphans(data)) == [
+        ("products.category_id", 1999, 1), ("receipts.customer_id", 4999, 1), ("receipts.store_id", 3999, 1),
+        ("store_lines.product_id", 2099, 1), ("store_lines.receipt_id", 5999, 1), ("stores.province_id", 9, 1),
+        ("web_orders.customer_id", 4999, 1)]
+    assert rows(quality.check_length(data)) == [("products", "product_name", 2007, 101)]
+    assert rows(quality.check_domain(data)) == [
+        ("categories", "gender", 1), ("products", "price", 2), ("receipts", "date", 1), ("store_lines", "quantity", 1),
+        ("web_lines", "quantity", 1), ("web_orders", "date", 0)]
+    assert rows(quality.check_loyalty_receipts(data)) == [(5005, 4002, 3001)]
+    assert rows(quality.quality_report(data)) == [("card", 1), ("domain", 6), ("length", 1), ("not_null", 10), ("orphans", 7),
+                                                  ("pk", 2), ("unique_pair", 1)]

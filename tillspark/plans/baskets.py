@@ -133,18 +133,17 @@ def approx_basket_value_quantiles(s: Sales, quantiles: tuple[float, ...] = (0.5,
             .orderBy("channel", "q"))
 
 
-def approx_top_products(s: Sales, keep_share: float = 0.01, top: int = 20) -> DataFrame:
-    """Best-selling products by units, at most ``top`` rows, one pass over lines.
+def approx_top_products(s: Sales, keep_share: float = 0.01) -> DataFrame:
+    """Every product that makes up at least ``keep_share`` of all units, best sellers first, from one pass over lines.
 
     Units per product are summed with partial aggregation (the per-product
-    state is bounded by the catalog), which makes the estimate exact; products
-    below ``keep_share`` of all units are left out.
+    state is bounded by the catalog), which makes the estimate exact.
     """
     per_product = reliable_checkpoint(
         s.lines.groupBy("product_id").agg(F.sum("quantity").alias("_units")))
     total = per_product.agg(F.sum("_units")).first()[0] or 0
     return (per_product.filter(F.col("_units") >= F.lit(total * keep_share))
-            .orderBy(F.desc("_units"), "product_id").limit(top)
+            .orderBy(F.desc("_units"), "product_id")
             .select("product_id", F.col("_units").cast("double").alias("units_est")))
 
 
