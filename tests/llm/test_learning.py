@@ -38,6 +38,8 @@ def test_texts_without_letters_or_labels(spark):
     assert {r.lang_pred for r in language.identify(docs, *language.train_model(docs.limit(0))).collect()} == {"und"}
     found = {r.doc_id: r.lang_pred for r in language.identify(docs, *language.train_model(docs)).collect()}
     assert found == {1: "und", 2: "und", 3: "und", 4: "xx"}
+    marks = spark.createDataFrame([(i, mark) for i, mark in enumerate("½²Ⅷ①1_")], "doc_id long, text string")
+    assert {r.lang_pred for r in language.identify(marks, *language.train_model(docs)).collect()} == {"und"}
 
 
 def _page(i: int, body: str) -> tuple:

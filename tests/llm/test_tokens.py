@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 import os
+import random
 from collections import defaultdict
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from tillspark.llm import packing, staging, token_store
+from tillspark.llm import packing, staging, token_store, tokenizing
 
 from .rows import corpus, documents
 
 
 def _ids(rows, end):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return [(i, tokenizer.encode(t or "", add_special_tokens=False).ids + [end]) for i, t in rows]
 
 
@@ -37,6 +37,20 @@ def test_store_returns_every_document_in_order(spark):
     assert few == {r.doc_id: r.start for r in found if r.doc_id in (43, 44)}
 
 
+def test_ids_equal_those_of_the_library():
+    """Random mixes of all white space, words and the string of a special token."""
+    definition = tokenizing.tokenizer_json()
+    tokenizer, encoder = Tokenizer.from_str(definition), tokenizing.Encoder(definition)
+    rng = random.Random(4)
+    spaces = [c for c in map(chr, range(0x3001)) if c.isspace()]
+    parts = [" "] * 40 + spaces + ["a", "é", "don't", "12", "½", "...", "<|endoftext|>", "日本"] * 5
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(20_000)]
+    for at in range(0, len(texts), 500):
+        got = [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts[at:at + 500])]
+        assert got == [e.ids for e in tokenizer.encode_batch(texts[at:at + 500], add_special_tokens=False)]
+    assert encoder.encode([None, "", " "]) == [b"", b"", encoder.encode([" "])[0]]
+
+
 def test_store_of_an_empty_table(spark):
     path = staging.new_path(spark, "store")
     token_store.write_store(documents(spark, corpus()).limit(0), path)

@@ -13,7 +13,6 @@ labelled text everything is ``und``.  Repeated rows get equal results.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +27,6 @@ HIDDEN = 8
 STEPS = 150
 BATCH = 256
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 class ByteGru:
@@ -150,7 +148,7 @@ def label_texts(model: ByteGru, texts: list[str | None]) -> tuple[np.ndarray, np
             owners.clear()
 
     for i, text in enumerate(texts):
-        if text and _LETTER.search(text):
+        if text and any(map(str.isalpha, text)):
             data = text.encode("utf-8", "surrogatepass")
             lengths[i] = len(data)
             for at in range(0, len(data), SPAN):

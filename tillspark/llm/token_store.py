@@ -5,7 +5,7 @@ the compression dictionary and its SHA-256.  ``blocks`` holds the documents in
 ascending id order; a row is one block: the dictionary's hash, the documents'
 ids, their token counts, the offset index (one more entry than documents) and
 the payload, the frames one after the other.  A frame is the document's ids as
-little-endian unsigned 32-bit integers.  ``first_id`` and ``last_id`` let
+little-endian unsigned integers of 16 bits, or 32 for a larger vocabulary.  ``first_id`` and ``last_id`` let
 Parquet skip blocks, and the offset index leads to one short document without
 decompressing its neighbours.
 
@@ -45,14 +45,22 @@ DECODED = "doc_id bigint, start bigint, n_tokens bigint, token_ids binary"
 
 def train_dictionary(texts: list[str], definition: str, end_id: int) -> bytes:
     """A zstandard dictionary from serialized id arrays; empty if there is too little to learn from."""
-    end = np.array([end_id], "<u4").tobytes()
-    samples = [ids + end for ids in tokenizing.encoder(definition).encode(texts) if len(ids) > 32]
+    encoder, end = tokenizing.encoder(definition), np.array([end_id], "<u4").tobytes()
+    samples = [_narrow(ids + end, encoder) for ids in encoder.encode(texts) if len(ids) > 32]
     if len(samples) < 20 or sum(map(len, samples)) < 8 * 1024:
         return b""
     size = min(DICTIONARY_BYTES, sum(map(len, samples)) // 8)
     return zstandard.train_dictionary(size, samples).as_bytes()
 
 
+def _narrow(ids: bytes, encoder: tokenizing.Encoder) -> bytes:
+    return np.frombuffer(ids, "<u4").astype("<u2").tobytes() if len(encoder.n_bytes) <= 1 << 16 else ids
+
+
+def _wide(ids: bytes, count: int) -> bytes:
+    return np.frombuffer(ids, "<u2").astype("<u4").tobytes() if len(ids) == 2 * count else ids
+
+
 def _compressor(dictionary: bytes):
     return zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
 
@@ -74,7 +82,7 @@ def _encode(definition: str, dictionary: bytes, end_id: int, bounds: list[int]):
                 shards = np.searchsorted(bounds, keys.fill_null(-2**63).to_numpy(), side="left")
                 yield pa.record_batch([
                     keys, pa.array(shards, pa.int32()), pa.array([len(x) // 4 for x in ids], pa.int64()),
-                    pa.array([packer.compress(x) for x in ids], pa.binary())],
+                    pa.array([packer.compress(_narrow(x, encoder)) for x in ids], pa.binary())],
                     names=["id", "shard", "n_tokens", "frame"])
     return run
 
@@ -114,15 +122,22 @@ _BLOCK_SCHEMA = pa.schema([
     ("payload", pa.binary())])
 
 
+def _sample(docs: DataFrame) -> list[str]:
+    """A span of each of the ``DICTIONARY_DOCUMENTS`` texts whose ids hash lowest; only hashes are ranked."""
+    some = docs.where("length(text) > 0").withColumn("at", F.xxhash64("id"))
+    last = [row[0] for row in some.select("at").orderBy("at").limit(DICTIONARY_DOCUMENTS).collect()][-1:]
+    start = 1 + F.pmod(F.xxhash64("id", F.lit(1)), F.greatest(F.length("text") - DICTIONARY_CHARS + 1, F.lit(1)))
+    span = F.col("text").substr(start.cast("int"), F.lit(DICTIONARY_CHARS))
+    return [row[0] for row in some.where(F.col("at") <= (last[0] if last else 0)).select(span).limit(DICTIONARY_DOCUMENTS).collect()]
+
+
 def write_store(docs: DataFrame, path: str, tokenizer: str | None = None, end_id: int = END_ID,
                 id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode every text and write the store at ``path`` (which must not exist yet)."""
     spark = docs.sparkSession
     definition = tokenizing.tokenizer_json(tokenizer)
     docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    sample = (docs.where("length(text) > 0").select(F.substring("text", 1, DICTIONARY_CHARS).alias("text"), "id")
-              .orderBy(F.xxhash64("id"), "id").limit(DICTIONARY_DOCUMENTS).select("text"))
-    dictionary = train_dictionary([row[0] for row in sample.collect()], definition, end_id)
+    dictionary = train_dictionary(_sample(docs), definition, end_id)
     digest = hashlib.sha256(dictionary).hexdigest()
     spark.createDataFrame([(digest, bytearray(dictionary))], "sha256 string, dictionary binary") \
         .coalesce(1).write.parquet(f"{path}/dictionary")
@@ -152,7 +167,7 @@ def _decode(dictionary: bytes, wanted: frozenset[int] | None, digest_only: bool)
                 starts = row["start"] + np.cumsum([0, *row["n_tokens"]])
                 chosen = [i for i, key in enumerate(row["ids"]) if wanted is None or key in wanted]
                 payload, offsets = memoryview(row["payload"]), row["offsets"]
-                ids = [unpacker.decompress(payload[offsets[i]:offsets[i + 1]]) for i in chosen]
+                ids = [_wide(unpacker.decompress(payload[offsets[i]:offsets[i + 1]]), row["n_tokens"][i]) for i in chosen]
                 last = pa.array([zlib.crc32(x) for x in ids], pa.int64()) if digest_only else pa.array(ids, pa.binary())
                 yield pa.record_batch([
                     pa.array([row["ids"][i] for i in chosen], pa.int64()), pa.array(starts[chosen], pa.int64()),

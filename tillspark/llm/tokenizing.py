@@ -1,10 +1,10 @@
 """Whole texts to token ids with a byte-level BPE file of the tokenizers library.
 
 The library spends most of its time on words it has seen before.  Its split
-pattern always starts a new piece at a single space, so a text cut before
-each space encodes to the same ids word by word; each distinct word is
-encoded once and its ids are reused.  Runs of spaces are the exception: such
-texts are encoded in one go.
+pattern starts a new piece at a space unless more white space follows, so a text
+cut before each space encodes to the same ids word by word; each distinct word is
+encoded once and its ids are reused.  Texts with a space before other white space,
+or with the string of a special token, are encoded in one go.
 """
 
 from __future__ import annotations
@@ -32,14 +32,13 @@ class Encoder:
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, number in vocabulary.items():
             self.n_bytes[number] = len(token)  # byte-level tokens have one character a byte
-        self.space = {"": self._whole([" "])[0]}
-        self.before: dict[str, bytes] = {}
-        self.known: dict[str, bytes] = dict(self.space)
+        self.before: dict[str, bytes | None] = {}
+        self.known: dict[str, bytes | None] = {}  # None: depends on what stands around the word
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes()
@@ -47,6 +46,9 @@ class Encoder:
 
     def _learn(self, words: list[str]) -> None:
         """Encode words, each with the space before it, many to a call, and cut the ids apart."""
+        bound = {w for w in words if not w or w[0].isspace() or any(s in w for s in self.special)}
+        self.known.update(dict.fromkeys(bound))
+        words = [w for w in words if w not in bound]
         groups = [words[i:i + WORDS_PER_CALL] for i in range(0, len(words), WORDS_PER_CALL)]
         texts = [" " + " ".join(group) for group in groups]
         for group, text, ids in zip(groups, texts, self._whole(texts)):
@@ -58,19 +60,23 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; a null or empty text has none."""
-        plain = [bool(t) and "  " not in t for t in texts]
-        parts = [t.split(" ") if p else None for t, p in zip(texts, plain)]
+        parts = [t.split(" ") if t else [""] for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
-            self.before, self.known = self.known, dict(self.space)
-        new = set().union(*(p[1:] for p in parts if p)).difference(self.known)
+            self.before, self.known = self.known, {}
+        new = set().union(*(p[1:] for p in parts)).difference(self.known)
         again = new.intersection(self.before)
         self.known.update(zip(again, map(self.before.__getitem__, again)))
         self._learn(list(new.difference(again)))
-        firsts = iter(self._whole([p[0] for p in parts if p]))
-        others = iter(self._whole([t for t, p in zip(texts, plain) if t and not p]))
-        get = self.known.__getitem__
-        return [next(firsts) + b"".join(map(get, p[1:])) if p else next(others) if t else b""
-                for t, p in zip(texts, parts)]
+        get, found, whole = self.known.__getitem__, [], []
+        for i, (first, part) in enumerate(zip(self._whole([p[0] for p in parts]), parts)):
+            try:
+                found.append(first + b"".join(map(get, part[1:])))
+            except TypeError:  # a word without ids of its own
+                found.append(b"")
+                whole.append(i)
+        for i, ids in zip(whole, self._whole([texts[i] for i in whole])):
+            found[i] = ids
+        return found
 
 
 _ENCODERS: dict[int, Encoder] = {}
