@@ -8,7 +8,8 @@ Each candidate is then extended to its full windows and compared word by word.
 
 Words are runs of letters, digits and anything outside ASCII, with A-Z in
 lower case.  A null text has no words and is clean; an item without words
-matches nothing; repeated items count once.  Only Spark functions are used.
+matches nothing; repeated items count once.  Every row is judged by its own text,
+also if its id is null or repeated.  Only Spark functions are used.
 """
 
 from __future__ import annotations
@@ -48,8 +49,11 @@ def _window_at(w: Column, i: Column, length: Column) -> Column:
 
 def find_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW, id_col: str = "doc_id",
                text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """Per document its words, how many of them an item's window covers, and those items."""
-    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    """Per row its words, how many of them an item's window covers, and those items.
+
+    ``text_hash`` tells rows with one id apart.
+    """
+    docs = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
     items = (items.select(F.col(item_col).cast("string").alias("item_id"), words(F.col(item_text_col)).alias("w"))
              .where("size(w) > 0")
              .withColumn("length", F.least(F.size("w"), F.lit(window)))
@@ -65,12 +69,22 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW, id_col:
         own = own.when(F.col("length") == n, _whole_hashes(F.col("w"), n))
     item_prints = staging.stored(items.select("item_id", F.explode(own).alias("print")).distinct(), "prints")
 
-    doc_prints = docs.select("doc_id", F.explode(E.let(words(F.col("text")), all_prints)).alias("print"))
-    met = doc_prints.join(item_prints, "print").select("doc_id", "item_id").distinct()
+    doc_prints = docs.select("doc_id", "text_hash", F.explode(E.let(words(F.col("text")), all_prints)).alias("print"))
+    met = doc_prints.join(item_prints, "print").select("doc_id", "text_hash", "item_id").distinct()
     candidates = met.join(items.select("item_id", "length", "windows").distinct(), "item_id") \
-        .groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "length", "windows")).alias("items"))
-    return docs.join(staging.stored(candidates, "candidates"), "doc_id", "left") \
-        .select("doc_id", E.let(words(F.col("text")), lambda w: _extend(w, F.col("items"))).alias("r")).select("doc_id", "r.*")
+        .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")) \
+        .agg(F.collect_list(F.struct("item_id", "length", "windows")).alias("items"))
+    candidates = staging.stored(candidates, "candidates").hint("merge")  # one per leaking text, so they grow with the texts
+    return docs.join(candidates, docs["doc_id"].eqNullSafe(candidates["_id"]) & (docs["text_hash"] == candidates["_hash"]), "left") \
+        .select("doc_id", "text_hash", E.let(words(F.col("text")), lambda w: _extend(w, F.col("items"))).alias("r")) \
+        .select("doc_id", "text_hash", "r.*")
+
+
+def without_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows that hold a passage of an item."""
+    leaks = find_leaks(docs, items, id_col=id_col, text_col=text_col).where("n_hit > 0") \
+        .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+    return docs.join(leaks, docs[id_col].eqNullSafe(leaks["_id"]) & (F.xxhash64(docs[text_col]) == leaks["_hash"]), "left_anti")
 
 
 def _extend(w: Column, items: Column) -> Column:

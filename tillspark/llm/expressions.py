@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
+#: Matches that are placed together; their spans are joined in lists of this length, so work grows with their number.
+CHUNK = 256
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -47,7 +49,8 @@ def matches(text: Column, pattern: str, kind: str) -> Column:
     """Non-overlapping matches from left to right as (kind, start, end, value), counted in code points."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>").alias("spans"))
+    spans = "array<struct<kind:string,start:int,end:int,value:string>>"
+    none = F.array().cast(spans)
 
     def add(done: Column, value: Column, gap: Column) -> Column:
         first = done["at"] + F.length(gap)
@@ -55,12 +58,22 @@ def matches(text: Column, pattern: str, kind: str) -> Column:
         span = F.struct(F.lit(kind).alias("kind"), first.alias("start"), last.alias("end"), value.alias("value"))
         return F.struct(last.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    def place(values: Column) -> Column:
+    def place_chunk(done: Column, pairs: Column, i: Column) -> Column:
+        start = F.struct(done["at"].alias("at"), none.alias("spans"))
+        placed = F.aggregate(F.slice(pairs, i * CHUNK + 1, CHUNK), start, lambda done, p: add(done, p["value"], p["gap"]))
+        return let(placed, lambda new: F.struct(
+            new["at"].alias("at"), F.concat(done["lists"], F.array(new["spans"])).alias("lists")))
+
+    def place(pairs: Column) -> Column:
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{spans}>").alias("lists"))
+        chunks = positions(F.ceil(F.size(pairs) / CHUNK).cast("int"))
+        return F.aggregate(chunks, start, lambda done, i: place_chunk(done, pairs, i), lambda done: F.flatten(done["lists"]))
+
+    def placed(values: Column) -> Column:
         pairs = F.arrays_zip(values.alias("value"), F.slice(gaps, 1, F.size(values)).alias("gap"))
-        return F.when(F.size(values) == 0, start["spans"]).otherwise(
-            F.aggregate(pairs, start, lambda done, p: add(done, p["value"], p["gap"]), lambda done: done["spans"]))
+        return F.when(F.size(values) == 0, none).otherwise(let(pairs, place))
 
-    return let(found, place)
+    return let(found, placed)
 
 
 def count_kind(spans: Column, kind: str) -> Column:

@@ -182,10 +182,10 @@ def train_model(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def identify(docs: DataFrame, model: ByteGru | None, languages: list[str], text_col: str = "text") -> DataFrame:
-    """``docs`` with the columns ``lang_pred`` and ``score``."""
+    """``docs`` with the columns ``lang_pred`` and ``score``, which replace any of these names."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*languages, UNDETERMINED], object)
-        for batch in batches:
+        for batch in (whole.slice(at, 500) for whole in batches for at in range(0, whole.num_rows, 500)):
             texts = batch.column(batch.schema.get_field_index(text_col)).to_pylist()
             if model is None:
                 best, score = np.full(len(texts), -1), np.zeros(len(texts))

@@ -87,11 +87,12 @@ def disclosing_terms(docs: DataFrame, open_bits: float = OPEN_BITS) -> DataFrame
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, text, entities, terms): pattern spans and disclosing terms of each text."""
     docs = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    marked = docs.select("doc_id", F.explode(_terms(F.col("text"))).alias("term")) \
-        .join(disclosing_terms(docs), "term").groupBy("doc_id").agg(F.collect_set("term").alias("names"))
+    marked = docs.select(F.xxhash64("text").alias("text_key"), F.explode(_terms(F.col("text"))).alias("term")) \
+        .join(disclosing_terms(docs), "term").groupBy("text_key").agg(F.collect_set("term").alias("names"))
+    marked = staging.stored(marked, "marked")  # few texts; once stored, Spark knows how few and need not move the others
     terms = F.filter(E.matches(F.col("text"), TERM, "term"), lambda s: F.array_contains(F.col("names"), s["value"]))
     none = F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>")
-    return docs.join(marked, "doc_id", "left").select(
+    return docs.join(marked, F.xxhash64("text") == F.col("text_key"), "left").select(
         "doc_id", "text", entity_spans(F.col("text")).alias("entities"),
         F.when(F.col("names").isNull(), none).otherwise(terms).alias("terms"))
 

@@ -17,7 +17,7 @@ _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _IS_SPACE = bytes(int(b in SPACES) for b in range(256))
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, 256, dtype=np.uint64)
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 
 class _Powers:

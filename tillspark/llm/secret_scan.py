@@ -9,7 +9,8 @@ with its owner looks live.  Pattern spans are always reported; ``mixed`` spans o
 if they look live.  ``redact`` removes what looks live.
 
 A null text counts as empty; a null owner or repository counts as one of its
-own.  Only Spark functions are used.
+own.  Every row is judged by its own text, also if its id is null or repeated.
+Only Spark functions are used.
 """
 
 from __future__ import annotations
@@ -48,18 +49,22 @@ def candidate_spans(text: Column) -> Column:
 
 def find_secrets(docs: DataFrame, few_owners: int = FEW_OWNERS, id_col: str = "doc_id", text_col: str = "text",
                  owner_col: str = "source", repository_col: str = "source") -> DataFrame:
-    """Per document its ``spans`` and, in ``live``, those whose value few owners hold."""
+    """Per row its pattern spans, ``base``, and in ``live`` all spans whose value few owners hold.
+
+    ``text_hash`` tells rows with one id apart.
+    """
     found = staging.stored(docs.select(
-        F.col(id_col).alias("doc_id"), F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"),
+        F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"),
         F.coalesce(F.col(repository_col).cast("string"), F.lit("")).alias("repository"),
         candidate_spans(F.coalesce(F.col(text_col), F.lit(""))).alias("spans")), "secrets")
-    values = found.select("doc_id", "owner", "repository", F.explode(F.array_distinct("spans.value")).alias("value"))
+    values = found.select("doc_id", "text_hash", "owner", "repository", F.explode(F.array_distinct("spans.value")).alias("value"))
     spread = values.groupBy("value", "owner", "repository").agg(F.lit(1)).groupBy("value") \
         .agg(F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories"))
     few = spread.where((F.col("owners") <= few_owners) & (F.col("repositories") <= few_owners)).select("value")
-    live = values.join(few, "value").groupBy("doc_id").agg(F.collect_set("value").alias("own"))
-    return found.join(live, "doc_id", "left").select(
-        "doc_id", F.filter("spans", lambda s: s["kind"] != "mixed").alias("base"),
+    live = values.join(few, "value").groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")) \
+        .agg(F.collect_set("value").alias("own"))
+    return found.join(live, found["doc_id"].eqNullSafe(live["_id"]) & (found["text_hash"] == live["_hash"]), "left").select(
+        "doc_id", "text_hash", F.filter("spans", lambda s: s["kind"] != "mixed").alias("base"),
         F.coalesce(F.filter("spans", lambda s: F.array_contains(F.col("own"), s["value"])),
                    F.slice("spans", 1, 0)).alias("live"))
 
@@ -68,10 +73,11 @@ def redact(docs: DataFrame, few_owners: int = FEW_OWNERS, id_col: str = "doc_id"
            owner_col: str = "source", repository_col: str = "source") -> DataFrame:
     """``docs`` with live-looking secrets in the text replaced by their kind; all rows and columns stay."""
     live = find_secrets(docs, few_owners, id_col, text_col, owner_col, repository_col) \
-        .where(F.size("live") > 0).groupBy("doc_id").agg(F.first("live").alias("_live")) \
-        .withColumnRenamed("doc_id", "_doc_id")
+        .where(F.size("live") > 0).groupBy(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash")) \
+        .agg(F.first("live").alias("_live"))  # rows with equal id and text have equal spans
     text = F.when(F.col("_live").isNull(), F.col(text_col)).otherwise(E.replaced(F.col(text_col), F.col("_live")))
-    return docs.join(live, F.col(id_col) == F.col("_doc_id"), "left").withColumn(text_col, text).drop("_live", "_doc_id")
+    same = F.col(id_col).eqNullSafe(F.col("_doc_id")) & (F.xxhash64(text_col) == F.col("_text_hash"))
+    return docs.join(live, same, "left").withColumn(text_col, text).drop("_live", "_doc_id", "_text_hash")
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
