@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 #: Distinct words after which a Python worker starts a new memory; words still
 #: in use move over from the one before.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 150_000
 WORDS_PER_CALL = 400
 
 
