@@ -182,7 +182,8 @@ def _verify(percent: int):
 
 def _groups(docs: DataFrame, candidates: DataFrame, banded: DataFrame, percent: int) -> DataFrame:
     """(node, component) of verified near duplicates among the candidates."""
-    groups = components(_compare(docs, _blocks(candidates.withColumn("known", F.col("node")), 0), percent))
+    blocks = _blocks(candidates.withColumn("known", F.col("node")), 0).hint("merge")  # they grow with the texts
+    groups = components(_compare(docs, blocks, percent))
     wide = staging.stored(candidates.join(
         candidates.groupBy("component").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK), "component")
         .join(banded, F.col("node") == F.col("rep")).select("component", "node", "band"), "wide")
