@@ -31,7 +31,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates, and one row of each document."""
-    copies = near_duplicates.near_duplicates(docs, percent=COPY_PERCENT).where(~F.col("kept")).select("doc_id").distinct()
+    copies = near_duplicates.near_duplicates(docs, percent=COPY_PERCENT).where(~F.col("kept")).select("doc_id").distinct().hint("merge")
     named = docs.where("doc_id is not null").join(copies, "doc_id", "left_anti") \
         .withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"])
     return named.select(docs.columns).union(docs.where("doc_id is null"))
