@@ -54,7 +54,8 @@ class Feed:
 
 
 @pytest.fixture()
-def feed(spark, scratch):
+def feed(spark, scratch, monkeypatch):
+    monkeypatch.setattr(S, "COMPACT_EVERY", 2)  # so that the few batches of a test are compacted as well
     return Feed(spark, scratch)
 
 

@@ -38,6 +38,8 @@ from .feeds import line_feed, with_header_arrivals
 RAW_COLUMNS = ["channel", "doc_id", "product_id", "quantity", "loaded_at"]
 RAW_SCHEMA = "channel string, doc_id bigint, product_id bigint, quantity int, loaded_at timestamp"
 NO_IDS = (1, 0)  # an empty range
+#: Batches after which the priced-line table is compacted, so a lookup reads at most so many folders.
+COMPACT_EVERY = 20
 
 
 @dataclass
@@ -144,6 +146,8 @@ class _PricingBatch:
 
     def merge(self, priced: DataFrame, batch_id: int) -> None:
         self.table.merge(priced, version=batch_id + 1)
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            self.table.compact()
 
 
 def start_stream(writer, available_now: bool) -> StreamingQuery:
@@ -305,7 +309,7 @@ def stream_revenue_by_day(spark: SparkSession, dims_dir: str, retail_dir: str,
                      .groupBy("sale_date").agg(F.sum("revenue").alias("revenue"),
                                                F.sum("priced").alias("priced")))
             delta.write.mode("overwrite").parquet(delta_dir)
-        table.merge(priced, version=batch_id + 1)
+        job.merge(priced, batch_id)
         _add_to_report(spark, paths, batch_id, spark.read.parquet(delta_dir),
                        ["sale_date"], ["revenue", "priced"])
 
