@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import math
+import random
+import re
+from collections import Counter
+from xml.etree import ElementTree
+
 import numpy as np
 
 from tillspark.llm import language, main_text
@@ -71,4 +77,59 @@ def test_importance_does_not_depend_on_the_size_of_the_host(spark):
     pages = spark.range(40000).selectExpr(
         "concat('host', id % 2) AS host", "id DIV 2 AS i").where("host = 'host0' or i < 100").selectExpr(
         "host", "concat('<div class=strap>Buy</div><h1>Part ', i % 4, '</h1><p>Story ', i, '</p>') AS html")
-    assert {r.host: r.cut for r in main_text.unimportant_nodes(pages).collect()} == {"host0": ["/div.strap"], "host1": ["/div.strap"]}
+    assert {r.host: r.cut for r in main_text.unimportant_branches(pages).collect()} == {"host0": ["/div.strap"], "host1": ["/div.strap"]}
+
+
+def _texts(spark, pages):
+    return {r.page_id: r.text for r in main_text.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+
+
+def test_names_that_only_resemble_page_furniture(spark):
+    bodies = ["<div class='has-sidebar'><article><p>Story</p></article></div>",
+              "<article><div class='post-header'><h1>Title</h1></div><div class=header>By me</div><p>Story</p></article>",
+              "<div class='share-price'>12.50</div><p>Story</p>",
+              "<form id=page><div class=sidebar><main><p>Story</p></main></div><p>Search</p></form>",
+              "<header><h1>Site</h1></header><p>Story</p><div class='site-footer'>Imprint</div>"
+              "<div id=comments-list><article><p>First!</p></article></div>",
+              "<article><p>Story</p></article><section class=comments><article class=comment><p>First!</p></article></section>"]
+    assert _texts(spark, [_page(i, b) for i, b in enumerate(bodies)]) == {
+        0: "Story", 1: "Title By me Story", 2: "12.50 Story", 3: "Story", 4: "Story", 5: "Story"}
+
+
+def test_branches_equal_those_of_a_plain_tree(spark):
+    """Random pages of invented elements, judged node by node from the leaves up."""
+    rng = random.Random(3)
+    fixed = "<div class=a><ul><li>Home</li><li>Help</li></ul></div>"
+    bodies = [fixed + "".join(f"<div class=b{'x' * rng.randint(0, 2)}>" + f"<p>{rng.choice('uvw')}</p>" * rng.randint(1, 2) + "</div>"
+                              for _ in range(2)) + "<div class=c><h2>Offer</h2>" + f"<h3>{'n' if i % 30 else 'o'}</h3></div><p>{i}</p>"
+              for i in range(60)]
+    seen: dict[str, dict[str, list]] = {}
+    for body in bodies:
+        root = ElementTree.fromstring(re.sub(r"class=(\w+)", r"class='\1'", f"<x>{body}</x>"))
+        page: dict[tuple, list] = {}
+
+        def walk(node, path):
+            if (node.text or "").strip():
+                page.setdefault((path, "text"), []).append(node.text)
+            for child in node:
+                look = child.tag + ("." + child.get("class") if child.get("class") else "")
+                page.setdefault((path, "children"), []).append(look)
+                walk(child, f"{path}/{look}")
+
+        walk(root, "")
+        for (path, kind), shown in page.items():
+            seen.setdefault(path, {}).setdefault(kind, []).append(tuple(shown))
+
+    def own(path):
+        best = 0.0
+        for versions in seen[path].values():
+            shares = [c / len(versions) for c in Counter(versions).values()]
+            best = max(best, 1.0 if len(versions) < 10 else min(1.0, -sum(s * math.log(s) for s in shares) / math.log(10)))
+        return best
+
+    expected = {path: max(own(p) for p in seen if p == path or p.startswith(path + "/")) for path in seen}
+    tree = main_text.style_tree(spark.createDataFrame([("h", b) for b in bodies], "host string, html string"))
+    found = {r.path: r.importance for r in tree.collect()}
+    assert found.keys() == expected.keys() and all(abs(found[p] - expected[p]) < 1e-9 for p in found)
+    cut = {p for p in found if found[p] < main_text.IMPORTANCE}
+    assert cut == {"/div.a", "/div.a/ul", "/div.a/ul/li", "/div.c", "/div.c/h2", "/div.c/h3"}
