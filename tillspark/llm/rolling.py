@@ -85,6 +85,14 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mix((sums[size:] - sums[:n]) * down[:n])
 
 
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each run ``values[start:end]``."""
+    up, down = _POWERS.upto(len(values) + 1)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * up[:len(values)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def text_batches(texts: list[str | None], limit: int = BATCH_BYTES) -> Iterator[tuple[int, int]]:
     """Cut a list of texts into runs of about ``limit`` characters (at least one text each)."""
     start, held = 0, 0
