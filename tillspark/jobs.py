@@ -17,6 +17,7 @@ from .plans import baskets as B
 from .plans import closings
 from .plans import customers as C
 from .plans import effects
+from .plans import erasure
 from .plans import geography as G
 from .plans import models as M
 from .plans import quality as Q
@@ -37,6 +38,7 @@ log = logging.getLogger(__name__)
 
 REPRICE_CUTOFF = "2025-07-01 00:00:00"
 SCORING_DAY = "2025-08-31"
+INACTIVE_BEFORE = "2025-04-01"
 
 
 def _sales(spark: SparkSession, data_dir: str) -> Sales:
@@ -96,6 +98,11 @@ def monthly_closings(spark: SparkSession, data_dir: str, out: str | None = None)
     return closings.monthly_closings(_data(spark, data_dir), _output(spark, out, "closings"))
 
 
+def erase_inactive_customers(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store shoppers and control table without the personal details of customers who stopped buying."""
+    return erasure.erase_inactive_customers(_sales(spark, data_dir), INACTIVE_BEFORE, _output(spark, out, "erasure"))
+
+
 def serve_reports_json(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish the nine dashboard reports as JSON record folders; one row per report."""
     return _serve(_sales(spark, data_dir), _output(spark, out, "reports-json"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from .plans import baskets as B
 from .plans import customers as C
+from .plans import erasure
 from .plans import effects
 from .plans import export as E
 from .plans import geography as G
@@ -28,6 +29,7 @@ ORACLE_SQL: dict[str, str] = {
     "load_typed_tables": S.LOAD_TYPED_TABLES_SQL,
     "ingest_sale_lines": S.INGEST_SALE_LINES_SQL,
     "sales_wide": W.SALES_WIDE_SQL,
+    "erase_inactive_customers": erasure.ERASED_SHOPPERS_SQL,
     "serve_reports_json": E.SERVE_REPORTS_JSON_SQL,
     "units_by_category": R.UNITS_BY_CATEGORY_SQL,
     "units_by_product": R.UNITS_BY_PRODUCT_SQL,
