@@ -1,62 +1,51 @@
 """Alerts on loyalty cards used on one day in stores of different provinces.
 
-Receipts are watched as they arrive, in the order of ``loaded_at``.  For every
-card and day the stream remembers how many receipts and which provinces it has
-seen; the moment a second province turns up, it raises the alert.  A day is
-closed ``allowed_days`` after it ended: a timer then forgets it, and receipts
-that come later go to a side table and change nothing.
+Receipts are watched as they arrive, in the order of ``loaded_at``.  Every batch
+writes down the receipts of all card days still open, its own and those of the
+batch before, and raises the alerts of the days that it brought receipts for: the
+moment at which a second province turned up, with what had arrived by then.  A day is
+closed ``allowed_days`` after it ended: later batches no longer carry it along, and
+receipts that come later go to a side table and change nothing.
 
 Receipts of one moment may be split over two batches.  An alert raised at that
 moment is then written again with the full count, and readers see the latest
 state of each alert, once.  Batches write to folders of their own, named by batch,
-so one that is repeated after a crash replaces its own rows.
+so one that is repeated after a crash replaces its own rows.  Of ``seen`` only the
+newest folder is ever read again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..session import complete_numbers, shared_dir
 from ..sources.tables import SalesData
 from .feeds import receipt_feed
 from .jobs import start_stream
 
+CARD_DAY = ["customer_id", "sale_date"]
 _ALERT = "customer_id bigint, sale_date date, moment bigint, receipts bigint, provinces bigint"
-_SEEN = "alerted_at bigint, receipts bigint, provinces array<bigint>"
-#: Receipts may arrive this much out of order before a timer takes a day for closed.
+_SEEN = "customer_id bigint, sale_date date, deadline timestamp, loaded_at timestamp, province_id bigint, receipts bigint, batch bigint"
+#: Receipts may arrive this much out of order before a day is taken for closed.
 SLACK = "1 day"
 
 
-def _watch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a batch's receipts of one card and day to what is remembered of it; returns its alert if that changed."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    alerted_at, receipts, provinces = state.get if state.exists else (None, 0, [])
-    new: dict[int, list[int]] = {}
-    closes_at = 0
-    for rows in batches:
-        closes_at = int(rows["closes_at"].iloc[0])
-        for moment, province in zip(rows["moment"].tolist(), rows["province_id"].tolist()):
-            new.setdefault(moment, []).append(province)
-    changed = False
-    for moment in sorted(new):
-        if alerted_at is not None and moment != alerted_at:
-            continue
-        receipts += len(new[moment])
-        provinces = sorted({*provinces, *new[moment]})
-        if len(provinces) > 1:
-            alerted_at, changed = moment, True
-    state.update((alerted_at, receipts, provinces))
-    state.setTimeoutTimestamp(max(closes_at, state.getCurrentWatermarkMs() + 1))
-    if changed:
-        yield pd.DataFrame([(*key, alerted_at, receipts, len(provinces))], columns=["customer_id", "sale_date", "moment", "receipts", "provinces"])
+def _open_days(seen: DataFrame) -> DataFrame:
+    """What was seen of the card days that were not closed when the last of it arrived."""
+    latest = seen.agg(F.max("loaded_at").alias("_latest"))
+    return seen.join(F.broadcast(latest), F.col("deadline") > F.col("_latest") - F.expr(f"interval {SLACK}")).drop("_latest")
+
+
+def _alerts(seen: DataFrame, batch_id: int) -> DataFrame:
+    """Alerts of the card days for which the batch brought receipts."""
+    entered = seen.groupBy(*CARD_DAY, "province_id").agg(F.min("loaded_at").alias("entered"), F.max("batch").alias("batch"))
+    raised = (entered.groupBy(*CARD_DAY)
+              .agg(F.get(F.sort_array(F.collect_list("entered")), F.lit(1)).alias("alerted_at"), F.max("batch").alias("_batch"))
+              .where((F.col("_batch") == batch_id) & F.col("alerted_at").isNotNull()))
+    return (seen.join(raised, CARD_DAY).where("loaded_at <= alerted_at").groupBy(*CARD_DAY, F.unix_micros("alerted_at").alias("moment"))
+            .agg(F.sum("receipts").alias("receipts"), F.count_distinct("province_id").alias("provinces")))
 
 
 def _card_receipts(receipts: DataFrame, data: SalesData, allowed_days: int) -> DataFrame:
@@ -72,16 +61,18 @@ def stream_card_alerts(spark: SparkSession, dims_dir: str, receipts_dir: str, wo
     """Watch arriving receipts; alerts and too-late receipts are written below ``work``."""
     shared_dir(spark)
     receipts = _card_receipts(receipt_feed(spark, receipts_dir, max_files_per_trigger), SalesData(spark, dims_dir), allowed_days)
-    alerts = (receipts.where("loaded_at < deadline").withWatermark("loaded_at", SLACK)
-              .select("customer_id", "sale_date", "province_id", F.unix_micros("loaded_at").alias("moment"),
-                      F.unix_millis("deadline").alias("closes_at"), "loaded_at")
-              .groupBy("customer_id", "sale_date")
-              .applyInPandasWithState(_watch, _ALERT, _SEEN, "update", GroupStateTimeout.EventTimeTimeout))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{work}/alerts/batch={batch_id}")
-
-    watching = alerts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", f"{work}/checkpoint")
+        rows = batch.select(*CARD_DAY, "deadline", "loaded_at", "province_id", F.lit(1).cast("bigint").alias("receipts"),
+                            F.lit(batch_id).cast("bigint").alias("batch"))
+        for earlier in [n for n in complete_numbers(spark, f"{work}/seen", "number") if n < batch_id][-1:]:
+            rows = rows.unionByName(_open_days(spark.read.schema(_SEEN).parquet(f"{work}/seen/number={earlier}")))
+        (rows.groupBy(*CARD_DAY, "deadline", "loaded_at", "province_id").agg(F.sum("receipts").alias("receipts"), F.max("batch").alias("batch"))
+         .write.mode("overwrite").parquet(f"{work}/seen/number={batch_id}"))
+        seen = spark.read.schema(_SEEN).parquet(f"{work}/seen/number={batch_id}")
+        _alerts(seen, batch_id).write.mode("overwrite").parquet(f"{work}/alerts/batch={batch_id}")
+
+    watching = receipts.where("loaded_at < deadline").writeStream.foreachBatch(write).option("checkpointLocation", f"{work}/checkpoint")
     late = receipts.where("loaded_at >= deadline").drop("deadline").writeStream.format("parquet") \
         .option("path", f"{work}/late").option("checkpointLocation", f"{work}/late-checkpoint")
     return [start_stream(writer, available_now) for writer in (watching, late)]
