@@ -68,6 +68,8 @@ def test_late_header_moves_its_line_to_the_month_of_sale(spark, scratch):
         (APRIL, None, 1, D("50.00"))], key=str)
     assert rows(closings.monthly_closings(data, scratch)) == expected
     assert rows(closings.monthly_closings(data, scratch)) == expected  # loading again changes nothing
+    stored = {name for kind in ("staged", "others") for name in data.spark.read.parquet(f"{scratch}/{kind}").columns}
+    assert not stored & {"first_name", "last_name", "mail", "phone"}  # figures need no personal details
 
 
 def test_wide_table_of_sample(spark):

@@ -5,8 +5,13 @@ only its own lines and the stored lines whose header it brings, so the store
 gets just these rows and the figures just their difference: what the lines are
 worth now less what they counted for before.
 
+A header comes once.  So the lines of the delivery's own headers are new, or were
+waiting for them; only the rest, mostly late corrections, is looked up among earlier
+headers and stored lines.
+
 Layout below the store's folder: ``priced_lines`` (see ``PricedLineTable``),
-``staged/delivery=<yyyymm>`` with a delivery's priced lines and
+``staged/delivery=<yyyymm>`` with a delivery's lines priced by its own headers,
+``unmatched`` and ``others`` with the rest, before and after the look at earlier headers, and
 ``closings/delivery=<yyyymm>`` with the figures after it.  The figures are
 written before the lines are merged, and both only once, so a delivery that is
 loaded again, or repeated after a crash, changes nothing.
@@ -20,9 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.pricing import line_revenue
-from ..operators.lines import HEADER_KEY, sale_headers, tag_lines
+from ..operators.lines import LINE_KEY, ONLINE, RETAIL, tag_lines
 from ..session import complete_numbers, is_complete
 from ..sources.tables import SalesData
+from .pricing import PRICED_COLUMNS
 from .store import PricedLineTable, price_rows
 
 FEEDS = ("store_lines", "web_lines", "receipts", "web_orders")
@@ -49,31 +55,49 @@ def _worth(lines: DataFrame, sign: int) -> DataFrame:
                         (revenue * sign).cast("decimal(38,2)").alias("revenue"))
 
 
+def _with_headers_of(data: SalesData, lines: DataFrame) -> SalesData:
+    """The same data with the headers cut to those of the lines."""
+    def ids(channel: str, name: str) -> DataFrame:
+        return lines.where(F.col("channel") == channel).select(F.col("doc_id").alias(name))
+
+    return data.replace(receipts=data.receipts.join(ids(RETAIL, "receipt_id"), "receipt_id", "left_semi"),
+                        web_orders=data.web_orders.join(ids(ONLINE, "order_id"), "order_id", "left_semi"))
+
+
 def load_delivery(data: SalesData, store: str, month: dt.date) -> None:
     """Apply the delivery of one month to the store that the earlier ones left."""
     spark, number = data.spark, month.year * 100 + month.month
     table = PricedLineTable(spark, f"{store}/priced_lines")
-    staged, closing = f"{store}/staged/delivery={number}", f"{store}/closings/delivery={number}"
+    staged, others, closing = (f"{store}/{kind}/delivery={number}" for kind in ("staged", "others", "closings"))
+
+    def price(known: SalesData, lines: DataFrame, path: str) -> DataFrame:
+        price_rows(known, lines, detail=True).select(*PRICED_COLUMNS, "sale_date", "header_found").write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
     if not is_complete(spark, closing):
         start, end = (f"timestamp'{day} 00:00:00'" for day in (month, (month + dt.timedelta(days=31)).replace(day=1)))
         brought = _feeds(data, f"loaded_at >= {start} and loaded_at < {end}")
         lines = tag_lines(brought.store_lines, brought.web_lines)
-        if table.exists():
-            headers = sale_headers(brought.receipts, brought.web_orders)
-            lines = lines.union(table.read().join(headers, HEADER_KEY, "left_semi").select(*LINE_COLUMNS))
-        price_rows(_feeds(data, f"loaded_at < {end}"), lines, detail=True).write.mode("overwrite").parquet(staged)
-
-        changed = spark.read.parquet(staged)
-        known = _feeds(data, f"loaded_at < {start}")
-        dates = sale_headers(known.receipts, known.web_orders).select(*HEADER_KEY, "sale_date")
-        figures = _worth(changed, 1).union(_worth(table.previous_rows(changed).join(dates, HEADER_KEY, "left"), -1))
-        for earlier in [n for n in complete_numbers(spark, f"{store}/closings", "delivery") if n < number][-1:]:
-            figures = figures.union(spark.read.parquet(f"{store}/closings/delivery={earlier}")
-                                    .select("sale_month", "lines", "revenue"))
+        earlier = [n for n in complete_numbers(spark, f"{store}/closings", "delivery") if n < number][-1:]
+        waiting = [spark.read.parquet(f"{store}/others/delivery={n}").where("not header_found") for n in earlier]
+        for w in waiting:
+            lines = lines.union(w.select(*LINE_COLUMNS))
+        own = price(brought, lines, staged)
+        own.where("not header_found").select(*LINE_COLUMNS).write.mode("overwrite").parquet(f"{store}/unmatched/delivery={number}")
+        rest = spark.read.parquet(f"{store}/unmatched/delivery={number}")
+        rest = price(_with_headers_of(_feeds(data, f"loaded_at < {start}"), rest), rest, others)
+
+        late = rest.where("header_found")
+        replaced = table.previous_rows(late).join(late.select(*LINE_KEY, "sale_date"), LINE_KEY)
+        figures = _worth(own.where("header_found"), 1).union(_worth(rest, 1)).union(_worth(replaced, -1))
+        for w in waiting:
+            figures = figures.union(_worth(w, -1))
+        for n in earlier:
+            figures = figures.union(spark.read.parquet(f"{store}/closings/delivery={n}").select("sale_month", "lines", "revenue"))
         (figures.groupBy("sale_month").agg(F.sum("lines").alias("lines"), F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
          .where("lines > 0").select(F.lit(month).alias("delivery_month"), "*").coalesce(1)
          .write.mode("overwrite").parquet(closing))
-    table.merge(spark.read.parquet(staged), version=number)
+    table.merge(spark.read.parquet(staged).where("header_found").union(spark.read.parquet(others)), version=number)
 
 
 def monthly_closings(data: SalesData, store: str) -> DataFrame:
