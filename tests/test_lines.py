@@ -46,3 +46,11 @@ def test_later_zero_quantity_does_not_remove_the_line(spark):
     got = sorted(map(tuple, current_lines(spark.createDataFrame(rows, SCHEMA))
                      .select("channel", "quantity").collect()))
     assert got == [("online", 3), ("retail", 4)]
+
+
+def test_current_lines_of_a_header_stay_together(spark):
+    """Whatever follows per header, such as the join with the headers, needs no further shuffle of the lines."""
+    raw = spark.range(2000).selectExpr("if(id % 2 = 0, 'retail', 'online') AS channel", "id % 50 AS doc_id", "id AS product_id", "1 AS quantity",
+                                       "timestamp'2025-03-01 10:00:00' AS loaded_at")
+    plan = current_lines(raw).groupBy("channel", "doc_id").count()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
