@@ -8,6 +8,7 @@ from tests.builders import dataset, ts
 from tests.test_plans import plan_text
 from tillspark import jobs
 from tillspark.operators import lines
+from tillspark.plans import assortment
 
 
 def test_more_lines_mean_more_tasks(spark, monkeypatch):
@@ -22,3 +23,7 @@ def test_more_lines_mean_more_tasks(spark, monkeypatch):
 
 def test_card_holders_are_looked_up_after_adding_up(spark, sf0001):
     assert re.search(r"Keys \[2\]: \[store_id#\d+L, customer_id#\d+L\]", plan_text(jobs.store_card_share(spark, sf0001)))
+
+
+def test_common_products_are_dropped_many_at_a_time():
+    assert len(assortment._next_candidates({p: 10**6 for p in range(100)}, 5_000)) == 50

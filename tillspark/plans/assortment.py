@@ -24,8 +24,8 @@ from ..session import reliable_checkpoint
 from .baskets import BASKET, basket_items
 from .context import Sales
 
-#: Baskets whose candidates a round may look at together; at least ``FEWEST`` candidates are.
-ROUND_BASKETS = 20_000
+#: Groups of baskets that a round may count together; at least ``FEWEST`` candidates are looked at.
+ROUND_BASKETS = 200_000
 FEWEST = 8
 #: Gains in modularity below this are taken for none.
 NO_GAIN = 1e-8
@@ -34,10 +34,14 @@ log = logging.getLogger(__name__)
 
 
 def _next_candidates(counts: dict[int, int], round_baskets: int) -> list[int]:
-    """The products that the fewest baskets hold, as many as a round can replay."""
+    """The products that the fewest baskets hold, as many as a round can replay.
+
+    Baskets are counted by the products they share with a candidate, so however many
+    hold it, they give about one count per product.
+    """
     chosen, held = [], 0
     for count, product in heapq.nsmallest(len(counts), ((n, -p) for p, n in counts.items())):
-        held += count
+        held += min(count, len(counts))
         if len(chosen) >= FEWEST and held > round_baskets:
             break
         chosen.append(-product)
