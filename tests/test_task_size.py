@@ -21,6 +21,12 @@ def test_more_lines_mean_more_tasks(spark, monkeypatch):
     assert sorted(current.collect()) == expected and len(expected) == 100
 
 
+def test_purchase_dates_need_no_shoppers_and_no_sort_of_lines(spark, sf0001):
+    for job in (jobs.repeat_purchase_rate, jobs.distinct_customers_by_month):
+        text = plan_text(job(spark, sf0001))
+        assert "shoppers.parquet" not in text and "Window" not in text, job.__name__
+
+
 def test_card_holders_are_looked_up_after_adding_up(spark, sf0001):
     assert re.search(r"Keys \[2\]: \[store_id#\d+L, customer_id#\d+L\]", plan_text(jobs.store_card_share(spark, sf0001)))
 

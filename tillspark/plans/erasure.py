@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ..operators.lines import unique_shoppers
 from ..sources.schemas import SCHEMAS
 from .context import Sales
-from .customers import purchases
+from .customers import purchase_dates
 from .pricing import PRICED_LINES_CTE
 from .wide import sales_wide
 
@@ -35,7 +35,7 @@ def without_details(s: Sales, before: str) -> DataFrame:
 
     Shoppers who never bought anything stay as they are.
     """
-    inactive = purchases(s, with_spend=False).groupBy("customer_id").agg(F.max("sale_date").alias("_last")) \
+    inactive = purchase_dates(s).groupBy("customer_id").agg(F.max("sale_date").alias("_last")) \
         .where(F.col("_last") < F.lit(before).cast("date")).select("customer_id", F.lit(True).alias("_inactive"))
     shoppers = unique_shoppers(s.data.shoppers).join(inactive, "customer_id", "left") \
         .withColumn("erased", F.coalesce("_inactive", F.lit(False)))

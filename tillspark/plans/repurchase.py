@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..operators.lines import unique_shoppers
 from ..session import reliable_checkpoint
 from .context import Sales
-from .customers import PURCHASES_SQL, purchases
+from .customers import PURCHASES_SQL, purchase_dates
 
 FIRST_DAY, LAST_DAY = "2025-01-01", "2025-09-30"
 
@@ -26,7 +26,7 @@ FIRST_DAY, LAST_DAY = "2025-01-01", "2025-09-30"
 def time_to_next_purchase(s: Sales, first_day: str = FIRST_DAY, last_day: str = LAST_DAY) -> DataFrame:
     """Per kind of customer and number of days: purchase days still at risk, returns, open ones, share not back."""
     last = F.lit(last_day).cast("date")
-    days = purchases(s, with_spend=False).where(F.col("sale_date").between(F.lit(first_day).cast("date"), last)) \
+    days = purchase_dates(s).where(F.col("sale_date").between(F.lit(first_day).cast("date"), last)) \
         .select("customer_id", "sale_date").distinct()
     following = F.lead("sale_date").over(Window.partitionBy("customer_id").orderBy("sale_date"))  # at most one row a day
     cards = unique_shoppers(s.data.shoppers).select("customer_id", "has_card")
