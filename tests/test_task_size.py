@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import re
 
-from tests.builders import dataset, ts
+from tests.builders import dataset, sample_tables, ts
 from tests.test_plans import plan_text
 from tillspark import jobs
 from tillspark.operators import lines
 from tillspark.plans import assortment
+from tillspark.plans import models as M
 
 
 def test_more_lines_mean_more_tasks(spark, monkeypatch):
@@ -31,5 +32,17 @@ def test_card_holders_are_looked_up_after_adding_up(spark, sf0001):
     assert re.search(r"Keys \[2\]: \[store_id#\d+L, customer_id#\d+L\]", plan_text(jobs.store_card_share(spark, sf0001)))
 
 
+def test_recommendations_split_many_ratings_into_more_blocks(spark, monkeypatch):
+    asked, fit = {}, M.ALS
+    monkeypatch.setattr(M, "ALS", lambda **settings: asked.update(settings) or fit(**settings))
+    monkeypatch.setattr(M, "BLOCK_RATINGS", 1)
+    tables = sample_tables()
+    tables["receipts"] = [(n, None, False, 4001 + n % 2, 3001, ts(0)) for n in range(12)]
+    tables["store_lines"] = [(n, 2001 + n // 2, 1, ts(0)) for n in range(12)]
+    tables["web_lines"] = []
+    assert M.product_recommendations(dataset(spark, **tables), top=2, rank=2).count() == 6
+    assert asked["numUserBlocks"] == asked["numItemBlocks"] == 12
+
+
 def test_common_products_are_dropped_many_at_a_time():
     assert len(assortment._next_candidates({p: 10**6 for p in range(100)}, 5_000)) == 50
