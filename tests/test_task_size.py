@@ -8,8 +8,9 @@ from tests.builders import dataset, sample_tables, ts
 from tests.test_plans import plan_text
 from tillspark import jobs
 from tillspark.operators import lines
-from tillspark.plans import assortment
+from tillspark.plans import assortment, repurchase
 from tillspark.plans import models as M
+from tillspark.plans.context import Sales
 
 
 def test_more_lines_mean_more_tasks(spark, monkeypatch):
@@ -46,3 +47,14 @@ def test_recommendations_split_many_ratings_into_more_blocks(spark, monkeypatch)
 
 def test_common_products_are_dropped_many_at_a_time():
     assert len(assortment._next_candidates({p: 10**6 for p in range(100)}, 5_000)) == 50
+
+
+def test_rare_sequences_are_not_stored(spark, monkeypatch):
+    stored, keep = [], repurchase.reliable_checkpoint
+    monkeypatch.setattr(repurchase, "reliable_checkpoint", lambda df: stored.append(keep(df)) or stored[-1])
+    tables = {"receipts": [(10 * c + d, ts(d).date(), False, c, 1, ts(d)) for c in range(1, 5) for d in range(3)],
+              "store_lines": [(10 * c + d, d if d < 2 else c, 1, ts(d)) for c in range(1, 5) for d in range(3)]}
+    tables["store_lines"] = [(r, 100 + p, q, t) for r, p, q, t in tables["store_lines"]]
+    repurchase.purchase_sequences(Sales(dataset(spark, **tables)), least_share=0.5).collect()
+    followed = {tuple(r["items"]) for df in stored if "complete" in df.columns for r in df.select("items").collect()}
+    assert (100, 101) in followed and not any(p > 101 for items in followed for p in items[1:])

@@ -15,7 +15,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..operators.lines import unique_shoppers
+from ..operators.lines import HEADER_KEY, sale_headers, unique_shoppers
 from ..session import reliable_checkpoint
 from .context import Sales
 from .customers import PURCHASES_SQL, purchase_dates
@@ -46,7 +46,8 @@ def time_to_next_purchase(s: Sales, first_day: str = FIRST_DAY, last_day: str =
 
 def purchase_sequences(s: Sales, least_share: float = 0.01) -> DataFrame:
     """Sequences of two or more products that at least ``least_share`` of all customers follow."""
-    dated = s.current.where("header_found and customer_id is not null and sale_date is not null")
+    headers = sale_headers(s.data.receipts, s.data.web_orders).where("customer_id is not null and sale_date is not null")
+    dated = s.valid_rows.join(headers.select(*HEADER_KEY, "customer_id", "sale_date"), HEADER_KEY)
     bought = reliable_checkpoint(dated.groupBy("customer_id", "product_id")
                                  .agg(F.array_sort(F.collect_set("sale_date")).alias("dates")))  # at most one a day
     least = max(1, math.ceil(least_share * bought.select("customer_id").distinct().count() - 1e-9))
@@ -59,16 +60,17 @@ def purchase_sequences(s: Sales, least_share: float = 0.01) -> DataFrame:
         # A sequence can only be common if it still is without its first product.
         endings = frequent.select(F.slice("items", 1, F.size("items") - 1).alias("start"), F.element_at("items", -1).alias("product_id"))
         shorter = F.slice("items", 2, F.size("items") - 1)
-        grown = (follows.join(bought, "customer_id").withColumn("start", shorter).join(endings, ["start", "product_id"], "left_semi")
+        later = (follows["customer_id"] == bought["customer_id"]) & (F.element_at("dates", -1) > F.col("complete"))
+        grown = (follows.join(bought, later).drop(bought["customer_id"]).withColumn("start", shorter).join(endings, ["start", "product_id"], "left_semi")
                  .withColumn("complete", F.array_min(F.filter("dates", lambda day: day > F.col("complete")))).where("complete is not null")
                  .select("customer_id", F.concat("items", F.array("product_id")).alias("items"), "complete"))
-        grown = reliable_checkpoint(grown)
+        # Most sequences are rare: they are counted, not stored, and only the common ones are followed further.
         found = reliable_checkpoint(grown.groupBy("items").agg(F.count("*").alias("customers")).where(F.col("customers") >= least))
         levels.append(found)
         if found.isEmpty():
             break
         frequent = found.select("items")
-        follows = grown.join(frequent, "items", "left_semi")
+        follows = reliable_checkpoint(grown.join(frequent, "items", "left_semi"))
     result = levels[0]
     for level in levels[1:]:
         result = result.union(level)
