@@ -8,9 +8,10 @@ from tests.builders import dataset, sample_tables, ts
 from tests.test_plans import plan_text
 from tillspark import jobs
 from tillspark.operators import lines
-from tillspark.plans import assortment, repurchase
+from tillspark.plans import assortment, erasure, repurchase
 from tillspark.plans import models as M
 from tillspark.plans.context import Sales
+from tillspark.sources.tables import SalesData
 
 
 def test_more_lines_mean_more_tasks(spark, monkeypatch):
@@ -58,3 +59,7 @@ def test_rare_sequences_are_not_stored(spark, monkeypatch):
     repurchase.purchase_sequences(Sales(dataset(spark, **tables)), least_share=0.5).collect()
     followed = {tuple(r["items"]) for df in stored if "complete" in df.columns for r in df.select("items").collect()}
     assert (100, 101) in followed and not any(p > 101 for items in followed for p in items[1:])
+
+
+def test_inactive_customers_are_found_without_a_sort_of_lines(spark, sf0001):
+    assert "Window" not in plan_text(erasure.without_details(Sales(SalesData(spark, sf0001)), "2025-04-01"))
