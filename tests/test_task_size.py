@@ -10,6 +10,7 @@ from tillspark import jobs
 from tillspark.operators import lines
 from tillspark.plans import assortment, erasure, repurchase
 from tillspark.plans import models as M
+from tillspark.plans import store
 from tillspark.plans.context import Sales
 from tillspark.sources.tables import SalesData
 
@@ -61,5 +62,10 @@ def test_rare_sequences_are_not_stored(spark, monkeypatch):
     assert (100, 101) in followed and not any(p > 101 for items in followed for p in items[1:])
 
 
+def test_validation_shuffles_lines_once(spark, sf0001):
+    text = plan_text(store.validate_lines(SalesData(spark, sf0001)))
+    assert not re.search(r"hashpartitioning\([^)]*loaded_at", text)
+
+
 def test_inactive_customers_are_found_without_a_sort_of_lines(spark, sf0001):
     assert "Window" not in plan_text(erasure.without_details(Sales(SalesData(spark, sf0001)), "2025-04-01"))
