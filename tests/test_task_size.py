@@ -67,5 +67,10 @@ def test_validation_shuffles_lines_once(spark, sf0001):
     assert not re.search(r"hashpartitioning\([^)]*loaded_at", text)
 
 
+def test_estimated_buyers_need_no_shoppers_and_no_sort_of_lines(spark, sf0001):
+    text = plan_text(jobs.approx_distinct_customers_by_month(spark, sf0001))
+    assert "shoppers.parquet" not in text and "Window" not in text
+
+
 def test_inactive_customers_are_found_without_a_sort_of_lines(spark, sf0001):
     assert "Window" not in plan_text(erasure.without_details(Sales(SalesData(spark, sf0001)), "2025-04-01"))
