@@ -7,6 +7,7 @@ import re
 from tests.builders import dataset, sample_tables, ts
 from tests.test_plans import plan_text
 from tillspark import jobs
+from tillspark.llm import personal_data, staging
 from tillspark.operators import lines
 from tillspark.plans import assortment, erasure, repurchase
 from tillspark.plans import models as M
@@ -62,6 +63,20 @@ def test_rare_sequences_are_not_stored(spark, monkeypatch):
     assert (100, 101) in followed and not any(p > 101 for items in followed for p in items[1:])
 
 
+def test_only_words_near_entities_are_shuffled(spark, monkeypatch):
+    plans, keep = {}, staging.stored
+    monkeypatch.setattr(staging, "stored", lambda df, name: plans.update({name: plan_text(df)}) or keep(df, name))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:  # the address and the name are made up for the test
+        docs = spark.createDataFrame([(1, "Write to Annabella at anna@example.com today")], "doc_id long, text string")
+        found = personal_data.find_personal_data(docs).first()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(found["entities"]) == 1
+    assert re.search(r"BroadcastHashJoin LeftSemi", plans["disclosing"])
+
+
 def test_validation_shuffles_lines_once(spark, sf0001):
     text = plan_text(store.validate_lines(SalesData(spark, sf0001)))
     assert not re.search(r"hashpartitioning\([^)]*loaded_at", text)

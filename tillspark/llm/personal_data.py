@@ -77,9 +77,10 @@ def disclosing_terms(docs: DataFrame, open_bits: float = OPEN_BITS) -> DataFrame
     together = around.distinct().groupBy("entity", "term").agg(F.count("*").alias("n_both")) \
         .groupBy("term").agg(F.max("n_both").alias("n_both")).withColumn("word", F.lower("term"))
     together = staging.stored(together, "terms")
+    # The vocabulary near entities goes to every task, so that no other word of the texts is ever shuffled.
     words = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lower))
     everywhere = docs.select(F.xxhash64("text").alias("text_key"), F.explode(words).alias("word")) \
-        .join(together.select("word"), "word").distinct().groupBy("word").agg(F.count("*").alias("n_term"))
+        .join(F.broadcast(together.select("word")), "word", "left_semi").distinct().groupBy("word").agg(F.count("*").alias("n_term"))
     left_open = F.log2((F.col("n_term") + 2) / (F.col("n_both") + 1))
     return staging.stored(together.join(everywhere, "word").where(left_open <= open_bits).select("term"), "disclosing")
 
@@ -88,7 +89,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """(doc_id, text, entities, terms): pattern spans and disclosing terms of each text."""
     docs = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     marked = docs.select(F.xxhash64("text").alias("text_key"), F.explode(_terms(F.col("text"))).alias("term")) \
-        .join(disclosing_terms(docs), "term").groupBy("text_key").agg(F.collect_set("term").alias("names"))
+        .join(F.broadcast(disclosing_terms(docs)), "term").groupBy("text_key").agg(F.collect_set("term").alias("names"))
     marked = staging.stored(marked, "marked")  # few texts; once stored, Spark knows how few and need not move the others
     terms = F.filter(E.matches(F.col("text"), TERM, "term"), lambda s: F.array_contains(F.col("names"), s["value"]))
     none = F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>")
