@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,6 +85,18 @@ def test_stream_units_by_category_equals_batch(spark, feed):
     assert rows(S.latest_report(spark, feed.work).orderBy("merchandise")) == want
 
 
+def test_large_batches_store_each_line_once(spark, feed, monkeypatch):
+    monkeypatch.setattr(S, "FEW_ROWS", 0)
+    feed.arrive(first=True)
+    feed.arrive(first=False)
+    S.stream_units_by_category(spark, feed.dims, feed.retail, feed.online, feed.work)
+    want = rows(R.units_by_category(Sales(dataset(spark, **feed.tables))))
+    assert rows(S.latest_report(spark, feed.work).orderBy("merchandise")) == want
+    holding = {f.relative_to(feed.work).parts[0] for f in Path(feed.work).rglob("*.parquet")
+               if f.is_file() and "quantity" in pq.read_schema(f).names and pq.read_metadata(f).num_rows}
+    assert holding <= {"priced_lines", "pending"}
+
+
 def test_stream_revenue_by_day_drops_too_late_rows(spark, feed):
     # Made-up correction of line (5001, 2001) arriving 40 days after the sale.
     feed.tables["store_lines"] = feed.tables["store_lines"] + [

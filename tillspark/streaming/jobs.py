@@ -14,23 +14,24 @@
   delivered rows lacks.
 
 ``foreachBatch`` sinks are at-least-once; every batch writes to folders named
-by its batch id and the merge is idempotent, and each batch's report change
-is computed once and stored before the merge, so a replayed batch neither
-loses nor double counts.
+by its batch id and the merge is idempotent.  Each batch's report change is
+stored once and compares the batch with earlier versions of the table only,
+so a replayed batch neither loses nor double counts.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.pricing import DEFAULT_TIERS, DiscountTiers, line_revenue
-from ..operators.lines import LINE_KEY, ONLINE, RETAIL, id_bounds, sale_headers
-from ..plans.pricing import PRICED_COLUMNS
-from ..plans.store import PricedLineTable, price_rows
+from ..operators.asof import price_intervals
+from ..operators.lines import LINE_KEY, ONLINE, RETAIL, by_header, current_lines, id_bounds
+from ..plans.pricing import PRICED_COLUMNS, attach_headers, price_attached, price_lines, pricing_headers
+from ..plans.store import PricedLineTable
 from ..session import complete_numbers, is_complete, shared_dir
 from ..sources.tables import SalesData
 from .feeds import line_feed, with_header_arrivals
@@ -40,6 +41,10 @@ RAW_SCHEMA = "channel string, doc_id bigint, product_id bigint, quantity int, lo
 NO_IDS = (1, 0)  # an empty range
 #: Batches after which the priced-line table is compacted, so a lookup reads at most so many folders.
 COMPACT_EVERY = 20
+#: Rows of a batch up to which its header ids are sent to every task.
+FEW_ROWS = 200_000
+#: States of a row in the daily revenue.
+WAITING, LATE, COUNTED = "waiting", "late", "counted"
 
 
 @dataclass
@@ -84,12 +89,12 @@ class _PricingBatch:
     """
 
     def __init__(self, spark: SparkSession, dims_dir: str, paths: StreamPaths,
-                 tiers: DiscountTiers):
+                 tiers: DiscountTiers, extra: tuple[str, ...] = ("waiting",), valid: str = "true"):
         self.spark = spark
         self.dims_dir = dims_dir
         self.paths = paths
         self.tiers = tiers
-        self.table = PricedLineTable(spark, paths.table)
+        self.table = PricedLineTable(spark, paths.table, extra, valid)
 
     def pending_before(self, batch_id: int) -> DataFrame:
         """Raw rows still waiting for a header after the previous batch."""
@@ -103,49 +108,50 @@ class _PricingBatch:
         did, then read it.  A replayed batch thus reuses what its first attempt
         decided, even if dimension tables changed in between."""
         if not is_complete(self.spark, path):
-            build().write.mode("overwrite").parquet(path)
+            build().write.mode("overwrite").option("compression", "zstd").parquet(path)
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(path)
 
-    def stage_rows(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """The batch plus pending rows, written once so every later step reads
-        the same rows and Spark knows their size."""
-        return self.once(self.paths.batch_dir("rows", batch_id),
-                         lambda: rows.select(*RAW_COLUMNS)
-                         .unionByName(self.pending_before(batch_id)), RAW_SCHEMA)
+    def raw_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch plus pending rows, read where they landed."""
+        return batch.select(*RAW_COLUMNS).unionByName(self.pending_before(batch_id))
 
     def dims_for(self, raw: DataFrame) -> SalesData:
-        """Dimension tables, with the header tables cut to the batch's headers:
-        by their range of ids, which skips files, then by a semi-join, so a small
-        batch neither reads nor shuffles whole header tables."""
+        """Dimension tables, with the header tables cut to the ids of the batch.
+
+        Their range skips files.  A small batch also sends its ids to every task, so
+        header tables are not shuffled; a large one meets them in a single shuffle.
+        """
         data = SalesData(self.spark, self.dims_dir)
         bounds = id_bounds(raw)
-        receipts = data.receipts.where(F.col("receipt_id").between(*bounds.get(RETAIL, NO_IDS)))
-        web_orders = data.web_orders.where(F.col("order_id").between(*bounds.get(ONLINE, NO_IDS)))
-        keys = raw.select("channel", "doc_id").distinct()
-        receipt_ids = keys.filter(F.col("channel") == RETAIL) \
-            .select(F.col("doc_id").alias("receipt_id"))
-        order_ids = keys.filter(F.col("channel") == ONLINE) \
-            .select(F.col("doc_id").alias("order_id"))
-        return data.replace(
-            receipts=receipts.join(receipt_ids, "receipt_id", "left_semi"),
-            web_orders=web_orders.join(order_ids, "order_id", "left_semi"))
+        few = raw.count() <= FEW_ROWS
+
+        def cut(headers: DataFrame, channel: str, key: str) -> DataFrame:
+            headers = headers.where(F.col(key).between(*bounds.get(channel, NO_IDS)))
+            ids = raw.filter(F.col("channel") == channel).select(F.col("doc_id").alias(key))
+            return headers.join(F.broadcast(ids), key, "left_semi") if few else headers
+
+        return data.replace(receipts=cut(data.receipts, RETAIL, "receipt_id"),
+                            web_orders=cut(data.web_orders, ONLINE, "order_id"))
 
     def keep_pending(self, waiting: DataFrame, batch_id: int) -> None:
         self.once(self.paths.batch_dir("pending", batch_id), lambda: waiting.select(*RAW_COLUMNS), RAW_SCHEMA)
 
-    def price(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Priced detail rows of the batch; pending rows are written for the next one."""
-        raw = self.stage_rows(rows, batch_id)
-        priced = self.once(self.paths.batch_dir("priced", batch_id),
-                           lambda: price_rows(self.dims_for(raw), raw, self.tiers, detail=True))
-        waiting = ~F.col("header_found") | ((F.col("channel") == ONLINE)
-                                            & ~F.col("shopper_found"))
-        self.keep_pending(priced.filter(waiting), batch_id)
-        return priced
-
-    def merge(self, priced: DataFrame, batch_id: int) -> None:
-        self.table.merge(priced, version=batch_id + 1)
+    def price(self, batch: DataFrame, batch_id: int) -> int:
+        """Price the batch into the table, as the version returned; rows without
+        header or web shopper are written for the next batch as well."""
+        version = batch_id + 1
+        if not self.table.has(version):
+            raw = self.raw_rows(batch, batch_id)
+            data = self.dims_for(raw)
+            priced = price_lines(current_lines(raw), pricing_headers(data),
+                                 price_intervals(data.products, data.price_changes), self.tiers)
+            waiting = ~F.col("header_found") | ((F.col("channel") == ONLINE) & ~F.col("shopper_found"))
+            self.table.merge(priced.withColumn("waiting", waiting), version, in_ranges=False)
+        self.keep_pending(self.table.change(version).filter("waiting"), batch_id)
+        return version
+
+    def finish(self, batch_id: int) -> None:
         if (batch_id + 1) % COMPACT_EVERY == 0:
             self.table.compact()
 
@@ -173,7 +179,8 @@ def stream_price_lines(spark: SparkSession, dims_dir: str, retail_dir: str,
     job = _PricingBatch(spark, dims_dir, paths, tiers)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        job.merge(job.price(batch, batch_id), batch_id)
+        job.price(batch, batch_id)
+        job.finish(batch_id)
 
     feed = line_feed(spark, retail_dir, online_dir, max_files_per_trigger)
     writer = (with_header_arrivals(feed, dims_dir)
@@ -186,28 +193,18 @@ def priced_table(spark: SparkSession, work: str) -> DataFrame:
     return PricedLineTable(spark, StreamPaths(work).table).read()
 
 
-def _category_contrib(data: SalesData, rows: DataFrame, sign: int) -> DataFrame:
+def _units_change(data: SalesData, table: PricedLineTable, version: int) -> DataFrame:
+    """What the lines that a merge changed add to the units of each category."""
+    discounted = F.when(F.col("discount_pct").isNotNull(), F.col("quantity")).otherwise(0)
+    changed = table.changed_lines(version, product_id=F.col("product_id"), units=F.col("quantity"),
+                                  discounted_units=discounted)
+    measures = ["units", "discounted_units"]
+    per_product = changed.groupBy("product_id").agg(
+        *[F.sum(F.col(m) - F.coalesce(f"old.{m}", F.lit(0))).alias(m) for m in measures])
     products = data.products.select("product_id", "category_id")
     cats = data.categories.select("category_id", "merchandise")
-    x = rows.join(products, "product_id").join(cats, "category_id")
-    return x.select("merchandise",
-                    (F.col("quantity") * sign).cast("bigint").alias("units"),
-                    (F.when(F.col("discount_pct").isNotNull(), F.col("quantity"))
-                     .otherwise(0) * sign).cast("bigint").alias("discounted_units"))
-
-
-def _changed(table: PricedLineTable, priced: DataFrame, batch_id: int):
-    """(new winning rows, the stored rows they replace) for the batch's keys."""
-    old = table.previous_rows(priced)
-    new = priced.select(*PRICED_COLUMNS).withColumn("version", F.lit(batch_id + 1))
-    o = old.select(*LINE_KEY, F.col("loaded_at").alias("_old_at"),
-                   F.col("version").alias("_old_v"))
-    wins = (new.join(o, LINE_KEY, "left")
-            .filter(F.col("_old_at").isNull() | (F.col("loaded_at") > F.col("_old_at"))
-                    | ((F.col("loaded_at") == F.col("_old_at"))
-                       & (F.col("version") > F.col("_old_v")))))
-    replaced = old.join(wins.select(*LINE_KEY), LINE_KEY, "left_semi")
-    return wins.select(*PRICED_COLUMNS), replaced.select(*PRICED_COLUMNS)
+    return (per_product.join(products, "product_id").join(cats, "category_id")
+            .groupBy("merchandise").agg(*[F.sum(m).alias(m) for m in measures]))
 
 
 def stream_units_by_category(spark: SparkSession, dims_dir: str, retail_dir: str,
@@ -220,20 +217,11 @@ def stream_units_by_category(spark: SparkSession, dims_dir: str, retail_dir: str
     job = _PricingBatch(spark, dims_dir, paths, tiers)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        delta_dir = paths.batch_dir("deltas", batch_id)
-        priced = job.price(batch, batch_id)
-        if not is_complete(spark, delta_dir):
-            data = SalesData(spark, dims_dir)
-            wins, replaced = _changed(job.table, priced, batch_id)
-            delta = (_category_contrib(data, wins, 1)
-                     .unionByName(_category_contrib(data, replaced, -1))
-                     .groupBy("merchandise")
-                     .agg(F.sum("units").alias("units"),
-                          F.sum("discounted_units").alias("discounted_units")))
-            delta.write.mode("overwrite").parquet(delta_dir)
-        job.merge(priced, batch_id)
-        _add_to_report(spark, paths, batch_id, spark.read.parquet(delta_dir),
-                       ["merchandise"], ["units", "discounted_units"])
+        version = job.price(batch, batch_id)
+        delta = job.once(paths.batch_dir("deltas", batch_id),
+                         lambda: _units_change(SalesData(spark, dims_dir), job.table, version))
+        _add_to_report(spark, paths, batch_id, delta, ["merchandise"], ["units", "discounted_units"])
+        job.finish(batch_id)
 
     feed = line_feed(spark, retail_dir, online_dir, max_files_per_trigger)
     writer = (with_header_arrivals(feed, dims_dir)
@@ -257,6 +245,34 @@ def latest_report(spark: SparkSession, work: str) -> DataFrame:
                          F.col("discounted_units").cast("bigint").alias("discounted_units"))
 
 
+def _dated_rows(data: SalesData, raw: DataFrame, allowed_days: int, tiers: DiscountTiers) -> DataFrame:
+    """Priced rows with their sale date and ``state``: waiting for a header, too late, or counted.
+
+    Of the counted rows only the latest of each line is kept.  Undated rows are left out.
+    """
+    deadline = F.date_add("sale_date", allowed_days + 1).cast("timestamp")
+    state = (F.when(~F.col("header_found"), WAITING).when(F.col("sale_date").isNull(), None)
+             .when(F.col("loaded_at") >= deadline, LATE).when(F.col("quantity") > 0, COUNTED))
+    latest_first = Window.partitionBy(*LINE_KEY, "state").orderBy(F.col("loaded_at").desc())
+    rows = (attach_headers(by_header(raw), pricing_headers(data)).withColumn("state", state).where("state is not null")
+            .withColumn("_place", F.row_number().over(latest_first))
+            .where((F.col("state") != COUNTED) | (F.col("_place") == 1)))
+    priced = price_attached(rows, price_intervals(data.products, data.price_changes), tiers)
+    return priced.select(*PRICED_COLUMNS, "sale_date", "state")
+
+
+def _revenue_change(table: PricedLineTable, version: int) -> DataFrame:
+    """What the lines that a merge changed add to the revenue and the number of priced lines of each day."""
+    # A line keeps its sale date, so days that no row of the merge belongs to are not read.
+    first, last = table.change(version).where(table.valid).agg(F.min("sale_date"), F.max("sale_date")).first()
+    changed = table.changed_lines(
+        version, F.col("sale_date").between(F.lit(first), F.lit(last)), sale_date=F.col("sale_date"),
+        revenue=line_revenue(F.col("quantity"), F.col("unit_price")).cast("decimal(18,2)"))
+    measures = {"revenue": lambda c: F.coalesce(F.col(c), F.lit(0)), "priced": lambda c: F.col(c).isNotNull().cast("int")}
+    return changed.groupBy("sale_date").agg(
+        *[(F.sum(of("revenue")) - F.sum(of("old.revenue"))).alias(m) for m, of in measures.items()])
+
+
 def stream_revenue_by_day(spark: SparkSession, dims_dir: str, retail_dir: str,
                           online_dir: str, work: str, allowed_days: int = 31,
                           max_files_per_trigger: int = 2,
@@ -272,46 +288,22 @@ def stream_revenue_by_day(spark: SparkSession, dims_dir: str, retail_dir: str,
     """
     paths = StreamPaths(work)
     shared_dir(spark)
-    job = _PricingBatch(spark, dims_dir, paths, tiers)
+    job = _PricingBatch(spark, dims_dir, paths, tiers, ("sale_date", "state"), f"state = '{COUNTED}'")
     table = job.table
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        raw = job.stage_rows(batch, batch_id)
-        data = job.dims_for(raw)
-        headers = sale_headers(data.receipts, data.web_orders) \
-            .select("channel", "doc_id", "sale_date", F.lit(True).alias("_found"))
-        deadline = F.date_add("sale_date", allowed_days + 1).cast("timestamp")
-        late = F.col("sale_date").isNotNull() & (F.col("loaded_at") >= deadline)
-        rows = job.once(paths.batch_dir("dated", batch_id),
-                        lambda: raw.join(headers, ["channel", "doc_id"], "left")
-                        .withColumn("_late", F.coalesce(late, F.lit(False))))
+        version = batch_id + 1
+        if not table.has(version):
+            raw = job.raw_rows(batch, batch_id)
+            table.merge(_dated_rows(job.dims_for(raw), raw, allowed_days, tiers), version, in_ranges=False)
+        rows = table.change(version)
         # Rows whose header has not landed yet wait for a later batch.
-        job.keep_pending(rows.filter(F.col("_found").isNull()), batch_id)
-        rows = rows.filter(F.col("_found").isNotNull() & F.col("sale_date").isNotNull())
+        job.keep_pending(rows.filter(F.col("state") == WAITING), batch_id)
         job.once(paths.batch_dir("late", batch_id),
-                 lambda: rows.filter("_late").select(*RAW_COLUMNS), RAW_SCHEMA)
-        on_time = rows.filter(~F.col("_late")).select(*RAW_COLUMNS)
-        priced = job.once(paths.batch_dir("priced", batch_id),
-                          lambda: price_rows(data, on_time, tiers))
-        delta_dir = paths.batch_dir("deltas", batch_id)
-        if not is_complete(spark, delta_dir):
-            wins, replaced = _changed(table, priced, batch_id)
-            dates = headers.select("channel", "doc_id", "sale_date")
-
-            def contrib(df: DataFrame, sign: int) -> DataFrame:
-                return df.join(dates, ["channel", "doc_id"]).select(
-                    "sale_date",
-                    (F.coalesce(line_revenue(F.col("quantity"), F.col("unit_price")),
-                                F.lit(0)) * sign).cast("decimal(38,2)").alias("revenue"),
-                    (F.col("unit_price").isNotNull().cast("int") * sign).alias("priced"))
-
-            delta = (contrib(wins, 1).unionByName(contrib(replaced, -1))
-                     .groupBy("sale_date").agg(F.sum("revenue").alias("revenue"),
-                                               F.sum("priced").alias("priced")))
-            delta.write.mode("overwrite").parquet(delta_dir)
-        job.merge(priced, batch_id)
-        _add_to_report(spark, paths, batch_id, spark.read.parquet(delta_dir),
-                       ["sale_date"], ["revenue", "priced"])
+                 lambda: rows.filter(F.col("state") == LATE).select(*RAW_COLUMNS), RAW_SCHEMA)
+        delta = job.once(paths.batch_dir("deltas", batch_id), lambda: _revenue_change(table, version))
+        _add_to_report(spark, paths, batch_id, delta, ["sale_date"], ["revenue", "priced"])
+        job.finish(batch_id)
 
     feed = line_feed(spark, retail_dir, online_dir, max_files_per_trigger)
     writer = (with_header_arrivals(feed, dims_dir)
