@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
+from tillspark.operators import lines
 from tillspark.operators.lines import current_lines
 
 SCHEMA = "channel string, doc_id bigint, product_id bigint, quantity int, loaded_at timestamp"
@@ -54,3 +57,10 @@ def test_current_lines_of_a_header_stay_together(spark):
                                        "timestamp'2025-03-01 10:00:00' AS loaded_at")
     plan = current_lines(raw).groupBy("channel", "doc_id").count()._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_lines_of_shared_headers_stay_and_most_others_go(spark):
+    stored = spark.range(20_000).select(F.lit("retail").alias("channel"), F.col("id").alias("doc_id"))
+    named = stored.where("doc_id % 100 = 0")
+    kept = {r.doc_id for r in lines.sharing_headers(stored, named).collect()}
+    assert kept >= set(range(0, 20_000, 100)) and len(kept) < 5_000
