@@ -87,5 +87,10 @@ def test_estimated_buyers_need_no_shoppers_and_no_sort_of_lines(spark, sf0001):
     assert "shoppers.parquet" not in text and "Window" not in text
 
 
+def test_estimated_buyers_gather_no_distinct_headers(spark, sf0001):
+    text = plan_text(jobs.approx_distinct_customers_by_month(spark, sf0001))
+    assert "LeftSemi" in text and not re.search(r"Keys \[[2-4]\]: \[channel#\d+, doc_id#\d+L[^\]]*\]\nFunctions", text)
+
+
 def test_inactive_customers_are_found_without_a_sort_of_lines(spark, sf0001):
     assert "Window" not in plan_text(erasure.without_details(Sales(SalesData(spark, sf0001)), "2025-04-01"))
