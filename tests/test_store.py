@@ -199,3 +199,17 @@ def test_report_json_round_trip_keeps_order(spark, sf0001, scratch):
     cards = [json.loads(line) for part in glob.glob(f"{scratch}/loyalty_cards/part-*")
              for line in open(part, encoding="utf-8") if line.strip()]
     assert len(cards) == 1 and isinstance(cards[0]["cards"], int)
+
+
+def test_reading_sorts_only_lines_of_headers_stored_again(spark, scratch, monkeypatch):
+    priced = spark.range(3000).selectExpr(
+        "'retail' AS channel", "id AS doc_id", "id AS product_id", "1 AS quantity", "timestamp'2025-03-01' AS loaded_at",
+        "CAST(9 AS DECIMAL(10,2)) AS base_price", "CAST(NULL AS INT) AS discount_pct", "CAST(9 AS DECIMAL(10,2)) AS unit_price")
+    table = S.PricedLineTable(spark, f"{scratch}/t")
+    table.merge(priced.where("doc_id < 2000"))
+    table.merge(priced.where("doc_id >= 1990").withColumn("quantity", F.lit(5)))
+    sorted_rows = []
+    latest = S.PricedLineTable._latest
+    monkeypatch.setattr(S.PricedLineTable, "_latest", staticmethod(lambda rows: sorted_rows.append(rows.count()) or latest(rows)))
+    assert {r.doc_id: r.quantity for r in table.read().collect()} == {i: 1 if i < 1990 else 5 for i in range(3000)}
+    assert table.read().count() == 3000 and 20 <= sorted_rows[0] < 1500

@@ -191,3 +191,13 @@ def test_replayed_batch_prices_the_same(spark, feed):
     _forget_last_commit(feed.work)
     S.stream_price_lines(spark, feed.dims, feed.retail, feed.online, feed.work)
     assert rows(S.priced_table(spark, feed.work)) == expected
+
+
+def test_large_batches_read_few_headers_of_others(spark, scratch, monkeypatch):
+    monkeypatch.setattr(S, "FEW_ROWS", 0)
+    at = dt.datetime(2025, 3, 1)
+    write_dataset(dataset(spark, receipts=[(i, at.date(), False, None, 1, at) for i in range(2000)]), scratch)
+    raw = spark.createDataFrame([("retail", i, 1, 1, at) for i in range(0, 2000, 99)], S.RAW_SCHEMA)
+    job = S._PricingBatch(spark, scratch, S.StreamPaths(f"{scratch}/work"), S.DEFAULT_TIERS)
+    kept = {r.receipt_id for r in job.dims_for(raw).receipts.collect()}
+    assert kept >= set(range(0, 2000, 99)) and len(kept) < 1000

@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.pricing import DEFAULT_TIERS, DiscountTiers, line_revenue
 from ..operators.asof import price_intervals
-from ..operators.lines import LINE_KEY, ONLINE, RETAIL, by_header, current_lines, id_bounds
+from ..operators.lines import HEADER_KEY, LINE_KEY, ONLINE, RETAIL, by_header, current_lines, id_bounds, sharing_headers
 from ..plans.pricing import PRICED_COLUMNS, attach_headers, price_attached, price_lines, pricing_headers
 from ..plans.store import PricedLineTable
 from ..session import complete_numbers, is_complete, shared_dir
@@ -120,7 +120,8 @@ class _PricingBatch:
         """Dimension tables, with the header tables cut to the ids of the batch.
 
         Their range skips files.  A small batch also sends its ids to every task, so
-        header tables are not shuffled; a large one meets them in a single shuffle.
+        header tables are not shuffled; a large one sends a bitmap of its headers, so
+        hardly any others are.
         """
         data = SalesData(self.spark, self.dims_dir)
         bounds = id_bounds(raw)
@@ -128,8 +129,11 @@ class _PricingBatch:
 
         def cut(headers: DataFrame, channel: str, key: str) -> DataFrame:
             headers = headers.where(F.col(key).between(*bounds.get(channel, NO_IDS)))
+            if not few:
+                keyed = headers.withColumns({"channel": F.lit(channel), "doc_id": F.col(key)})
+                return sharing_headers(keyed, raw.select(*HEADER_KEY)).select(*headers.columns)
             ids = raw.filter(F.col("channel") == channel).select(F.col("doc_id").alias(key))
-            return headers.join(F.broadcast(ids), key, "left_semi") if few else headers
+            return headers.join(F.broadcast(ids), key, "left_semi")
 
         return data.replace(receipts=cut(data.receipts, RETAIL, "receipt_id"),
                             web_orders=cut(data.web_orders, ONLINE, "order_id"))
