@@ -77,10 +77,12 @@ def disclosing_terms(docs: DataFrame, open_bits: float = OPEN_BITS) -> DataFrame
     together = around.distinct().groupBy("entity", "term").agg(F.count("*").alias("n_both")) \
         .groupBy("term").agg(F.max("n_both").alias("n_both")).withColumn("word", F.lower("term"))
     together = staging.stored(together, "terms")
-    # The vocabulary near entities goes to every task, so that no other word of the texts is ever shuffled.
+    # Each distinct text hands on its words as one string.  They are counted where they are then, so what is shuffled
+    # grows with the texts alone, however many words stand near an entity.
     words = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lower))
-    everywhere = docs.select(F.xxhash64("text").alias("text_key"), F.explode(words).alias("word")) \
-        .join(F.broadcast(together.select("word")), "word", "left_semi").distinct().groupBy("word").agg(F.count("*").alias("n_term"))
+    everywhere = docs.select(F.xxhash64("text").alias("text_key"), F.array_join(words, " ").alias("words")).distinct() \
+        .select(F.explode(F.split("words", " ")).alias("word")) \
+        .join(F.broadcast(together.select("word")), "word", "left_semi").groupBy("word").agg(F.count("*").alias("n_term"))
     left_open = F.log2((F.col("n_term") + 2) / (F.col("n_both") + 1))
     return staging.stored(together.join(everywhere, "word").where(left_open <= open_bits).select("term"), "disclosing")
 
