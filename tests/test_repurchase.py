@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
+import math
 import random
+import re
 
 import pytest
 
@@ -56,6 +60,38 @@ def test_sequences_equal_a_plain_search(spark, seed):
     assert max(map(len, expected)) >= 3
 
 
+def shuffles(df) -> int:
+    """Shuffles in a plan, without those that made the kept rows it reads."""
+    out, kept_at, found = io.StringIO(), math.inf, 0
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    for line in out.getvalue().splitlines():
+        depth = re.match(r"[ :+-]*", line).end()
+        if depth <= kept_at:
+            kept_at = depth if line[depth:].startswith("InMemoryRelation") else math.inf
+            found += line[depth:].startswith("Exchange")
+    return found
+
+
+def test_sequences_grow_without_another_shuffle(spark, monkeypatch):
+    """Purchases are dealt out by customer once, however long the sequences get."""
+    plans, keep = [], repurchase.reliable_checkpoint
+    monkeypatch.setattr(repurchase, "reliable_checkpoint", lambda df: plans.append((df.columns, shuffles(df))) or keep(df))
+    history = {c: [(d, [1, 2]) for d in range(4)] for c in range(4)}
+    found = repurchase.purchase_sequences(Sales(dataset(spark, **visits(history))), least_share=0.5)
+    assert found.count() == 4 + 8 + 16
+    assert [n for columns, n in plans if "complete" in columns] == [0, 0, 0]
+
+
+def test_sequences_pass_over_rows_without_customer_date_or_quantity(spark):
+    tables = visits({c: [(0, [1]), (1, [2]), (2, [3])] for c in range(3)})
+    tables["receipts"] += [(90, None, False, 1, 3001, ts(0)), (91, START, False, None, 3001, ts(0)), (92, START, None, None, 3001, ts(0))]
+    tables["store_lines"] += [(n, p, 1, ts(0)) for n in (90, 91, 92, 93) for p in (1, 4)] + [(1, 3, 0, ts(0)), (1, 2, None, ts(0))]
+    tables["store_lines"] += tables["store_lines"]
+    found = repurchase.purchase_sequences(Sales(dataset(spark, **tables)), least_share=1)
+    assert [tuple(r) for r in found.collect()] == [([1, 2], 3), ([1, 3], 3), ([2, 3], 3), ([1, 2, 3], 3)]
+
+
 def test_time_to_next_purchase_by_hand(spark):
     """One customer returns after 2 days and then stays open for 3; a second is open for 2; a third, without card, for 0."""
     end = (dt.date(2025, 9, 30) - START).days

purchase_sequences: deal purchases out by customer once

Symptom: Every longer sequence sent all purchases, and all sequences found so far, through the network again.
Evidence: On 12 MB of sales tables 205 MB were shuffled: each length moved purchases and followed sequences twice, and at times every candidate, to be compared with the common ones.
Fix: Purchases are kept on disk, dealt out and sorted by customer, and followed sequences are dealt out the same way once per length. Common products and sequences are stored as files, so Spark knows their size and broadcasts them only while they are small.
Effect: at 1 GB of input CPU 3025 -> 2098 s, shuffle 11.27 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 7.19 GB, longest task 24 -> 30 s, peak JVM execution memory of a task 639 -> 470 MB; at 6 GB of input CPU 17193 -> 9402 s, shuffle 82.19 -> 22.49 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 43.16 GB, longest task 38 -> 11 s, peak JVM execution memory of a task 572 -> 403 MB; with hot keys, at 1 GB of input CPU 2231 -> 1408 s, shuffle 9.31 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 4.63 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 537 -> 503 MB.

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.lines import HEADER_KEY, sale_headers, unique_shoppers
-from ..session import reliable_checkpoint
+from ..session import new_work_dir, reliable_checkpoint
 from .context import Sales
 from .customers import PURCHASES_SQL, purchase_dates
 
@@ -44,6 +45,20 @@ def time_to_next_purchase(s: Sales, first_day: str = FIRST_DAY, last_day: str =
     return table.select("has_card", "days", "at_risk", "returned", "still_open", not_back.alias("not_back")).orderBy("has_card", "days")
 
 
+def _by_customer(rows: DataFrame) -> DataFrame:
+    """The rows kept on disk, dealt out and sorted by customer: joins of such rows on the customer shuffle nothing."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kept = rows.repartition(tasks, "customer_id").sortWithinPartitions("customer_id").persist(StorageLevel.DISK_ONLY)
+    kept.count()  # Spark relies on the order of kept rows only once they are there
+    return kept
+
+
+def _common(rows: DataFrame, key: str, least: int, path: str) -> DataFrame:
+    """Keys of at least ``least`` rows, with their number, as files: Spark knows their size and broadcasts them only if small."""
+    rows.groupBy(key).agg(F.count("*").alias("customers")).where(F.col("customers") >= least).write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def purchase_sequences(s: Sales, least_share: float = 0.01) -> DataFrame:
     """Sequences of two or more products that at least ``least_share`` of all customers follow."""
     headers = sale_headers(s.data.receipts, s.data.web_orders).where("customer_id is not null and sale_date is not null")
@@ -51,8 +66,9 @@ def purchase_sequences(s: Sales, least_share: float = 0.01) -> DataFrame:
     bought = reliable_checkpoint(dated.groupBy("customer_id", "product_id")
                                  .agg(F.array_sort(F.collect_set("sale_date")).alias("dates")))  # at most one a day
     least = max(1, math.ceil(least_share * bought.select("customer_id").distinct().count() - 1e-9))
-    common = bought.groupBy("product_id").count().where(F.col("count") >= least).select("product_id")
-    bought = reliable_checkpoint(bought.join(common, "product_id", "left_semi"))
+    work = new_work_dir(s.spark, "sequences")
+    common = _common(bought, "product_id", least, f"{work}/products").select("product_id")
+    bought = _by_customer(bought.join(common, "product_id", "left_semi"))
 
     follows = bought.select("customer_id", F.array("product_id").alias("items"), F.col("dates")[0].alias("complete"))
     frequent, levels = common.select(F.array("product_id").alias("items")), []
@@ -60,17 +76,21 @@ def purchase_sequences(s: Sales, least_share: float = 0.01) -> DataFrame:
         # A sequence can only be common if it still is without its first product.
         endings = frequent.select(F.slice("items", 1, F.size("items") - 1).alias("start"), F.element_at("items", -1).alias("product_id"))
         shorter = F.slice("items", 2, F.size("items") - 1)
-        later = (follows["customer_id"] == bought["customer_id"]) & (F.element_at("dates", -1) > F.col("complete"))
-        grown = (follows.join(bought, later).drop(bought["customer_id"]).withColumn("start", shorter).join(endings, ["start", "product_id"], "left_semi")
-                 .withColumn("complete", F.array_min(F.filter("dates", lambda day: day > F.col("complete")))).where("complete is not null")
+        grown = (follows.join(bought, "customer_id").where(F.element_at("dates", -1) > F.col("complete"))
+                 .withColumn("start", shorter).join(endings, ["start", "product_id"], "left_semi")
+                 .withColumn("complete", F.array_min(F.filter("dates", lambda day: day > F.col("complete"))))
                  .select("customer_id", F.concat("items", F.array("product_id")).alias("items"), "complete"))
         # Most sequences are rare: they are counted, not stored, and only the common ones are followed further.
-        found = reliable_checkpoint(grown.groupBy("items").agg(F.count("*").alias("customers")).where(F.col("customers") >= least))
+        found = _common(grown, "items", least, f"{work}/sequences-{len(levels) + 2}")
         levels.append(found)
         if found.isEmpty():
             break
         frequent = found.select("items")
-        follows = reliable_checkpoint(grown.join(frequent, "items", "left_semi"))
+        longer = reliable_checkpoint(grown.join(frequent, "items", "left_semi"))
+        follows.unpersist()
+        follows = _by_customer(longer)
+    for kept in (follows, bought):
+        kept.unpersist()
     result = levels[0]
     for level in levels[1:]:
         result = result.union(level)
