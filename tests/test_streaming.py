@@ -61,6 +61,15 @@ def feed(spark, scratch, monkeypatch):
     return Feed(spark, scratch)
 
 
+def test_a_batch_is_read_from_its_files_once(spark, feed, monkeypatch):
+    kept, price = [], S.current_lines
+    monkeypatch.setattr(S, "current_lines", lambda raw: kept.append((raw, raw.storageLevel)) or price(raw))
+    feed.arrive(first=True)
+    S.stream_price_lines(spark, feed.dims, feed.retail, feed.online, feed.work)
+    assert kept and all(level.useDisk and not level.useMemory for _, level in kept)
+    assert not any(raw.storageLevel.useDisk for raw, _ in kept)  # nothing stays behind
+
+
 def test_stream_pricing_survives_restart_and_late_header(spark, feed):
     expected = rows(price_sale_lines(dataset(spark, **feed.tables)))
     feed.arrive(first=True)

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -146,12 +147,16 @@ class _PricingBatch:
         header or web shopper are written for the next batch as well."""
         version = batch_id + 1
         if not self.table.has(version):
-            raw = self.raw_rows(batch, batch_id)
-            data = self.dims_for(raw)
-            priced = price_lines(current_lines(raw), pricing_headers(data),
-                                 price_intervals(data.products, data.price_changes), self.tiers)
-            waiting = ~F.col("header_found") | ((F.col("channel") == ONLINE) & ~F.col("shopper_found"))
-            self.table.merge(priced.withColumn("waiting", waiting), version, in_ranges=False)
+            # The rows are counted, looked up and priced: kept on disk meanwhile, their files are read once.
+            raw = self.raw_rows(batch, batch_id).persist(StorageLevel.DISK_ONLY)
+            try:
+                data = self.dims_for(raw)
+                priced = price_lines(current_lines(raw), pricing_headers(data),
+                                     price_intervals(data.products, data.price_changes), self.tiers)
+                waiting = ~F.col("header_found") | ((F.col("channel") == ONLINE) & ~F.col("shopper_found"))
+                self.table.merge(priced.withColumn("waiting", waiting), version, in_ranges=False)
+            finally:
+                raw.unpersist()
         self.keep_pending(self.table.change(version).filter("waiting"), batch_id)
         return version
 
