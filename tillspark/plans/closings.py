@@ -15,6 +15,9 @@ Layout below the store's folder: ``priced_lines`` (see ``PricedLineTable``),
 ``closings/delivery=<yyyymm>`` with the figures after it.  The figures are
 written before the lines are merged, and both only once, so a delivery that is
 loaded again, or repeated after a crash, changes nothing.
+
+When several deliveries are due, the feeds are first dealt into one folder for each, so
+that loading one does not read the others.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from pyspark.sql import functions as F
 
 from ..functions.pricing import line_revenue
 from ..operators.lines import LINE_KEY, ONLINE, RETAIL, tag_lines
-from ..session import complete_numbers, is_complete
+from ..session import complete_numbers, is_complete, new_work_dir
 from ..sources.tables import SalesData
 from .pricing import PRICED_COLUMNS
 from .store import PricedLineTable, price_rows
@@ -35,9 +38,25 @@ FEEDS = ("store_lines", "web_lines", "receipts", "web_orders")
 LINE_COLUMNS = ["channel", "doc_id", "product_id", "quantity", "loaded_at"]
 
 
+def _numbered(feed: DataFrame) -> DataFrame:
+    """The feed with the number of each row's delivery, for example 202503."""
+    day = F.col("loaded_at").cast("date")
+    return feed if "delivery" in feed.columns else feed.withColumn("delivery", F.year(day) * 100 + F.month(day))
+
+
 def _feeds(data: SalesData, condition: str) -> SalesData:
-    """The same data with the four feeds cut to the rows that meet ``condition``."""
-    return data.replace(**{name: data.table(name).where(condition) for name in FEEDS})
+    """The same data with the four feeds cut to the deliveries that meet ``condition``."""
+    return data.replace(**{name: _numbered(data.table(name)).where(condition).drop("delivery") for name in FEEDS})
+
+
+def _dealt_by_delivery(data: SalesData) -> SalesData:
+    """The same data with each delivery of the four feeds in a folder of its own."""
+    work, dealt = new_work_dir(data.spark, "deliveries"), {}
+    for name in FEEDS:
+        feed = _numbered(data.table(name)).where("delivery is not null")
+        feed.write.partitionBy("delivery").option("compression", "zstd").parquet(f"{work}/{name}")
+        dealt[name] = data.spark.read.schema(feed.schema).parquet(f"{work}/{name}")
+    return data.replace(**dealt)
 
 
 def delivery_months(data: SalesData) -> list[dt.date]:
@@ -75,8 +94,7 @@ def load_delivery(data: SalesData, store: str, month: dt.date) -> None:
         return spark.read.parquet(path)
 
     if not is_complete(spark, closing):
-        start, end = (f"timestamp'{day} 00:00:00'" for day in (month, (month + dt.timedelta(days=31)).replace(day=1)))
-        brought = _feeds(data, f"loaded_at >= {start} and loaded_at < {end}")
+        brought = _feeds(data, f"delivery = {number}")
         lines = tag_lines(brought.store_lines, brought.web_lines)
         earlier = [n for n in complete_numbers(spark, f"{store}/closings", "delivery") if n < number][-1:]
         waiting = [spark.read.parquet(f"{store}/others/delivery={n}").where("not header_found") for n in earlier]
@@ -85,7 +103,7 @@ def load_delivery(data: SalesData, store: str, month: dt.date) -> None:
         own = price(brought, lines, staged)
         own.where("not header_found").select(*LINE_COLUMNS).write.mode("overwrite").parquet(f"{store}/unmatched/delivery={number}")
         rest = spark.read.parquet(f"{store}/unmatched/delivery={number}")
-        rest = price(_with_headers_of(_feeds(data, f"loaded_at < {start}"), rest), rest, others)
+        rest = price(_with_headers_of(_feeds(data, f"delivery < {number}"), rest), rest, others)
 
         late = rest.where("header_found")
         replaced = table.previous_rows(late).join(late.select(*LINE_KEY, "sale_date"), LINE_KEY)
@@ -102,7 +120,10 @@ def load_delivery(data: SalesData, store: str, month: dt.date) -> None:
 
 def monthly_closings(data: SalesData, store: str) -> DataFrame:
     """Load all deliveries in order; lines and revenue per month of sale as known after each."""
-    for month in delivery_months(data):
+    months = delivery_months(data)
+    if len(months) > 1 + len(complete_numbers(data.spark, f"{store}/closings", "delivery")):
+        data = _dealt_by_delivery(data)
+    for month in months:
         load_delivery(data, store, month)
     folders = [f"{store}/closings/delivery={n}" for n in complete_numbers(data.spark, f"{store}/closings", "delivery")]
     if not folders:
